@@ -1,0 +1,17 @@
+"""Plain-SQL statements of what some jobs return, kept beside the jobs as executable
+specifications. Each file is named after the job it states and reads the raw tables as views
+named after them."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def statement(job: str) -> str:
+    return (_HERE / f"{job}.sql").read_text()
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in _HERE.glob("*.sql"))

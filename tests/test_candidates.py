@@ -1,0 +1,10 @@
+from oracle import assert_same
+
+from storepulse.plans import candidates as P
+from storepulse.plans.reference_sql import statement
+
+
+def test_base_candidates_match_sql(spark, sf001):
+    df = P.store_category_base_candidates(spark, sf001)
+    assert df.columns == ["store", "category", "item", "rank", "score"]
+    assert_same(df, sf001, statement("store_category_base_candidates"))
