@@ -69,3 +69,93 @@ def macro_precision_recall(predicted: DataFrame, truth: DataFrame) -> DataFrame:
     return per.agg(F.count(F.lit(1)).alias("users"),
                    F.avg(F.col("ni") / F.col("np")).alias("precision"),
                    F.avg(F.col("ni") / F.col("nt")).alias("recall"))
+
+
+def experiment_arm(experiments: str, arms: Sequence[tuple[str, Sequence[str]]]):
+    """The first arm whose experiment ids all occur in the comma-separated list (trimmed),
+    else 'other'."""
+    ids = F.transform(F.split(F.coalesce(F.col(experiments), F.lit("")), ","), lambda x: F.trim(x))
+    expr = None
+    for name, required in arms:
+        cond = F.lit(True)
+        for r in required:
+            cond = cond & F.array_contains(ids, F.lit(str(r)))
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return F.lit("other") if expr is None else expr.otherwise(F.lit("other"))
+
+
+RESULTS_SCHEMA = "map<string,array<array<string>>>"
+
+
+def retrieval_lists(log: DataFrame, arms, results: str = "results") -> DataFrame:
+    """One row per (request, store) list of a retrieval log: (request, arm, store, entries).
+
+    ``results`` is a JSON object from store id to [[item, "ch1,ch2"], ...]; text that is not
+    a valid JSON object yields no lists.
+    """
+    parsed = log.select("request", experiment_arm("experiments", arms).alias("arm"),
+                        F.from_json(F.col(results), RESULTS_SCHEMA).alias("_m"))
+    ex = parsed.where(F.col("_m").isNotNull()).select("request", "arm", F.explode("_m").alias("_store", "entries"))
+    return ex.select("request", "arm", F.col("_store").try_cast("bigint").alias("store"),
+                     F.coalesce("entries", F.array().cast("array<array<string>>")).alias("entries"))
+
+
+def unpack_retrieval(lists: DataFrame) -> DataFrame:
+    """Lists to one row per (request, store, position) with item and channel names (trimmed,
+    empties dropped, sorted, de-duplicated)."""
+    ex = lists.select("request", "arm", "store", F.posexplode("entries").alias("position", "_e"))
+    chans = F.split(F.coalesce(F.element_at("_e", 2), F.lit("")), ",")
+    chans = F.array_sort(F.array_distinct(F.filter(F.transform(chans, lambda c: F.trim(c)), lambda c: c != F.lit(""))))
+    return ex.select("request", "arm", "store", F.col("position").cast("int").alias("position"),
+                     F.element_at("_e", 1).try_cast("bigint").alias("item"), chans.alias("channels"))
+
+
+def channel_coverage(exposures: DataFrame, retrieved: DataFrame, curated: DataFrame,
+                     arms: DataFrame) -> DataFrame:
+    """Per arm, exposed items and requests by the channel labels that retrieved them.
+
+    exposures: distinct (request, store, item); retrieved: (request, item, channels);
+    curated: (store, item) pairs that count as the 'custom' channel; arms: (request, arm).
+    An item's label is the sorted union of its channels in that request's lists, plus
+    'custom' when curated, or 'nomatch'. A request's label joins its distinct item labels
+    with '|'. Shares are of the arm's total at each level.
+    """
+    chans = (retrieved.select("request", "item", F.explode("channels").alias("ch"))
+             .groupBy("request", "item").agg(F.collect_set("ch").alias("chs")))
+    cur = curated.select("store", "item").distinct().withColumn("_custom", F.lit(True))
+    e = (exposures.join(arms, "request").join(chans, ["request", "item"], "left")
+         .join(cur, ["store", "item"], "left"))
+    names = F.array_sort(F.array_distinct(F.concat(
+        F.coalesce("chs", F.array().cast("array<string>")),
+        F.when(F.col("_custom"), F.array(F.lit("custom"))).otherwise(F.array().cast("array<string>")))))
+    e = e.withColumn("label", F.when(F.size(names) == 0, F.lit("nomatch")).otherwise(F.array_join(names, ",")))
+    items = e.groupBy("arm", "label").agg(F.count(F.lit(1)).alias("n")).withColumn("level", F.lit("item"))
+    reqs = (e.groupBy("arm", "request").agg(F.array_join(F.array_sort(F.collect_set("label")), "|").alias("label"))
+            .groupBy("arm", "label").agg(F.count(F.lit(1)).alias("n")).withColumn("level", F.lit("request")))
+    both = items.unionByName(reqs)
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("level", "arm"))
+    return both.select("level", "arm", "label", "n", share.alias("share"))
+
+
+def channel_ctr(request_traffic: DataFrame, supplied: DataFrame) -> DataFrame:
+    """Credits each request's views and clicks once to every channel that supplied it.
+
+    request_traffic: (request, views, clicks); supplied: distinct (request, channel).
+    """
+    j = supplied.join(request_traffic, "request")
+    out = j.groupBy("channel").agg(F.count(F.lit(1)).alias("requests"),
+                                   F.sum("views").cast("bigint").alias("views"),
+                                   F.sum("clicks").cast("bigint").alias("clicks"))
+    return out.withColumn("ctr", F.try_divide(F.col("clicks").cast("double"),
+                                               F.when(F.col("views") > 0, F.col("views").cast("double"))))
+
+
+def head_channel_share(lists: DataFrame, n: int = 4) -> DataFrame:
+    """Per (arm, channel): how often the channel supplied one of the first ``n`` slots of a
+    list, and that count over n x the arm's number of lists (short lists still count n)."""
+    per_arm = lists.groupBy("arm").agg(F.count(F.lit(1)).alias("_lists"))
+    heads = (unpack_retrieval(lists).where(F.col("position") < n)
+             .select("arm", F.explode("channels").alias("channel")))
+    counts = heads.groupBy("arm", "channel").agg(F.count(F.lit(1)).alias("slots"))
+    return counts.join(per_arm, "arm").select(
+        "arm", "channel", "slots", (F.col("slots") / (F.lit(n) * F.col("_lists"))).alias("share"))
