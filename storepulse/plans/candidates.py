@@ -11,6 +11,7 @@ from storepulse.functions.ranking import event_is
 from storepulse.operators import candidates as C
 from storepulse.plans.common import (DEFAULT_DAY, actions, active_stores, catalog_day, catalog_items,
                                      clicks)
+from storepulse.session import work_dir
 from storepulse.sources import sinks
 from storepulse.sources.tables import as_date, read_table, scan_days
 
@@ -54,10 +55,14 @@ def store_category_promo_candidates(spark: SparkSession, root: str, day=DEFAULT_
     return out
 
 
-def candidate_table_overwrite(spark: SparkSession, root: str, target: str, day=DEFAULT_DAY,
+def candidate_table_overwrite(spark: SparkSession, root: str, target: str | None = None, day=DEFAULT_DAY,
                               channel: str = "base") -> DataFrame:
     """Write one channel's day of base candidates into the shared candidate table (creating
-    it when absent), replacing only partition (day, channel); returns the whole table."""
+    it when absent), replacing only partition (day, channel); returns the whole table.
+
+    Without ``target`` the table is a new folder under the session's shared work folder."""
+    if target is None:
+        target = work_dir(spark, "candidate_table")
     out = store_category_base_candidates(spark, root, day)
     sinks.write_partition(out, target, {"dt": as_date(day), "channel": channel})
     return sinks.read_partitioned(spark, target).select(

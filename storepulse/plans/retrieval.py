@@ -5,14 +5,16 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions import vectors as FV
 from storepulse.functions.ranking import non_empty
+from storepulse.operators import candidates as C
 from storepulse.operators import evaluation as E
+from storepulse.operators import features as OF
 from storepulse.operators import vectors as OV
-from storepulse.plans.common import DEFAULT_DAY, actions, catalog_day, clicks
+from storepulse.plans.common import DEFAULT_DAY, actions, catalog_day, catalog_items, clicks
 from storepulse.sources import sinks
 from storepulse.sources.tables import as_date, read_table, scan_days
 
@@ -69,8 +71,7 @@ def recommendation_ranking_metrics(spark: SparkSession, root: str, day="2026-11-
     the next day's clicks."""
     recs = user_store_recommendations(spark, root, day, version)
     ranked = recs.select("user", "item", F.row_number().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("user")
-        .orderBy("store_rank", "rank")).alias("pos"))
+        Window.partitionBy("user").orderBy("store_rank", "rank")).alias("pos"))
     return E.ranking_metrics(ranked, _next_day_truth(spark, root, day), ks)
 
 
@@ -91,7 +92,6 @@ def embedding_retrieval_evaluation(spark: SparkSession, root: str, day=DEFAULT_D
              .join(items.select("item"), "item", "left_semi"))
     q = truth.select("user", "store").distinct().join(user_vectors(spark, root, version), "user")
     nn = OV.scoped_knn(q, items, k)
-    from pyspark.sql import Window
     ranked = nn.select("user", "item", F.row_number().over(
         Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc(), F.col("store").asc()))
         .alias("pos"))
@@ -185,3 +185,25 @@ def embedding_ingest(spark: SparkSession, root: str, day="2026-11-28", version:
     if target:
         sinks.write_partitioned(out, target, ["dt", "version", "entity"])
     return out
+
+
+def user_candidate_documents(spark: SparkSession, root: str, day=DEFAULT_DAY, k: int = 20, version: str = "v1",
+                             publish_root: str | None = None, name: str = "user_candidates") -> DataFrame:
+    """One JSON document per user merging two candidate channels: ``vector`` (the day's
+    store recommendations, in store then item rank order) and ``history`` (the user's recent
+    click sequence, newest first, score 1.0). Each channel keeps its first k distinct items.
+    With ``publish_root`` the documents are published as the day's text snapshot."""
+    recs = user_store_recommendations(spark, root, day, version)
+    vec = recs.select(F.col("user").alias("key"), F.lit("vector").alias("channel"), "item", "score",
+                      (F.col("store_rank").cast("long") * F.lit(1 << 32) + F.col("rank")).alias("ord"))
+    acts = clicks(actions(spark, root)).where((F.col("dt") <= F.lit(as_date(day))) & non_empty("user"))
+    seq = OF.recent_sequence(acts, catalog_items(spark, root, day))
+    hist = seq.select(F.col("user").alias("key"), F.posexplode("items").alias("ord", "item")).select(
+        "key", F.lit("history").alias("channel"), "item", F.lit(1.0).alias("score"), F.col("ord").cast("long"))
+    both = vec.unionByName(hist)
+    first = both.groupBy("key", "channel", "item").agg(F.min(F.struct("ord", "score")).alias("f"))
+    lists = first.select("key", "channel", "item", F.col("f.score").alias("score"), F.col("f.ord").alias("ord"))
+    docs = C.merge_channels(lists, k)
+    if publish_root:
+        sinks.publish_snapshot(docs.select("document"), publish_root, name, day)
+    return docs
