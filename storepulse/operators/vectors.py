@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse.functions import vectors as V
+from storepulse.functions.random import uniform
 from storepulse.functions.ranking import top_k
+from storepulse.session import checkpoint_root
 
 
 def latest_per_key(df: DataFrame, keys, order_cols, vector: str = "vector") -> DataFrame:
@@ -120,8 +122,9 @@ def scoped_knn(queries: DataFrame, items: DataFrame, k: int, query_block: int =
     instead of one, and no (query, item) pair is ever materialised as a row. The per-block
     winners are merged with a grouped top-k. Ties go to the lower item.
     """
-    q = queries.select("user", "store", "vector")
-    it = items.select("store", "item", "vector")
+    # fresh column identities, so queries and items may derive from the same table
+    q = queries.select(*[F.col(c).alias(c) for c in ("user", "store", "vector")])
+    it = items.select(*[F.col(c).alias(c) for c in ("store", "item", "vector")])
     q = q.join(it.select("store").distinct(), "store", "left_semi")
     it = it.join(q.select("store").distinct(), "store", "left_semi")
     qn = q.groupBy("store").agg(F.count(F.lit(1)).alias("nq"))
@@ -151,3 +154,78 @@ def recommend(neighbours: DataFrame, n_stores: int = 3) -> DataFrame:
     ranked = top_k(means, "user", [F.col("mean").desc(), F.col("store").asc()], n_stores, "store_rank")
     return (neighbours.join(ranked.select("user", "store", "store_rank"), ["user", "store"])
             .select("user", F.col("store_rank").cast("int").alias("store_rank"), "store", "item", "rank", "score"))
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Write an index table to the session's checkpoint folder and read it back, so the
+    search plans start from it instead of re-deriving it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _as_double(vector: str):
+    return F.transform(F.col(vector), lambda x: x.cast("double"))
+
+
+def _sq_norm(v):
+    return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x)
+
+
+def scoped_ann(queries: DataFrame, items: DataFrame, k: int, cell_size: int = 1024, nprobe: int = 8,
+               seed: int = 11) -> DataFrame:
+    """Approximate store-scoped top-k by inner product (an inverted-file index built with
+    DataFrame joins and the blocked kernel of :func:`scoped_knn`).
+
+    1. Each store with n items gets ceil(n / cell_size) cell centres, drawn uniformly from its
+       items by a seeded hash.
+    2. Items join their nearest centre (L2), found as a top-1 inner product of the augmented
+       vectors [x, 1] . [c, -|c|^2 / 2]; each cell records its radius r = max |x - c|.
+    3. A query's score in a cell is at most q . c + |q| r = [q, |q|] . [c, r], so the cells to
+       probe are a top-``nprobe`` search with those augmented vectors. Further cells are
+       added in bound order until the probed cells hold at least k items, so a store with at
+       least k items always yields k results.
+    4. The probed cells are searched exactly (scope = cell) and the per-cell winners merged.
+
+    Scores are exact dot products; only the candidate set is approximate. When a store has
+    at most ``nprobe`` cells every cell is probed and the result equals :func:`scoped_knn`.
+    """
+    it = items.select("store", "item", _as_double("vector").alias("vector"))
+    sizes = it.groupBy("store").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = it.join(sizes, "store").withColumn("_u", uniform(seed, F.col("item")))
+    centres = top_k(ranked, "store", [F.col("_u"), F.col("item")], None, "_r").where(
+        F.col("_r") <= F.ceil(F.col("_n") / F.lit(cell_size)))
+    centres = centres.select("store", F.col("item").alias("cell"), "vector")
+    # nearest centre per item: top-1 of [x, 1] . [c, -|c|^2/2]
+    aug_items = it.select(F.col("item").cast("string").alias("user"), "store",
+                          F.concat("vector", F.array(F.lit(1.0))).alias("vector"))
+    aug_centres = centres.select("store", F.col("cell").alias("item"),
+                                 F.concat("vector", F.array(-_sq_norm(F.col("vector")) / 2)).alias("vector"))
+    assigned = scoped_knn(aug_items, aug_centres, 1).select(
+        F.col("user").cast("long").alias("item"), "store", F.col("item").alias("cell"))
+    members = _materialise(assigned.join(it, ["store", "item"]).join(
+        centres.select("cell", F.col("vector").alias("c")), "cell"))
+    diff = F.zip_with("vector", "c", lambda a, b: a - b)
+    cells = members.groupBy("store", "cell").agg(
+        F.max(F.sqrt(_sq_norm(diff))).alias("radius"), F.count(F.lit(1)).alias("members"))
+    cells = _materialise(cells.join(centres, ["store", "cell"]))
+    # probe order: upper bound [q, |q|] . [c, r]
+    q = queries.select("user", "store", _as_double("vector").alias("vector"))
+    aug_q = q.select("user", "store", F.concat("vector", F.array(F.sqrt(_sq_norm(F.col("vector"))))).alias("vector"))
+    aug_cells = cells.select("store", F.col("cell").alias("item"),
+                             F.concat("vector", F.array(F.col("radius"))).alias("vector"))
+    probes = scoped_knn(aug_q, aug_cells, 2 * nprobe + k).select(
+        "user", "store", F.col("item").alias("cell"), F.col("rank").alias("probe"))
+    probes = probes.join(cells.select("cell", "members"), "cell")
+    w = Window.partitionBy("user", "store").orderBy("probe").rowsBetween(Window.unboundedPreceding, -1)
+    probes = probes.withColumn("_before", F.coalesce(F.sum("members").over(w), F.lit(0)))
+    probes = _materialise(probes.where((F.col("probe") <= nprobe) | (F.col("_before") < k)))
+    # exact search inside each probed cell (scope = cell id), then merge per (user, store)
+    pq = probes.join(q, ["user", "store"]).select(
+        "user", F.col("cell").alias("store"), "vector", F.col("store").alias("_store"))
+    owner = pq.select("user", F.col("store").alias("cell"), "_store").distinct()
+    cell_items = members.select(F.col("cell").alias("store"), "item", "vector")
+    found = scoped_knn(pq.select("user", "store", "vector"), cell_items, k).select(
+        "user", F.col("store").alias("cell"), "item", "score")
+    found = found.join(owner, ["user", "cell"]).select("user", F.col("_store").alias("store"), "item", "score")
+    best = top_k(found, ["user", "store"], [F.col("score").desc(), F.col("item").asc()], k)
+    return best.select("user", "store", "item", F.col("rank").cast("int").alias("rank"), "score")

@@ -48,6 +48,14 @@ def store_scoped_knn(spark: SparkSession, root: str, day=DEFAULT_DAY, version: s
     return OV.scoped_knn(q, item_vectors(spark, root, version), k)
 
 
+def store_scoped_ann(spark: SparkSession, root: str, day=DEFAULT_DAY, version: str = "v1", k: int = 50,
+                     cell_size: int = 1024, nprobe: int = 8) -> DataFrame:
+    """Approximate :func:`store_scoped_knn` for very large stores: an inverted-file search
+    that probes the ``nprobe`` most promising cells of about ``cell_size`` items each."""
+    q = user_store_queries(spark, root, day).join(user_vectors(spark, root, version), "user")
+    return OV.scoped_ann(q, item_vectors(spark, root, version), k, cell_size, nprobe)
+
+
 def user_store_recommendations(spark: SparkSession, root: str, day=DEFAULT_DAY, version: str = "v1",
                                k: int = 50, n_stores: int = 3, target: str | None = None) -> DataFrame:
     """Per user, the best stores by the mean score of their retrieved items, each with its
