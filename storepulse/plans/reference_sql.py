@@ -9,9 +9,17 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+_STREAMING = _HERE.parent / "streaming"
+
+
 def statement(job: str) -> str:
-    return (_HERE / f"{job}.sql").read_text()
+    """The statement file named ``job`` beside the batch jobs or the streaming jobs."""
+    for folder in (_HERE, _STREAMING):
+        path = folder / f"{job}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(job)
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for folder in (_HERE, _STREAMING) for p in folder.glob("*.sql"))
