@@ -14,10 +14,10 @@ PROMO_BOOST = 1_000_000_000.0
 
 def dedupe_catalog(catalog: DataFrame, price: str = "min", keys: Sequence[str] = ("item",),
                    attrs: Sequence[str] = ("store", "product", "cat1", "cat2", "cat3")) -> DataFrame:
-    """One row per item of a one-day catalog; copies of an item agree on everything but price
-    and flags, so the attributes group with the key and the price takes ``min`` or ``max``."""
+    """One row per item of a one-day catalog: a repeated item counts once, at its lowest (or
+    highest) price, and copies that disagree on an attribute take its smallest non-null value."""
     agg = F.min("price") if price == "min" else F.max("price")
-    return catalog.groupBy(*keys, *attrs).agg(agg.alias("price"))
+    return catalog.groupBy(*keys).agg(*[F.min(a).alias(a) for a in attrs], agg.alias("price"))
 
 
 def cheapest_items(catalog: DataFrame, levels: Sequence[str] = ("cat2", "cat3"), k: int = 2) -> DataFrame:

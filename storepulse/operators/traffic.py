@@ -37,7 +37,8 @@ def sessionize(events: DataFrame, by: Sequence[str] = ("dt", "user"), ts: str =
     w = Window.partitionBy(*by, "_b").orderBy("_us")
     prev = F.coalesce(F.lag("_us").over(w), F.col("_prev_last"))
     e = e.withColumn("_start", F.when(prev.isNull() | (F.col("_us") - prev >= F.lit(gap)), 1).otherwise(0))
-    e = e.withColumn("_local", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # a range frame gives events with equal times the same session, whatever their order
+    e = e.withColumn("_local", F.sum("_start").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     starts = e.groupBy(*by, "_b").agg(F.sum("_start").alias("_n"))
     wb = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = starts.select(*by, "_b", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))

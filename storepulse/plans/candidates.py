@@ -149,7 +149,7 @@ def store_round_robin_pool(spark: SparkSession, root: str, day=DEFAULT_DAY, n: i
     resolved = (ev.join(reps, "product", "left")
                 .select(F.coalesce("item", "rep_item").alias("item")).where(F.col("item").isNotNull()))
     scores = resolved.groupBy("item").agg(F.count(F.lit(1)).alias("score"))
-    items = cat_day.select("item", "store", "cat2").distinct()
+    items = catalog_items(spark, root, day).select("item", "store", "cat2")
     return C.round_robin_pool(items.join(scores, "item"), n)
 
 

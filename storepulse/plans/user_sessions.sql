@@ -9,7 +9,7 @@ flagged AS (
   FROM ev WINDOW w AS (PARTITION BY dt, "user" ORDER BY ts)
 ),
 numbered AS (
-  SELECT *, sum(s) OVER (PARTITION BY dt, "user" ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+  SELECT *, sum(s) OVER (PARTITION BY dt, "user" ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
             AS session
   FROM flagged
 )
