@@ -2,9 +2,9 @@
 components, minimum spanning forest, affinity clustering and size-bounded clustering.
 
 Iterative operators run a fixed, small Spark plan per round and cut lineage every round
-with ``DataFrame.checkpoint()`` into the session's ``spark.checkpoint.dir`` (a shared,
-fault-tolerant folder on a cluster), so a lost executor recomputes one round, not the
-whole history, and plans stay small. Every ordering is total: edges are compared by
+by writing the round's table under the session's ``spark.checkpoint.dir`` (a shared,
+fault-tolerant folder on a cluster) and reading it back, so a lost executor recomputes one
+round, not the whole history, and plans stay small. Every ordering is total: edges are compared by
 (weight, a, b) with a = min(src, dst) and b = max(src, dst).
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storepulse.session import checkpoint_root
+from storepulse.session import materialise, work_dir
 
 
 class NoConvergence(RuntimeError):
@@ -23,8 +23,7 @@ class NoConvergence(RuntimeError):
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialise(df, "graph_round")
 
 
 def neighbour_lists(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -105,39 +104,69 @@ def _lightest_exits(edges: DataFrame, labels: DataFrame) -> DataFrame:
                        F.col("e.b").alias("b"), F.col("e.weight").alias("weight"))
 
 
-def _merge_round(edges: DataFrame, labels: DataFrame):
-    """One Boruvka round: every cluster takes its lightest exit; the picked edges merge
-    clusters transitively. Returns (new labels, picked edges, number of picked edges)."""
-    picks = _cut(_lightest_exits(edges, labels))
+def _jump(p: DataFrame) -> DataFrame:
+    up = p.select(F.col("node").alias("parent"), F.col("parent").alias("_gp"))
+    return p.join(up, "parent", "left").select("node", F.coalesce("_gp", "parent").alias("parent"))
+
+
+def pointer_roots(parent: DataFrame, max_rounds: int = 32, jumps: int = 3) -> DataFrame:
+    """(node, root) for a pointer forest (node, parent) whose only cycles are mutual pairs,
+    as produced when every cluster points at the cluster across its lightest exit under a
+    total edge order. The smaller node of each pair becomes a root; pointer jumping then
+    halves every path per jump. Each written step applies ``jumps`` jumps (paths shrink
+    2^jumps-fold), then one check looks for a node whose parent is not yet a root."""
+    p = parent.select("node", "parent")
+    back = p.select(F.col("node").alias("parent"), F.col("parent").alias("_pp"))
+    p = _cut(p.join(back, "parent", "left").select(
+        "node", F.when((F.col("_pp") == F.col("node")) & (F.col("node") < F.col("parent")), F.col("node"))
+        .otherwise(F.col("parent")).alias("parent")))
+    for _ in range(max_rounds):
+        for _ in range(jumps):
+            p = _jump(p)
+        p = _cut(p)
+        roots = p.where(F.col("node") == F.col("parent")).select(F.col("node").alias("parent"))
+        if p.join(roots, "parent", "left_anti").limit(1).count() == 0:
+            return p.select("node", F.col("parent").alias("root"))
+    raise NoConvergence(f"pointer jumping did not settle in {max_rounds} steps")
+
+
+def _merge_round(edges: DataFrame, labels: DataFrame, picks_path: str):
+    """One Boruvka round: every cluster takes its lightest exit, written to ``picks_path``
+    (rows cluster, other, a, b, weight); the picked edges merge clusters transitively.
+    Returns (new labels, whether anything merged). New labels are the smallest old label of
+    each merged group (the smallest vertex), written as the round's table."""
+    spark = edges.sparkSession
+    _lightest_exits(edges, labels).write.parquet(picks_path)
+    picks = spark.read.parquet(picks_path)
     if picks.limit(1).count() == 0:
-        return labels, picks.select("a", "b", "weight"), 0
-    chosen = picks.select("a", "b", "weight").distinct()
-    merged = component_labels(picks.select(F.col("cluster").alias("u"), F.col("other").alias("v")))
-    relabel = merged.select(F.col("v").alias("cluster"), F.col("label").alias("new"))
-    new = labels.join(relabel, "cluster", "left").select(
-        "vertex", F.coalesce("new", "cluster").alias("cluster"))
-    return _cut(new), chosen, 1
+        return labels, False
+    roots = pointer_roots(picks.select(F.col("cluster").alias("node"), F.col("other").alias("parent")))
+    smallest = roots.groupBy("root").agg(F.min("node").alias("new"))
+    relabel = roots.join(smallest, "root").select(F.col("node").alias("cluster"), "new")
+    new = labels.join(relabel, "cluster", "left").select("vertex", F.coalesce("new", "cluster").alias("cluster"))
+    return _cut(new), True
 
 
 def minimum_spanning_forest(edges: DataFrame, max_rounds: int = 64, src: str = "src", dst: str = "dst",
                             weight: str = "weight") -> DataFrame:
     """The unique minimum spanning forest under the total order (weight, a, b): Boruvka
     rounds, each adding every cluster's lightest exit (these never close a cycle under a
-    total order) and contracting with :func:`component_labels`. At least halves the cluster
-    count per round. Returns (a, b, weight)."""
+    total order) and contracting the picked edges by pointer jumping. At least halves the
+    cluster count per round. Each round's picks are written as one folder of the result
+    table. Returns (a, b, weight)."""
+    spark = edges.sparkSession
     e = _cut(canonical_edges(edges, src, dst, weight))
     labels = _cut(vertices(e, "a", "b").select("vertex", F.col("vertex").alias("cluster")))
-    forest = None
-    for _ in range(max_rounds):
-        labels, chosen, n = _merge_round(e, labels)
-        if n == 0:
+    picks_root = work_dir(spark, "spanning_forest")
+    for r in range(max_rounds):
+        labels, merged = _merge_round(e, labels, f"{picks_root}/round={r}")
+        if not merged:
             break
-        forest = chosen if forest is None else _cut(forest.unionByName(chosen))
     else:
         raise NoConvergence(f"spanning forest did not settle in {max_rounds} rounds")
-    if forest is None:
-        return e.limit(0)
-    return forest.select("a", "b", "weight")
+    picks = spark.read.schema("cluster bigint, other bigint, a bigint, b bigint, weight double, round int") \
+        .parquet(picks_root)
+    return picks.select("a", "b", "weight").distinct()
 
 
 def affinity_clusters(edges: DataFrame, rounds: int = 3, stop_size: int = 10, src: str = "src", dst: str = "dst",
@@ -150,9 +179,10 @@ def affinity_clusters(edges: DataFrame, rounds: int = 3, stop_size: int = 10, sr
     verts = vertices(edges, src, dst)
     labels = _cut(verts.select("vertex", F.col("vertex").alias("cluster")))
     done = 0
-    for _ in range(rounds):
-        labels, _, n = _merge_round(e, labels)
-        if n == 0:
+    picks_root = work_dir(edges.sparkSession, "affinity_picks")
+    for r in range(rounds):
+        labels, merged = _merge_round(e, labels, f"{picks_root}/round={r}")
+        if not merged:
             break
         done += 1
         biggest = labels.groupBy("cluster").count().agg(F.max("count")).first()[0]

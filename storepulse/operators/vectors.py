@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from storepulse.functions import vectors as V
 from storepulse.functions.random import uniform
 from storepulse.functions.ranking import top_k
-from storepulse.session import checkpoint_root
+from storepulse.session import materialise
 
 
 def latest_per_key(df: DataFrame, keys, order_cols, vector: str = "vector") -> DataFrame:
@@ -82,32 +82,51 @@ _KNN_SCHEMA = T.StructType([
 
 
 def _block_top_k(k: int):
-    def run(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or it.empty:
-            return pd.DataFrame({"user": [], "store": [], "item": [], "score": []})
+    """Kernel for one cogrouped block: for every store present (a block holds one large
+    store's slice or many small stores), score queries against items with one matrix
+    product and keep each query's k best (ties to the lower item)."""
+    def one_store(store, q: pd.DataFrame, it: pd.DataFrame, out_u, out_s, out_i, out_v):
         it = it.sort_values("item", kind="stable")
         items = it["item"].to_numpy()
         imat = np.stack(it["vector"].to_numpy()).astype(np.float64)
         qmat = np.stack(q["vector"].to_numpy()).astype(np.float64)
         n = len(items)
         kk = min(k, n)
-        out_u, out_i, out_s = [], [], []
         users = q["user"].to_numpy()
         for start in range(0, len(q), 512):
-            s = qmat[start:start + 512] @ imat.T
-            if kk < n:
-                thr = -np.partition(-s, kk - 1, axis=1)[:, kk - 1]
-            for r in range(s.shape[0]):
-                row = s[r]
-                cand = np.arange(n) if kk == n else np.flatnonzero(row >= thr[r])
+            sc = qmat[start:start + 512] @ imat.T
+            u = users[start:start + 512]
+            if n <= 1024:
+                # one stable sort for the whole chunk: equal scores keep item order
+                order = np.argsort(-sc, axis=1, kind="stable")[:, :kk]
+                out_u.append(np.repeat(u, kk))
+                out_i.append(items[order].ravel())
+                out_v.append(np.take_along_axis(sc, order, axis=1).ravel())
+                out_s.append(np.full(len(u) * kk, store, dtype=np.int64))
+                continue
+            thr = -np.partition(-sc, kk - 1, axis=1)[:, kk - 1]
+            for r in range(sc.shape[0]):
+                row = sc[r]
+                cand = np.flatnonzero(row >= thr[r])
                 order = cand[np.lexsort((cand, -row[cand]))][:kk]
-                out_u.extend([users[start + r]] * len(order))
+                out_u.append(np.repeat(u[r:r + 1], len(order)))
                 out_i.append(items[order])
-                out_s.append(row[order])
-        return pd.DataFrame({
-            "user": out_u, "store": int(q["store"].iloc[0]),
-            "item": np.concatenate(out_i), "score": np.concatenate(out_s),
-        })
+                out_v.append(row[order])
+                out_s.append(np.full(len(order), store, dtype=np.int64))
+
+    def run(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
+        out_u, out_s, out_i, out_v = [], [], [], []
+        if not q.empty and not it.empty:
+            by_store = dict(tuple(it.groupby("store", sort=False)))
+            for store, qg in q.groupby("store", sort=False):
+                ig = by_store.get(store)
+                if ig is not None:
+                    one_store(int(store), qg, ig, out_u, out_s, out_i, out_v)
+        if not out_u:
+            return pd.DataFrame({"user": pd.Series([], dtype=object), "store": pd.Series([], dtype="int64"),
+                                 "item": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")})
+        return pd.DataFrame({"user": np.concatenate(out_u), "store": np.concatenate(out_s),
+                             "item": np.concatenate(out_i), "score": np.concatenate(out_v)})
     return run
 
 
@@ -116,11 +135,13 @@ def scoped_knn(queries: DataFrame, items: DataFrame, k: int, query_block: int =
     """Exact top-k items by inner product within each query's scope (store).
 
     queries: (user, store, vector); items: (store, item, vector), both of one length.
-    Each store's queries and items are cut into blocks sized from the store's own counts, and
-    every (query block, item block) pair is one cogrouped task that scores the block with a
-    NumPy matrix product and keeps k per query. A hot store thus spreads over many tasks
-    instead of one, and no (query, item) pair is ever materialised as a row. The per-block
-    winners are merged with a grouped top-k. Ties go to the lower item.
+    A large store's queries and items are cut into blocks sized from the store's own counts,
+    and every (query block, item block) pair is one cogrouped task that scores the block with
+    a NumPy matrix product and keeps k per query, so a hot store spreads over many tasks and no
+    (query, item) pair is ever materialised as a row. Stores that fit one block are packed
+    by hash into shared groups (their number grows with the data), so small stores do not
+    each pay for a Python call. Per-block winners are merged with a grouped top-k; ties go
+    to the lower item.
     """
     # fresh column identities, so queries and items may derive from the same table
     q = queries.select(*[F.col(c).alias(c) for c in ("user", "store", "vector")])
@@ -129,20 +150,32 @@ def scoped_knn(queries: DataFrame, items: DataFrame, k: int, query_block: int =
     it = it.join(q.select("store").distinct(), "store", "left_semi")
     qn = q.groupBy("store").agg(F.count(F.lit(1)).alias("nq"))
     inn = it.groupBy("store").agg(F.count(F.lit(1)).alias("ni"))
-    blocks = qn.join(inn, "store").select(
+    parallel = max(queries.sparkSession.sparkContext.defaultParallelism * 2, 1)
+    sizes = qn.join(inn, "store")
+    single = (F.col("nq") <= query_block) & (F.col("ni") <= item_block)
+    totals = sizes.where(single).agg(F.sum("nq").alias("q"), F.sum("ni").alias("i"))
+    packs = F.greatest(F.lit(parallel), F.ceil(totals.select("q").scalar() / F.lit(query_block)),
+                       F.ceil(totals.select("i").scalar() / F.lit(item_block))).cast("long")
+    blocks = sizes.select(
         "store",
-        F.ceil(F.col("nq") / F.lit(query_block)).cast("int").alias("n_qb"),
-        F.ceil(F.col("ni") / F.lit(item_block)).cast("int").alias("n_ib"))
+        F.when(single, F.lit(1)).otherwise(F.ceil(F.col("nq") / F.lit(query_block))).cast("int").alias("n_qb"),
+        F.when(single, F.lit(1)).otherwise(F.ceil(F.col("ni") / F.lit(item_block))).cast("int").alias("n_ib"),
+        F.when(single, -1 - F.pmod(F.xxhash64("store"), F.coalesce(packs, F.lit(parallel).cast("long"))))
+        .otherwise(F.col("store")).alias("g"))
     qb = (q.join(blocks, "store")
           .withColumn("qb", F.pmod(F.xxhash64("user"), F.col("n_qb")).cast("int"))
           .withColumn("ib", F.explode(F.sequence(F.lit(0), F.col("n_ib") - 1)))
-          .select("store", "qb", "ib", "user", "vector"))
+          .select(*[F.col(c).alias(c) for c in ("g", "qb", "ib", "store", "user", "vector")]))
     ib = (it.join(blocks, "store")
           .withColumn("ib", F.pmod(F.xxhash64("item"), F.col("n_ib")).cast("int"))
           .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("n_qb") - 1)))
-          .select("store", "qb", "ib", "item", "vector"))
-    partial = (qb.groupBy("store", "qb", "ib")
-               .cogroup(ib.groupBy("store", "qb", "ib"))
+          .select(*[F.col(c).alias(c) for c in ("g", "qb", "ib", "store", "item", "vector")]))
+    # Blocks are small in bytes but heavy in compute, so adaptive coalescing (which sizes by
+    # bytes) would pack many into one task; an explicit partition count keeps them spread.
+    qb = qb.repartition(parallel, "g", "qb", "ib")
+    ib = ib.repartition(parallel, "g", "qb", "ib")
+    partial = (qb.groupBy("g", "qb", "ib")
+               .cogroup(ib.groupBy("g", "qb", "ib"))
                .applyInPandas(_block_top_k(k), _KNN_SCHEMA))
     ranked = top_k(partial, ["user", "store"], [F.col("score").desc(), F.col("item").asc()], k)
     return ranked.select("user", "store", "item", F.col("rank").cast("int").alias("rank"), "score")
@@ -159,8 +192,7 @@ def recommend(neighbours: DataFrame, n_stores: int = 3) -> DataFrame:
 def _materialise(df: DataFrame) -> DataFrame:
     """Write an index table to the session's checkpoint folder and read it back, so the
     search plans start from it instead of re-deriving it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialise(df, "vector_index")
 
 
 def _as_double(vector: str):
@@ -186,12 +218,19 @@ def scoped_ann(queries: DataFrame, items: DataFrame, k: int, cell_size: int = 10
        least k items always yields k results.
     4. The probed cells are searched exactly (scope = cell) and the per-cell winners merged.
 
-    Scores are exact dot products; only the candidate set is approximate. When a store has
-    at most ``nprobe`` cells every cell is probed and the result equals :func:`scoped_knn`.
+    Scores are exact dot products; only the candidate set is approximate. A store with at
+    most ``nprobe`` x ``cell_size`` items would have every cell probed, so its queries go
+    straight to the exact blocked search and only larger stores are indexed.
     """
-    it = items.select("store", "item", _as_double("vector").alias("vector"))
-    sizes = it.groupBy("store").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = it.join(sizes, "store").withColumn("_u", uniform(seed, F.col("item")))
+    sizes = items.groupBy("store").agg(F.count(F.lit(1)).alias("_n"))
+    small = sizes.where(F.col("_n") <= nprobe * cell_size).select("store")
+    exact = scoped_knn(queries.join(small, "store", "left_semi"), items.join(small, "store", "left_semi"), k)
+    large = sizes.where(F.col("_n") > nprobe * cell_size)
+    if large.limit(1).count() == 0:
+        return exact
+    it = items.join(large.select("store"), "store", "left_semi").select(
+        "store", "item", _as_double("vector").alias("vector"))
+    ranked = it.join(large, "store").withColumn("_u", uniform(seed, F.col("item")))
     centres = top_k(ranked, "store", [F.col("_u"), F.col("item")], None, "_r").where(
         F.col("_r") <= F.ceil(F.col("_n") / F.lit(cell_size)))
     centres = centres.select("store", F.col("item").alias("cell"), "vector")
@@ -209,7 +248,8 @@ def scoped_ann(queries: DataFrame, items: DataFrame, k: int, cell_size: int = 10
         F.max(F.sqrt(_sq_norm(diff))).alias("radius"), F.count(F.lit(1)).alias("members"))
     cells = _materialise(cells.join(centres, ["store", "cell"]))
     # probe order: upper bound [q, |q|] . [c, r]
-    q = queries.select("user", "store", _as_double("vector").alias("vector"))
+    q = queries.join(large.select("store"), "store", "left_semi").select(
+        "user", "store", _as_double("vector").alias("vector"))
     aug_q = q.select("user", "store", F.concat("vector", F.array(F.sqrt(_sq_norm(F.col("vector"))))).alias("vector"))
     aug_cells = cells.select("store", F.col("cell").alias("item"),
                              F.concat("vector", F.array(F.col("radius"))).alias("vector"))
@@ -228,4 +268,5 @@ def scoped_ann(queries: DataFrame, items: DataFrame, k: int, cell_size: int = 10
         "user", F.col("store").alias("cell"), "item", "score")
     found = found.join(owner, ["user", "cell"]).select("user", F.col("_store").alias("store"), "item", "score")
     best = top_k(found, ["user", "store"], [F.col("score").desc(), F.col("item").asc()], k)
-    return best.select("user", "store", "item", F.col("rank").cast("int").alias("rank"), "score")
+    approx = best.select("user", "store", "item", F.col("rank").cast("int").alias("rank"), "score")
+    return exact.unionByName(approx)

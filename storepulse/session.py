@@ -32,3 +32,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str = "work") -> str:
     """A new, unique folder under the checkpoint root for one run's written tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table in a new folder under the checkpoint root and read it
+    back. This cuts lineage like ``checkpoint()``, and the result is a plain file relation:
+    unlike a checkpointed Dataset it carries no statistics or constraints of the plan that
+    produced it, so iterative jobs do not accumulate planning work from round to round."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
