@@ -196,7 +196,9 @@ _MERGE_SCHEMA = T.StructType([T.StructField("cluster", T.LongType()), T.StructFi
 
 
 def _bounded_merges(bound: int):
-    def run(g: pd.DataFrame) -> pd.DataFrame:
+    """Ordered, bound-checked merges for every independent group in one Pandas batch (a
+    batch holds the groups that hash to it, so small groups do not each pay for a call)."""
+    def merge_group(g: pd.DataFrame, out: list):
         parent: dict[int, int] = {}
         size: dict[int, int] = {}
 
@@ -206,9 +208,9 @@ def _bounded_merges(bound: int):
                 x = parent[x]
             return x
 
-        for c, s in zip(g["cluster"].tolist() + g["other"].tolist(), g["size"].tolist() + g["other_size"].tolist()):
+        for c, sz in zip(g["cluster"].tolist() + g["other"].tolist(), g["size"].tolist() + g["other_size"].tolist()):
             parent.setdefault(int(c), int(c))
-            size.setdefault(int(c), int(s))
+            size.setdefault(int(c), int(sz))
         g = g.sort_values(["weight", "a", "b"], kind="stable")
         for c, o in zip(g["cluster"].tolist(), g["other"].tolist()):
             rc, ro = find(int(c)), find(int(o))
@@ -217,7 +219,12 @@ def _bounded_merges(bound: int):
             keep, gone = (rc, ro) if rc < ro else (ro, rc)
             parent[gone] = keep
             size[keep] += size[gone]
-        out = [(c, find(c)) for c in parent if find(c) != c]
+        out.extend((c, find(c)) for c in parent if find(c) != c)
+
+    def run(batch: pd.DataFrame) -> pd.DataFrame:
+        out: list = []
+        for _, g in batch.groupby("grp", sort=False):
+            merge_group(g, out)
         return pd.DataFrame(out, columns=["cluster", "new"])
     return run
 
@@ -231,9 +238,9 @@ def bounded_clusters(edges: DataFrame, bound: int, max_rounds: int | None = None
     and stops early when nothing merges.
 
     Proposals are grouped into independent sets of clusters (components of the proposal
-    graph); each set is merged in order by one Pandas task. Every cluster in a set is under
-    the bound, but a long chain of small clusters is one set: the largest set must fit in
-    one task. Returns (vertex, cluster, size, rounds) with cluster = smallest vertex id.
+    graph); each set is merged in order inside one Pandas batch (sets are hashed into about
+    twice as many batches as there are cores). Every cluster in a set is under the bound, but
+    a long chain of small clusters is one set: the largest set must fit in one task. Returns (vertex, cluster, size, rounds) with cluster = smallest vertex id.
     """
     import math
     limit = max_rounds if max_rounds is not None else max(1, math.ceil(math.log2(max(bound, 2))))
@@ -260,8 +267,10 @@ def bounded_clusters(edges: DataFrame, bound: int, max_rounds: int | None = None
             break
         groups = component_labels(props.select(F.col("cluster").alias("u"), F.col("other").alias("v")))
         g = props.join(groups.select(F.col("v").alias("cluster"), F.col("label").alias("grp")), "cluster")
-        merges = g.select("grp", "cluster", "other", "size", "other_size", "weight", "a", "b").groupBy("grp") \
-            .applyInPandas(_bounded_merges(bound), _MERGE_SCHEMA)
+        batches = max(edges.sparkSession.sparkContext.defaultParallelism * 2, 1)
+        merges = g.select("grp", "cluster", "other", "size", "other_size", "weight", "a", "b",
+                          F.pmod(F.xxhash64("grp"), F.lit(batches)).alias("_batch")) \
+            .groupBy("_batch").applyInPandas(_bounded_merges(bound), _MERGE_SCHEMA)
         merges = _cut(merges)
         if merges.limit(1).count() == 0:
             break
