@@ -36,27 +36,31 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 def _sessions_of(gap_us: int):
     """Per (dt, user): merge the new events into the stored event list and re-derive the
     key's complete session list (a late event can split, extend or merge sessions)."""
+    cols = ["dt", "user", "session", "start_us", "end_us", "events", "items"]
+
     def run(key, batches, state):
         dt, user = key
-        ts, items = ([], [])
+        parts_t, parts_i = [], []
         if state.exists:
             old_ts, old_items = state.get
-            ts, items = list(old_ts), list(old_items)
+            parts_t.append(np.asarray(old_ts, dtype=np.int64))
+            parts_i.append(np.asarray([-1 if x is None else x for x in old_items], dtype=np.int64))
         for pdf in batches:
-            ts.extend(int(x) for x in pdf["_us"].tolist())
-            items.extend(None if pd.isna(x) else int(x) for x in pdf["item"].tolist())
-        state.update((ts, items))
-        order = np.argsort(np.asarray(ts, dtype=np.int64), kind="stable")
-        t = np.asarray(ts, dtype=np.int64)[order]
-        it = [items[i] for i in order]
-        starts = np.concatenate([[True], np.diff(t) >= gap_us])
-        sid = np.cumsum(starts)
-        rows = []
-        for s in range(1, int(sid[-1]) + 1):
-            idx = np.flatnonzero(sid == s)
-            distinct = {it[i] for i in idx if it[i] is not None}
-            rows.append((dt, user, s, int(t[idx[0]]), int(t[idx[-1]]), len(idx), len(distinct)))
-        yield pd.DataFrame(rows, columns=["dt", "user", "session", "start_us", "end_us", "events", "items"])
+            parts_t.append(pdf["_us"].to_numpy(dtype=np.int64))
+            parts_i.append(pdf["item"].fillna(-1).to_numpy(dtype=np.int64))
+        t = np.concatenate(parts_t)
+        it = np.concatenate(parts_i)
+        state.update((t.tolist(), [None if x < 0 else x for x in it.tolist()]))
+        order = np.argsort(t, kind="stable")
+        t, it = t[order], it[order]
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(t) >= gap_us]))
+        ends = np.append(starts[1:], len(t)) - 1
+        distinct = [len(set(it[a:b + 1].tolist()) - {-1}) for a, b in zip(starts, ends)]
+        yield pd.DataFrame({"dt": [dt] * len(starts), "user": [user] * len(starts),
+                            "session": np.arange(1, len(starts) + 1, dtype=np.int32),
+                            "start_us": t[starts], "end_us": t[ends],
+                            "events": (ends - starts + 1).astype(np.int64),
+                            "items": np.asarray(distinct, dtype=np.int64)}, columns=cols)
     return run
 
 
