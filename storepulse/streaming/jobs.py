@@ -8,10 +8,13 @@ that was interrupted is replayed into its own batch folder, so no event is lost
 counted twice. Runs use the available-now trigger: consume what is there, then stop.
 
 State grows with the keys seen (sessions: each active (day, user)'s event times; counts:
-one digest per counted row for exact-repeat removal). Exactness for rows arriving in any
-order is the requirement here, so no watermark expires state; on a cluster the state store
-should be the RocksDB provider, which keeps state on local disk with changelog
-checkpoints in the checkpoint folder.
+one digest per counted row for exact-repeat removal). By default no watermark expires it,
+so results are exact for rows arriving in any order. With ``allowed_lateness_days`` a
+watermark on the end of each row's day bounds the state: a day's state is dropped once the
+stream has seen events that many days past that day's end, and rows arriving later than that
+are ignored (Spark drops them before the stateful operators). On a cluster the state store
+should be the RocksDB provider, which keeps state on local disk with changelog checkpoints
+in the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -33,13 +36,16 @@ _SESSION_OUT = ("dt date, user string, session int, start_us bigint, end_us bigi
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _sessions_of(gap_us: int):
+def _sessions_of(gap_us: int, expire_ms: int | None = None):
     """Per (dt, user): merge the new events into the stored event list and re-derive the
     key's complete session list (a late event can split, extend or merge sessions)."""
     cols = ["dt", "user", "session", "start_us", "end_us", "events", "items"]
 
     def run(key, batches, state):
         dt, user = key
+        if state.hasTimedOut:
+            state.remove()
+            return
         parts_t, parts_i = [], []
         if state.exists:
             old_ts, old_items = state.get
@@ -51,6 +57,9 @@ def _sessions_of(gap_us: int):
         t = np.concatenate(parts_t)
         it = np.concatenate(parts_i)
         state.update((t.tolist(), [None if x < 0 else x for x in it.tolist()]))
+        if expire_ms is not None:
+            day_end = (pd.Timestamp(dt) + pd.Timedelta(days=1)).value // 1_000_000
+            state.setTimeoutTimestamp(max(day_end + expire_ms, state.getCurrentWatermarkMs() + 1))
         order = np.argsort(t, kind="stable")
         t, it = t[order], it[order]
         starts = np.flatnonzero(np.concatenate([[True], np.diff(t) >= gap_us]))
@@ -64,20 +73,43 @@ def _sessions_of(gap_us: int):
     return run
 
 
+DAY_MS = 86_400_000
+
+
+def _with_day_watermark(df: DataFrame, lateness_days: int | None) -> DataFrame:
+    """Adds ``_day_end`` (the end of the row's day) and, when ``lateness_days`` is set, an
+    event-time watermark on it trailing by that many days."""
+    out = df.withColumn("_day_end", F.date_add(F.col("dt"), 1).cast("timestamp"))
+    if lateness_days is None:
+        return out
+    return out.withWatermark("_day_end", f"{int(lateness_days)} days")
+
+
+def _dedupe(df: DataFrame, lateness_days: int | None) -> DataFrame:
+    """Exact-repeat removal on the row digest: kept forever by default, or only while the
+    row's day is within the watermark."""
+    if lateness_days is None:
+        return df.dropDuplicates(["dt", "_digest"])
+    return df.dropDuplicatesWithinWatermark(["dt", "_digest"])
+
+
 def _folders(spark, target, checkpoint, name):
     return target or work_dir(spark, name), checkpoint or work_dir(spark, name + "_progress")
 
 
 def streaming_user_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800, target: str | None = None,
-                            checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+                            checkpoint: str | None = None, files_per_trigger: int | None = None,
+                            allowed_lateness_days: int | None = None) -> DataFrame:
     """Sessions of each identified user's day (new session at a gap of at least
     ``gap_seconds``), kept up to date as the behaviour log streams in; late rows re-derive
     their (day, user)'s sessions, and the new list replaces the old one in the table."""
     target, checkpoint = _folders(spark, target, checkpoint, "stream_sessions")
     ev = table_stream(spark, root, "user_actions", files_per_trigger).where(non_empty("user"))
-    ev = ev.select("dt", "user", "item", epoch_micros("ts").alias("_us"))
+    ev = _with_day_watermark(ev.select("dt", "user", "item", epoch_micros("ts").alias("_us")), allowed_lateness_days)
+    expire = None if allowed_lateness_days is None else int(allowed_lateness_days) * DAY_MS
+    timeout = GroupStateTimeout.NoTimeout if expire is None else GroupStateTimeout.EventTimeTimeout
     out = ev.groupBy("dt", "user").applyInPandasWithState(
-        _sessions_of(int(gap_seconds) * MICROS), _SESSION_OUT, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
+        _sessions_of(int(gap_seconds) * MICROS, expire), _SESSION_OUT, _SESSION_STATE, "update", timeout)
     sink = UpsertSink(target, ["dt", "user"])
     q = (out.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -92,15 +124,18 @@ def streaming_user_sessions(spark: SparkSession, root: str, gap_seconds: int = 1
 
 def streaming_promo_click_counts(spark: SparkSession, root: str, shelf_prefix: str = "promo_",
                                  target: str | None = None, checkpoint: str | None = None,
-                                 files_per_trigger: int | None = None) -> DataFrame:
+                                 files_per_trigger: int | None = None,
+                                 allowed_lateness_days: int | None = None) -> DataFrame:
     """Running count of distinct promotion-shelf clicks per (dt, store, item); exact repeated
     rows count once, and late rows update their own day's count."""
     target, checkpoint = _folders(spark, target, checkpoint, "stream_promo_clicks")
     s = table_stream(spark, root, "user_actions", files_per_trigger)
     counted = s.where(event_is("event_type", "click") & F.col("item").isNotNull()
                       & F.col("attributes")["shelf"].startswith(shelf_prefix))
-    counted = counted.select("dt", "store", "item", row_digest(s).alias("_digest")).dropDuplicates(["dt", "_digest"])
-    totals = counted.groupBy("dt", "store", "item").agg(F.count(F.lit(1)).alias("clicks"))
+    counted = _with_day_watermark(counted.select("dt", "store", "item", row_digest(s).alias("_digest")),
+                                  allowed_lateness_days)
+    counted = _dedupe(counted, allowed_lateness_days)
+    totals = counted.groupBy("_day_end", "dt", "store", "item").agg(F.count(F.lit(1)).alias("clicks")).drop("_day_end")
     sink = UpsertSink(target, ["dt", "store", "item"])
     q = (totals.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -116,23 +151,25 @@ AD_VIEW, AD_CLICK = 3, 2
 
 def streaming_ad_slot_totals(spark: SparkSession, root: str, target: str | None = None,
                              checkpoint: str | None = None, files_per_trigger: int | None = None,
-                             rejected: bool = False) -> DataFrame:
+                             rejected: bool = False, allowed_lateness_days: int | None = None) -> DataFrame:
     """Running views, clicks, click charge and CTR per (dt, store, slot) of the ad log
     stream, exact repeats counted once. Rows with other act codes are set aside in
     ``<target>_rejected`` (``rejected=True`` returns them instead of the totals)."""
     target, checkpoint = _folders(spark, target, checkpoint, "stream_ad_totals")
     s = table_stream(spark, root, "ad_log", files_per_trigger)
-    rows = s.withColumn("_digest", row_digest(s)).dropDuplicates(["dt", "_digest"])
+    rows = _dedupe(_with_day_watermark(s.withColumn("_digest", row_digest(s)), allowed_lateness_days),
+                   allowed_lateness_days)
     known = F.col("act").isin(AD_VIEW, AD_CLICK)
-    totals = rows.where(known).groupBy("dt", "store", "slot").agg(
+    totals = rows.where(known).groupBy("_day_end", "dt", "store", "slot").agg(
         F.sum((F.col("act") == AD_VIEW).cast("long")).alias("views"),
         F.sum((F.col("act") == AD_CLICK).cast("long")).alias("clicks"),
-        F.sum(F.when(F.col("act") == AD_CLICK, F.col("charge")).otherwise(F.lit(0.0))).alias("charge"))
+        F.sum(F.when(F.col("act") == AD_CLICK, F.col("charge")).otherwise(F.lit(0.0))).alias("charge")) \
+        .drop("_day_end")
     sink = UpsertSink(target, ["dt", "store", "slot"])
     q1 = (totals.writeStream.outputMode("update").foreachBatch(sink)
           .option("checkpointLocation", checkpoint + "/totals").trigger(availableNow=True).start())
     bad_path = target.rstrip("/") + "_rejected"
-    q2 = (rows.where(~known | F.col("act").isNull()).drop("_digest").writeStream.outputMode("append")
+    q2 = (rows.where(~known | F.col("act").isNull()).drop("_digest", "_day_end").writeStream.outputMode("append")
           .format("parquet").option("path", bad_path)
           .option("checkpointLocation", checkpoint + "/rejected").trigger(availableNow=True).start())
     run_to_end(q1)

@@ -61,3 +61,20 @@ def test_promo_counts_and_slot_totals_match_batch(spark):
         (F.lower(F.trim("event_type")) == "click") & F.col("item").isNotNull()
         & F.col("shelf").startswith("promo_"))
     assert sorted(tuple(r) for r in clicks) == sorted(tuple(r) for r in acts.groupBy("dt", "store", "item").count().collect())
+
+
+def test_bounded_state_equals_batch_when_lateness_covers_data(spark):
+    """With a watermark trailing by more days than the data spans, no row is late, so the
+    bounded-state mode must give the exact answers too."""
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    root, staged = _split_table(spark, src, "user_actions", 2)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    kw = dict(target=f"{work}/s", checkpoint=f"{work}/c", allowed_lateness_days=60)
+    _release(spark, staged, root, "user_actions", 1)
+    J.streaming_user_sessions(spark, root, **kw)
+    _release(spark, staged, root, "user_actions", 0)
+    got = J.streaming_user_sessions(spark, root, **kw).collect()
+    assert sorted(got) == sorted(traffic.user_sessions(spark, src).collect())
+    counts = J.streaming_promo_click_counts(spark, root, target=f"{work}/p", checkpoint=f"{work}/pc",
+                                            allowed_lateness_days=60).collect()
+    assert sorted(counts) == sorted(J.streaming_promo_click_counts(spark, root).collect())
