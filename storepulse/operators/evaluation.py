@@ -152,8 +152,10 @@ def channel_ctr(request_traffic: DataFrame, supplied: DataFrame) -> DataFrame:
 
 def head_channel_share(lists: DataFrame, n: int = 4) -> DataFrame:
     """Per (arm, channel): how often the channel supplied one of the first ``n`` slots of a
-    list, and that count over n x the arm's number of lists (short lists still count n)."""
-    per_arm = lists.groupBy("arm").agg(F.count(F.lit(1)).alias("_lists"))
+    list, and that count over n x the arm's number of lists (short lists still count n; an
+    empty list returns nothing and is not counted)."""
+    per_arm = (lists.where(F.size("entries") > 0).select("arm", "request", "store").distinct()
+               .groupBy("arm").agg(F.count(F.lit(1)).alias("_lists")))
     heads = (unpack_retrieval(lists).where(F.col("position") < n)
              .select("arm", F.explode("channels").alias("channel")))
     counts = heads.groupBy("arm", "channel").agg(F.count(F.lit(1)).alias("slots"))
