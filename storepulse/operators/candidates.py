@@ -206,8 +206,9 @@ def pack_candidates(scored: DataFrame, key_cols: Sequence[str], digits: int = 4,
     """Long-form (keys, item, score, rank) rows to one row per key with a map and an ordered
     list of 'item:score' strings (fixed decimals, half up)."""
     key = F.concat_ws(sep, *[F.col(c).cast("string") for c in key_cols])
+    # round() rounds half up; formatting the rounded double then prints exactly those digits
     text = F.concat(F.col("item").cast("string"), F.lit(":"),
-                    F.format_string(f"%.{digits}f", F.col("score").cast("decimal(38,18)")))
+                    F.format_string(f"%.{digits}f", F.round(F.col("score").cast("double"), digits)))
     grouped = scored.select(key.alias("key"), "rank", "item", "score", text.alias("txt")).groupBy("key").agg(
         F.array_sort(F.collect_list(F.struct("rank", "item", "score", "txt"))).alias("s"))
     return grouped.select(

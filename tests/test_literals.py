@@ -58,3 +58,12 @@ def test_ctr_floor_checkpoints(spark):
     df = spark.createDataFrame(rows, "store bigint, slot int, pctr double, act int, charge double, ts timestamp_ntz, request string")
     got = [round(traffic.ctr_floors(df, t).first().floor, 2) for t in (200, 300, 1000, 2000)]
     assert got == [0.01, 0.11, 0.21, 0.25]
+
+
+def test_packing_prints_fixed_decimals_half_up(spark):
+    from storepulse.operators.candidates import pack_candidates
+    rows = [(1, 2, 10, 1, 0.12345), (1, 2, 11, 2, 0.1), (1, 2, 12, 3, 2.0)]
+    df = spark.createDataFrame(rows, "store bigint, category bigint, item bigint, rank int, score double")
+    r = pack_candidates(df, ["store", "category"], 4).first()
+    assert r.key == "1_2" and r.as_list == ["10:0.1235", "11:0.1000", "12:2.0000"]
+    assert r.as_map == {10: 0.12345, 11: 0.1, 12: 2.0}
