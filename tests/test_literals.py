@@ -26,7 +26,7 @@ def test_sessions_split_at_gap_of_at_least_limit(spark):
 def test_exposure_positions_last_occurrence(spark):
     ctx = '{"served":[{"poiId":7},{"poiId":8},{"poiId":7}],"exposed":["7","x","9"]}'
     df = spark.createDataFrame([(ctx,), ('{"exposed":["1"]}',), ('{"served":[{"poiId":1}]}',)], "context string")
-    got = [r.p for r in df.select(features.exposure_positions("context").alias("p")).collect()]
+    got = [r.positions for r in features.with_exposure_positions(df).collect()]
     assert got == [[2, -1, -1], [-1], []]
 
 

@@ -5,7 +5,7 @@ import random
 from storepulse.operators import vectors as OV
 
 
-def test_knn_reference_vectors(spark):
+def test_knn_fixed_vectors(spark):
     vecs = {1: [0.011, 0.2341], 2: [0.23, 0.3891], 3: [0.43, 0.9891]}
     items = spark.createDataFrame([(1, i, v) for i, v in vecs.items()], "store bigint, item bigint, vector array<float>")
     q = spark.createDataFrame([("q", 1, vecs[1])], "user string, store bigint, vector array<float>")
