@@ -51,9 +51,9 @@ def component_labels(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     vertex of its connected component.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which settle in
-    O(log^2 n) rounds on any graph, with no per-vertex state on the driver. Converged when
-    every edge points from a vertex to its component's smallest vertex and no such target
-    is itself a source (a set of stars).
+    O(log^2 n) rounds on any graph, with no per-vertex state on the driver. Settled when
+    every source has one target and no target is itself a source: then the edges are stars
+    around each component's smallest vertex.
     """
     e = links.select(F.col("u").alias("u"), F.col("v").alias("v")).where(F.col("u") != F.col("v"))
     e = _cut(e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
@@ -68,9 +68,10 @@ def component_labels(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         small = large.join(m2, "u").select(F.col("v").alias("u"), "m").unionByName(
             m2.select("u", "m")).where(F.col("u") != F.col("m")).select("u", F.col("m").alias("v")).distinct()
         e = _cut(small)
-        sources = e.select("u").distinct()
+        sources = e.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
         targets = e.select(F.col("v").alias("u")).distinct()
-        if sources.join(targets, "u").limit(1).count() == 0:
+        open_ = sources.where("n > 1").select("u").unionByName(sources.join(targets, "u", "left_semi").select("u"))
+        if open_.isEmpty():
             roots = targets.select(F.col("u").alias("v"), F.col("u").alias("label"))
             return e.select(F.col("u").alias("v"), F.col("v").alias("label")).unionByName(roots)
     raise NoConvergence(f"connected components did not settle in {max_rounds} rounds")
