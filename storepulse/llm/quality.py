@@ -112,7 +112,7 @@ def usual_word_length(texts: Texts, shortest: float = 3, longest: float = 10) ->
     return (m["word_chars"] >= shortest * m["n_words"]) & (m["word_chars"] <= longest * m["n_words"])
 
 
-def few_duplicate_lines(texts: Texts, share: float = 0.3) -> np.ndarray:
+def few_duplicate_lines(texts: Texts, share: float = 0.4) -> np.ndarray:
     words = texts.words
     return texts.measures["n_dup_lines"] <= share * (1 + _per_text(words.data == 10, words.text_at))
 
