@@ -240,7 +240,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         raise ValueError(f"windows must have at least {ANCHOR_WORDS} words")
     added = ("n_words", "n_removed", "kept_text")
     columns = [c for c in docs.columns if c not in added]
-    rows = docs.select(F.struct(*columns).alias("given"), F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
+    others = [F.col(c) for c in columns if c != text]
+    rows = docs.select(F.struct(F.lit(0).alias("none"), *others).alias("given"), F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
     anchors = materialise(_anchors_of(rows, width), "passage-anchors")
     shared = materialise(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "passage-shared")
     shards = max(64, -(-(shared.agg(F.sum("n")).first()[0] or 0) // SHARD_ROWS))
@@ -254,10 +255,10 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in w.slices(batches):
             n_words, n_removed, texts = _drop_spans(part, "text")
-            yield pa.RecordBatch.from_arrays([part.column("given"), pa.array(n_words), pa.array(n_removed), texts],
-                                             names=["given", *added])
+            yield pa.RecordBatch.from_arrays([part.column("given"), part.column("text"), pa.array(n_words),
+                                              pa.array(n_removed), texts], names=["given", "text", *added])
 
-    schema = T.StructType([T.StructField("given", rows.schema["given"].dataType), T.StructField("n_words", T.LongType()),
+    schema = T.StructType([*rows.select("given", "text").schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())])
     return (rows.join(spans, "row", "left").select("given", "text", "spans").mapInArrow(run, schema)
-            .select("given.*", *added))
+            .select(*(F.col("text").alias(c) if c == text else F.col("given")[c].alias(c) for c in columns), *added))
