@@ -175,7 +175,8 @@ def _stretches(rows: DataFrame, width: int, shards: int) -> DataFrame:
             yield batch(row[one], start[one], full(len(one)), meet[one])
             yield batch(row[settled], start[settled], full(int(settled.sum())), None)
 
-    return rows.select("row", "text", "cold", "hot").mapInArrow(run, _STRETCH)
+    # with the same columns as in the final join, Spark shuffles the texts once for both
+    return rows.select("given", "row", "text", "cold", "hot").mapInArrow(run, _STRETCH)
 
 
 def _spans_of_shard(table: pa.Table, width: int) -> pa.Table:
