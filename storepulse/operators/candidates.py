@@ -239,11 +239,12 @@ def merge_channels(lists: DataFrame, k: int) -> DataFrame:
                                                  .alias("methods"))).alias("document"))
 
 
-def rerank_packed(df: DataFrame, col: str, sep: str = ";", field_sep: str = ",", k: int = 5,
+def rerank_packed(df: DataFrame, col: str, sep: str | None = None, field_sep: str = ",", k: int = 5,
                   hi: int = 3, lo: int = 4) -> DataFrame:
     """Sort each row's delimited records by ``10000*field[hi] - field[lo]`` (0-based fields)
-    descending and keep k; records whose fields do not parse sort last."""
-    recs = F.split(F.col(col), sep)
+    descending and keep k; records whose fields do not parse sort last. The column is a list of
+    records, or with ``sep`` one text of them."""
+    recs = F.split(F.col(col), sep) if sep else F.col(col)
 
     def score(r):
         parts = F.split(r, field_sep)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.functions.text import json_object
+
 
 def ranking_metrics(ranked: DataFrame, truth: DataFrame, ks: Sequence[int] = (5, 10, 15, 20),
                     users: str = "inner") -> DataFrame:
@@ -94,7 +96,7 @@ def retrieval_lists(log: DataFrame, arms, results: str = "results") -> DataFrame
     a valid JSON object yields no lists.
     """
     parsed = log.select("request", experiment_arm("experiments", arms).alias("arm"),
-                        F.from_json(F.col(results), RESULTS_SCHEMA).alias("_m"))
+                        json_object(results, RESULTS_SCHEMA).alias("_m"))
     ex = parsed.where(F.col("_m").isNotNull()).select("request", "arm", F.explode("_m").alias("_store", "entries"))
     return ex.select("request", "arm", F.col("_store").try_cast("bigint").alias("store"),
                      F.coalesce("entries", F.array().cast("array<array<string>>")).alias("entries"))
@@ -104,10 +106,10 @@ def unpack_retrieval(lists: DataFrame) -> DataFrame:
     """Lists to one row per (request, store, position) with item and channel names (trimmed,
     empties dropped, sorted, de-duplicated)."""
     ex = lists.select("request", "arm", "store", F.posexplode("entries").alias("position", "_e"))
-    chans = F.split(F.coalesce(F.element_at("_e", 2), F.lit("")), ",")
+    chans = F.split(F.coalesce(F.try_element_at("_e", F.lit(2)), F.lit("")), ",")
     chans = F.array_sort(F.array_distinct(F.filter(F.transform(chans, lambda c: F.trim(c)), lambda c: c != F.lit(""))))
     return ex.select("request", "arm", "store", F.col("position").cast("int").alias("position"),
-                     F.element_at("_e", 1).try_cast("bigint").alias("item"), chans.alias("channels"))
+                     F.try_element_at("_e", F.lit(1)).try_cast("bigint").alias("item"), chans.alias("channels"))
 
 
 def channel_coverage(exposures: DataFrame, retrieved: DataFrame, curated: DataFrame,

@@ -3,10 +3,13 @@ gazetteer tagging folded into entity spans."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storepulse.functions.text import WORD_PATTERN, nfkc
 
@@ -24,77 +27,66 @@ def tokenize(docs: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
 
 # Word classes of the segmenter: dictionary nouns, units, numbers, punctuation, unknown runs.
 NOUN, UNIT, NUMBER, PUNCT, UNKNOWN = "n", "q", "m", "w", "x"
-_NUMBER_RUN = r"^[0-9]+(?:[.][0-9]+)?"
-
-
-def _best_matches(titles: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
-    """(key, pos, len, cls): the longest dictionary word starting at each 0-based position.
-
-    Candidates come from an equi-join on the first two characters (one for one-letter
-    words) of the remaining text, then a prefix test, so no title is compared with the
-    whole dictionary.
-    """
-    d = dictionary.select(F.col("word"), F.col("cls"), F.length("word").alias("wl"))
-    pos = titles.select(key, "_t", F.explode(F.sequence(F.lit(0), F.length("_t") - 1)).alias("pos"))
-    by2 = pos.select(key, "_t", "pos", F.substring("_t", F.col("pos") + 1, 2).alias("k")).join(
-        d.where(F.col("wl") >= 2).select(F.substring("word", 1, 2).alias("k"), "word", "cls", "wl"), "k")
-    by1 = pos.select(key, "_t", "pos", F.substring("_t", F.col("pos") + 1, 1).alias("k")).join(
-        d.where(F.col("wl") == 1).select(F.col("word").alias("k"), "word", "cls", "wl"), "k")
-    hits = by2.unionByName(by1).where(F.substring("_t", F.col("pos") + 1, F.col("wl")) == F.col("word"))
-    return hits.groupBy(key, "pos").agg(F.max(F.struct("wl", "cls")).alias("m")).select(
-        key, "pos", F.col("m.wl").alias("len"), F.col("m.cls").alias("cls"))
+_PIECES = re.compile(r"(?P<m>[0-9]+(?:[.][0-9]+)?)|(?P<x>[^\W\d_])|(?P<w>\S)|\s")
+
+
+def _matches(titles: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(title, hits): the longest dictionary word at each position, as (at, length, class).
+
+    All substrings as long as some dictionary word are joined with the dictionary as whole words."""
+    lengths = [r[0] for r in dictionary.select(F.length("word")).distinct().collect()]
+    if not lengths:
+        return titles.select("title", F.array().cast("array<struct<at:int,length:int,cls:string>>").alias("hits"))
+    size = F.explode(F.array(*map(F.lit, sorted(lengths))))
+    cuts = (titles.where(F.length("title") > 0).select("title", size.alias("length")).where(F.col("length") <= F.length("title"))
+            .select("title", "length", F.explode(F.sequence(F.lit(0), F.length("title") - F.col("length"))).alias("at")))
+    found = cuts.withColumn("word", F.substring("title", F.col("at") + 1, F.col("length"))).join(dictionary, "word")
+    longest = found.groupBy("title", "at").agg(F.max(F.struct("length", "cls")).alias("m"))
+    return longest.groupBy("title").agg(F.collect_list(F.struct("at", "m.length", "m.cls")).alias("hits"))
+
+
+def _scan(title: str, hits: dict[int, tuple[int, str]]) -> tuple[list[str], list[str]]:
+    """Words and classes of one title, from left to right."""
+    words, classes, at, joined = [], [], 0, False
+    while at < len(title):
+        length, cls = hits.get(at, (0, ""))
+        after_number = joined and classes[-1] == NUMBER
+        if not length or (cls == UNIT and not after_number):
+            piece = _PIECES.match(title, at)
+            length, cls = piece.end() - at, piece.lastgroup
+        if cls == UNKNOWN and joined and classes[-1] == UNKNOWN:
+            words[-1] += title[at:at + length]
+        elif cls:
+            words.append(title[at:at + length])
+            classes.append(cls)
+        joined = bool(cls)
+        at += length
+    return words, classes
+
+
+@F.pandas_udf(T.StructType([T.StructField(name, T.ArrayType(T.StringType())) for name in ("words", "classes")]))
+def _segmented(title: pd.Series, hits: pd.Series) -> pd.DataFrame:
+    rows = [_scan(t or "", {} if h is None else {x["at"]: (x["length"], x["cls"]) for x in h})
+            for t, h in zip(title, hits, strict=True)]
+    return pd.DataFrame(rows, columns=["words", "classes"])
 
 
 def segment(titles: DataFrame, text: str, key: str, dictionary: DataFrame) -> DataFrame:
     """Greedy longest-match segmentation of unspaced text against a (word, cls) dictionary.
 
-    Scanning left to right: a dictionary word takes its class (a unit word only right after
-    a number); a digit run (with an optional decimal part) is a number; other letters gather into unknown runs; other symbols are
-    punctuation and spaces separate. Text is NFKC-normalised and lower-cased first, and
-    dictionary words are matched with their spaces removed. Adds ``words`` and ``classes``
-    (aligned arrays). The scan is one JVM-side fold per title.
+    Scanning left to right: a dictionary word takes its class (a unit word only right after a
+    number); a digit run (with an optional decimal part) is a number; other letters gather into
+    unknown runs; other symbols are punctuation and spaces separate. Text is NFKC-normalised and
+    lower-cased first, and dictionary words are matched with their spaces removed. Every distinct text
+    is segmented once, whatever keys carry it. Adds ``words`` and ``classes`` (aligned arrays), both
+    empty for a null text.
     """
-    t = titles.select(key, text, F.lower(nfkc(F.col(text))).alias("_t"))
-    dic = dictionary.select(F.regexp_replace(F.lower(F.trim("word")), r"\s+", "").alias("word"), "cls") \
-        .where(F.col("word") != "").groupBy("word").agg(F.min("cls").alias("cls"))
-    best = _best_matches(t.where(F.length("_t") > 0), dic, key)
-    per = best.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("pos", F.struct("len", "cls"))))
-                                .alias("_m"))
-    t = t.join(per, key, "left").withColumn("_m", F.coalesce("_m", F.create_map().cast(
-        "map<int,struct<len:int,cls:string>>")))
-    tok_t = "array<struct<s:int,l:int,c:string>>"
-    s0 = F.struct(F.lit(0).alias("nxt"), F.array().cast(tok_t).alias("toks"))
-
-    def tok(s, ln, c):
-        return F.struct(s.cast("int").alias("s"), ln.cast("int").alias("l"), F.lit(c).alias("c") if isinstance(c, str)
-                        else c.alias("c"))
-
-    def step(acc, i):
-        ch = F.substring("_t", i + 1, 1)
-        hit = F.element_at(F.col("_m"), i)
-        toks = acc["toks"]
-        last = F.element_at(toks, -1)
-        run = F.length(F.regexp_extract(F.substring("_t", i + 1, 1 << 20), _NUMBER_RUN, 0))
-        extend = (F.size(toks) > 0) & (last["c"] == UNKNOWN) & (last["s"] + last["l"] == i)
-        grown = F.concat(F.slice(toks, 1, F.size(toks) - 1), F.array(tok(last["s"], last["l"] + 1, UNKNOWN)))
-        after_number = (F.size(toks) > 0) & (last["c"] == NUMBER) & (last["s"] + last["l"] == i)
-        accepted = hit.isNotNull() & ((hit["cls"] != UNIT) | after_number)
-        return (F.when(i < acc["nxt"], acc)
-                .when(accepted, F.struct((i + hit["len"]).alias("nxt"),
-                                                F.concat(toks, F.array(tok(i, hit["len"], hit["cls"]))).alias("toks")))
-                .when(ch.rlike("[0-9]"), F.struct((i + run).alias("nxt"),
-                                                  F.concat(toks, F.array(tok(i, run, NUMBER))).alias("toks")))
-                .when(ch.rlike(r"\p{L}"), F.struct((i + 1).alias("nxt"),
-                                                   F.when(extend, grown).otherwise(
-                                                       F.concat(toks, F.array(tok(i, F.lit(1), UNKNOWN)))).alias("toks")))
-                .when(ch.rlike(r"\s"), F.struct((i + 1).alias("nxt"), toks.alias("toks")))
-                .otherwise(F.struct((i + 1).alias("nxt"), F.concat(toks, F.array(tok(i, F.lit(1), PUNCT))).alias("toks"))))
-
-    folded = F.aggregate(F.sequence(F.lit(0), F.greatest(F.length("_t") - 1, F.lit(0))), s0, step)["toks"]
-    folded = F.when(F.length("_t") > 0, folded).otherwise(F.array().cast(tok_t))
-    out = t.withColumn("_toks", folded)
-    return out.select(key, text, F.transform("_toks", lambda x: F.substring("_t", x["s"] + 1, x["l"])).alias("words"),
-                      F.transform("_toks", lambda x: x["c"]).alias("classes"))
+    named = titles.select(key, text, F.coalesce(F.lower(nfkc(F.col(text))), F.lit("")).alias("title"))
+    dic = (dictionary.select(F.regexp_replace(F.lower(F.trim("word")), r"\s+", "").alias("word"), "cls")
+           .where(F.col("word") != "").groupBy("word").agg(F.min("cls").alias("cls")))
+    distinct = named.select("title").distinct()
+    cut = distinct.join(_matches(distinct, dic), "title", "left").select("title", _segmented("title", "hits").alias("s"))
+    return named.join(cut, "title").select(key, text, "s.words", "s.classes")
 
 
 def keywords(segmented: DataFrame, drop_classes=(NUMBER, UNIT, PUNCT)) -> DataFrame:
@@ -104,7 +96,7 @@ def keywords(segmented: DataFrame, drop_classes=(NUMBER, UNIT, PUNCT)) -> DataFr
     return segmented.withColumn("keywords", F.transform(kept, lambda p: p["w"]))
 
 
-def fold_spans(tagged: DataFrame, doc: str, position: str = "position", token: str = "token",
+def fold_spans(tagged: DataFrame, doc: str | Sequence[str], position: str = "position", token: str = "token",
                tag: str = "tag", joiner: str = "") -> DataFrame:
     """Fold runs of consecutive tokens that carry the same non-null tag into entity spans.
 
@@ -112,14 +104,15 @@ def fold_spans(tagged: DataFrame, doc: str, position: str = "position", token: s
     previous token's; span ids are a running sum over each document's tokens. Returns
     (doc, span, entity, text, first, last) with ``text`` the tokens joined by ``joiner``.
     """
-    w = Window.partitionBy(doc).orderBy(position)
+    doc = [doc] if isinstance(doc, str) else list(doc)
+    w = Window.partitionBy(*doc).orderBy(position)
     prev = F.lag(tag).over(w)
     t = tagged.withColumn("_new", F.when(prev.isNull() | (prev != F.col(tag)) | F.col(tag).isNull(), 1).otherwise(0))
     t = t.withColumn("_span", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    spans = t.where(F.col(tag).isNotNull()).groupBy(doc, "_span").agg(
+    spans = t.where(F.col(tag).isNotNull()).groupBy(*doc, "_span").agg(
         F.first(tag).alias("entity"), F.min(position).alias("first"), F.max(position).alias("last"),
         F.array_sort(F.collect_list(F.struct(position, token))).alias("_toks"))
-    spans = spans.withColumn("span", F.row_number().over(Window.partitionBy(doc).orderBy("first")).cast("int"))
-    return spans.select(doc, "span", "entity", F.array_join(F.transform("_toks", lambda x: x[token]), joiner)
+    spans = spans.withColumn("span", F.row_number().over(Window.partitionBy(*doc).orderBy("first")).cast("int"))
+    return spans.select(*doc, "span", "entity", F.array_join(F.transform("_toks", lambda x: x[token]), joiner)
                         .alias("text"), F.col("first").cast("int").alias("first"),
                         F.col("last").cast("int").alias("last"))

@@ -146,9 +146,11 @@ def store_round_robin_pool(spark: SparkSession, root: str, day=DEFAULT_DAY, n: i
     cat_day = catalog_day(spark, root, day)
     ev = scan_days(actions(spark, root), day, lookback)
     reps = C.representative_items(cat_day)
-    resolved = (ev.join(reps, "product", "left")
-                .select(F.coalesce("item", "rep_item").alias("item")).where(F.col("item").isNotNull()))
-    scores = resolved.groupBy("item").agg(F.count(F.lit(1)).alias("score"))
+    # counted before the join, so a busy product is a few rows there
+    counts = ev.groupBy("product", "item").agg(F.count(F.lit(1)).alias("n"))
+    resolved = (counts.join(reps, "product", "left")
+                .select(F.coalesce("item", "rep_item").alias("item"), "n").where(F.col("item").isNotNull()))
+    scores = resolved.groupBy("item").agg(F.sum("n").alias("score"))
     items = catalog_items(spark, root, day).select("item", "store", "cat2")
     return C.round_robin_pool(items.join(scores, "item"), n)
 

@@ -41,10 +41,12 @@ def _exposures(spark, root, day):
 
 def retrieval_channel_coverage(spark: SparkSession, root: str, day=DEFAULT_DAY, arms=ARMS) -> DataFrame:
     """Per arm, exposed items and requests counted by the channel labels that retrieved them
-    ('custom' for featured items, 'nomatch' when none did)."""
+    ('custom' for featured items, 'nomatch' when none did). Logged requests whose results can't be
+    read count as unmatched; requests that were not logged are left out."""
     lists = _lists(spark, root, arms)
     retrieved = E.unpack_retrieval(lists).select("request", "item", "channels")
-    request_arms = lists.select("request", "arm").distinct()
+    request_arms = read_table(spark, root, "request_log").select(
+        "request", E.experiment_arm("experiments", arms).alias("arm")).distinct()
     featured = catalog_day(spark, root, day).where(F.col("featured")).select("store", "item")
     out = E.channel_coverage(_exposures(spark, root, day), retrieved, featured, request_arms)
     return out.select("level", "arm", "label", "n", "share")

@@ -153,8 +153,9 @@ def latest_user_embedding(spark: SparkSession, root: str, begin="2026-11-01 00:0
 def item_vector_documents(spark: SparkSession, root: str, day=DEFAULT_DAY, index: str = "item_embedding",
                           utime: int = 0, versions=("v1", "v2", "v3")) -> DataFrame:
     """One upsert document per catalog item with its per-version vectors ([] when missing or
-    unusable) and its store, for a vector search index."""
-    items = catalog_day(spark, root, day).select("item", "store").distinct()
+    unusable) and its store, for a vector search index. An item listed under several stores
+    takes the smallest."""
+    items = catalog_items(spark, root, day).select("item", "store")
     iv = read_table(spark, root, "item_vectors").select("item", "version", "vector")
     empty = F.array().cast("array<float>")
     per_item = iv.groupBy("item").agg(*[

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.functions.ranking import event_is
 from storepulse.operators import text as OT
-from storepulse.plans.common import DEFAULT_DAY, actions, catalog_day
+from storepulse.plans.common import DEFAULT_DAY, catalog_day
+from storepulse.sources.tables import read_table
 
 
 def _titles(spark, root, day) -> DataFrame:
@@ -21,18 +21,13 @@ def item_title_tokens(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFr
         "item", "item_name", "position", "token", "norm")
 
 
-# Pack-size units written after a number in product titles.
-UNIT_WORDS = ("mg", "g", "kg", "ml", "cl", "l", "pcs", "pack")
+CLASS_OF_WORD = {"product": OT.NOUN, "unit": OT.UNIT, "brand": "b", "quality": "a"}
 
 
 def title_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """Segmentation dictionary: every search keyword shoppers typed (a product noun, class
-    n) plus the unit words (class q)."""
-    a = actions(spark, root).where(event_is("event_type", "search"))
-    kw = a.select(F.lower(F.trim(F.col("attributes")["keyword"])).alias("word")).where(
-        F.col("word").rlike(r"^[\p{L} ]+$")).distinct()
-    units = spark.createDataFrame([(u,) for u in UNIT_WORDS], "word string")
-    return kw.select("word", F.lit(OT.NOUN).alias("cls")).unionByName(units.select("word", F.lit(OT.UNIT).alias("cls")))
+    """The word list for reading unspaced titles; words without a class count as products."""
+    cls = F.create_map(*(F.lit(x) for pair in CLASS_OF_WORD.items() for x in pair))
+    return read_table(spark, root, "lexicon").select("word", F.coalesce(cls[F.col("word_class")], F.lit(OT.NOUN)).alias("cls"))
 
 
 def title_keywords(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
@@ -42,16 +37,16 @@ def title_keywords(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame
     return OT.keywords(seg).select("item", "item_name", "words", "classes", "keywords")
 
 
-ENTITY_OF_CLASS = {OT.NOUN: "PRODUCT", OT.NUMBER: "QUANTITY", OT.UNIT: "QUANTITY"}
+ENTITY_OF_CLASS = {OT.NOUN: "PRODUCT", "b": "BRAND", OT.NUMBER: "QUANTITY", OT.UNIT: "QUANTITY"}
 
 
 def entity_spans(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
-    """Entity spans of catalog titles: dictionary nouns tag PRODUCT, numbers and units tag
-    QUANTITY (so '2' + 'kg' fold into one span '2kg'); other words are untagged."""
+    """Entity spans of every (item, title): dictionary words tag PRODUCT and BRAND, numbers and units
+    tag QUANTITY (so '2' + 'kg' fold into one span '2kg'); other words are untagged."""
     seg = OT.segment(_titles(spark, root, day), "item_name", "item", title_dictionary(spark, root))
-    toks = seg.select("item", F.posexplode(F.arrays_zip(F.col("words").alias("w"), F.col("classes").alias("c")))
+    toks = seg.select("item", "item_name", F.posexplode(F.arrays_zip(F.col("words").alias("w"), F.col("classes").alias("c")))
                       .alias("position", "t"))
     tag = F.create_map(*[x for kv in ENTITY_OF_CLASS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    tagged = toks.select("item", F.col("position").cast("int").alias("position"), F.col("t.w").alias("token"),
-                         F.element_at(tag, F.col("t.c")).alias("tag"))
-    return OT.fold_spans(tagged, "item")
+    tagged = toks.select("item", "item_name", F.col("position").cast("int").alias("position"), F.col("t.w").alias("token"),
+                         tag[F.col("t.c")].alias("tag"))
+    return OT.fold_spans(tagged, ["item", "item_name"])

@@ -36,7 +36,12 @@ def split_dump_by_day(spark: SparkSession, path: str, target: str, days=None) ->
     """Lines ``dt,id,f1,...,fn`` become text files under ``<target>/dt=<dt>/`` with the day field
     removed, so each day reads back as a plain ``id,f1,...`` dump. ``days`` keeps only those
     days. Only the days present in the input are replaced; other day folders stay."""
-    lines = spark.read.text(path).where(F.trim(F.col("value")) != "")
+    split_lines_by_day(spark.read.text(path), target, days)
+
+
+def split_lines_by_day(lines: DataFrame, target: str, days=None) -> None:
+    """As :func:`split_dump_by_day`, from a table with the lines in ``value``."""
+    lines = lines.where(F.trim(F.col("value")) != "")
     parts = F.split(F.col("value"), ",", 2)
     out = lines.select(F.trim(parts[0]).alias("dt"), F.try_element_at(parts, F.lit(2)).alias("value"))
     out = out.where(F.col("value").isNotNull() & (F.col("dt") != ""))

@@ -1,6 +1,8 @@
 """Graph operators against the demo graph and against plain-Python union-find and Kruskal."""
 
 import os
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +45,34 @@ def test_bounded_clusters_respect_bound(demo):
         assert max(r.size for r in rows) <= 2 * (bound - 1)
 
 
+def _components(edges):
+    parent = {v: v for e in edges for v in e}
+    for a, b in edges:
+        a, b = _find(parent, a), _find(parent, b)
+        parent[max(a, b)] = min(a, b)
+    return {v: _find(parent, v) for v in parent}
+
+
+def test_components_of_paths_and_sparse_graphs(spark):
+    rnd = random.Random(4)
+    order = rnd.sample(range(100, 180), 80)
+    graphs = [[(1, 3), (3, 4), (4, 5), (5, 2)], list(zip(order, order[1:])),
+              [(rnd.randrange(200), rnd.randrange(200)) for _ in range(150)]]
+    for edges in graphs:
+        df = spark.createDataFrame([(a, b, 1.0) for a, b in edges], "src long, dst long, weight double")
+        rows = G.connected_components(df).collect()
+        want = _components(edges)
+        assert {r.vertex: r.component for r in rows} == want and len(rows) == len(want)
+        sizes = Counter(want.values())
+        assert all(r.size == sizes[r.component] for r in rows)
+
+
+def test_bounded_clusters_list_every_vertex_once(spark):
+    df = spark.createDataFrame([(1, 3, 1.0), (3, 4, 2.0), (4, 5, 3.0), (5, 2, 4.0)], "src long, dst long, weight double")
+    rows = G.bounded_clusters(df, 8).collect()
+    assert sorted(r.vertex for r in rows) == [1, 2, 3, 4, 5] and {(r.cluster, r.size) for r in rows} == {(1, 5)}
+
+
 def _find(parent, x):
     while parent[x] != x:
         parent[x] = parent[parent[x]]

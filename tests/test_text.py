@@ -25,3 +25,10 @@ def test_fold_spans(spark):
     tagged = spark.createDataFrame(rows, "doc int, position int, token string, tag string")
     got = [(r.span, r.entity, r.text) for r in OT.fold_spans(tagged, "doc").orderBy("span").collect()]
     assert got == [(1, "QUANTITY", "2kg"), (2, "PRODUCT", "rice"), (3, "PRODUCT", "tea")]
+
+
+def test_two_titles_of_one_item_stay_apart(spark):
+    titles = spark.createDataFrame([(1, "Kanixrice2kg"), (1, "Kanixvinegar"), (2, None)], "item int, name string")
+    dic = spark.createDataFrame([("rice", OT.NOUN), ("vinegar", OT.NOUN), ("kg", OT.UNIT)], "word string, cls string")
+    got = sorted((r.item, r.name or "", r.words) for r in OT.segment(titles, "name", "item", dic).collect())
+    assert got == [(1, "Kanixrice2kg", ["kanix", "rice", "2", "kg"]), (1, "Kanixvinegar", ["kanix", "vinegar"]), (2, "", [])]
