@@ -162,7 +162,7 @@ def cascade(texts: Texts, rules: Sequence[Rule]) -> np.ndarray:
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", sample_texts: int = 2000,
                 seed: int = 7) -> list[Rule]:
-    """Sort the rules by rejections per second, measured on at most about ``sample_texts`` texts.
+    """Sort the rules by rejections per second, measured on about ``sample_texts`` texts.
 
     Each task times all rules on its part of the sample; only one row per rule reaches the driver.
     Without rows to measure, the given order stays."""
@@ -179,7 +179,8 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "tex
             yield pa.RecordBatch.from_pydict({"rule": [r.name for r in rules], "seconds": seconds,
                                               "rejected": pa.array(rejected, pa.int64())})
 
-    sample = docs.select(F.col(text).alias("text")).sample(0.05, seed).limit(sample_texts)
+    share = min(1.0, sample_texts / max(docs.count(), 1))
+    sample = docs.select(F.col(text).alias("text")).sample(share, seed)
     found = {r["rule"]: r["rejected"] / max(r["seconds"], 1e-9) for r in
              sample.mapInArrow(profile, "rule string, seconds double, rejected long")
              .groupBy("rule").agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected")).collect()}
