@@ -90,29 +90,24 @@ def _block_top_k(k: int):
         items = it["item"].to_numpy()
         imat = np.stack(it["vector"].to_numpy()).astype(np.float64)
         qmat = np.stack(q["vector"].to_numpy()).astype(np.float64)
-        n = len(items)
-        kk = min(k, n)
+        kk = min(k, len(items))
         users = q["user"].to_numpy()
-        for start in range(0, len(q), 512):
-            sc = qmat[start:start + 512] @ imat.T
-            u = users[start:start + 512]
-            if n <= 1024:
-                # one stable sort for the whole chunk: equal scores keep item order
-                order = np.argsort(-sc, axis=1, kind="stable")[:, :kk]
-                out_u.append(np.repeat(u, kk))
-                out_i.append(items[order].ravel())
-                out_v.append(np.take_along_axis(sc, order, axis=1).ravel())
-                out_s.append(np.full(len(u) * kk, store, dtype=np.int64))
-                continue
-            thr = -np.partition(-sc, kk - 1, axis=1)[:, kk - 1]
-            for r in range(sc.shape[0]):
-                row = sc[r]
-                cand = np.flatnonzero(row >= thr[r])
-                order = cand[np.lexsort((cand, -row[cand]))][:kk]
-                out_u.append(np.repeat(u[r:r + 1], len(order)))
-                out_i.append(items[order])
-                out_v.append(row[order])
-                out_s.append(np.full(len(order), store, dtype=np.int64))
+        # a matrix product may round equal vectors differently by position, so it only finds the
+        # candidates; these are scored again in one summation order, and equal vectors tie
+        slack = 1e-12 * np.linalg.norm(qmat, axis=1) * np.linalg.norm(imat, axis=1).max()
+        for start in range(0, len(q), 128):
+            chunk = slice(start, start + 128)
+            rough = qmat[chunk] @ imat.T
+            least = np.partition(rough, len(items) - kk, axis=1)[:, len(items) - kk] - slack[chunk]
+            row, col = np.nonzero(rough >= least[:, None])
+            score = (qmat[chunk][row] * imat[col]).sum(axis=1)
+            order = np.lexsort((col, -score, row))
+            row, col, score = row[order], col[order], score[order]
+            first = np.arange(len(row)) - np.searchsorted(row, row) < kk
+            out_u.append(users[chunk][row[first]])
+            out_i.append(items[col[first]])
+            out_v.append(score[first])
+            out_s.append(np.full(int(first.sum()), store, dtype=np.int64))
 
     def run(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
         out_u, out_s, out_i, out_v = [], [], [], []
@@ -203,8 +198,16 @@ def _sq_norm(v):
     return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x)
 
 
-def scoped_ann(queries: DataFrame, items: DataFrame, k: int, cell_size: int = 1024, nprobe: int = 8,
-               seed: int = 11) -> DataFrame:
+def _cell_order(queries: DataFrame, cells: DataFrame, most: int) -> DataFrame:
+    """Rows (user, store, cell, probe): each query's cells by the highest score they could hold,
+    [q, |q|] . [c, r], as a top-``most`` search."""
+    asked = queries.select("user", "store", F.concat("vector", F.array(F.sqrt(_sq_norm(F.col("vector"))))).alias("vector"))
+    bounds = cells.select("store", F.col("cell").alias("item"), F.concat("vector", F.array(F.col("radius"))).alias("vector"))
+    return scoped_knn(asked, bounds, most).select("user", "store", F.col("item").alias("cell"), F.col("rank").alias("probe"))
+
+
+def scoped_ann(queries: DataFrame, items: DataFrame, k: int, cell_size: int = 1024, recall: float = 0.95,
+               sample: int = 64, seed: int = 11) -> DataFrame:
     """Approximate store-scoped top-k by inner product (an inverted-file index built with
     DataFrame joins and the blocked kernel of :func:`scoped_knn`).
 
@@ -212,28 +215,21 @@ def scoped_ann(queries: DataFrame, items: DataFrame, k: int, cell_size: int = 10
        items by a seeded hash.
     2. Items join their nearest centre (L2), found as a top-1 inner product of the augmented
        vectors [x, 1] . [c, -|c|^2 / 2]; each cell records its radius r = max |x - c|.
-    3. A query's score in a cell is at most q . c + |q| r = [q, |q|] . [c, r], so the cells to
-       probe are a top-``nprobe`` search with those augmented vectors. Further cells are
-       added in bound order until the probed cells hold at least k items, so a store with at
-       least k items always yields k results.
+    3. A query visits cells in the order of their bounds q . c + |q| r. How many it takes is measured:
+       up to ``sample`` queries of every store are answered exactly, and the store's probe count is the
+       smallest that finds the share ``recall`` of their neighbours. Further cells are added until
+       the probed ones hold at least k items.
     4. The probed cells are searched exactly (scope = cell) and the per-cell winners merged.
 
-    Scores are exact dot products; only the candidate set is approximate. A store with at
-    most ``nprobe`` x ``cell_size`` items would have every cell probed, so its queries go
-    straight to the exact blocked search and only larger stores are indexed.
+    Scores are exact dot products; only the candidate set is approximate. Where vectors do not
+    cluster, the measured probe count grows towards all cells instead of recall falling.
     """
     sizes = items.groupBy("store").agg(F.count(F.lit(1)).alias("_n"))
-    small = sizes.where(F.col("_n") <= nprobe * cell_size).select("store")
-    exact = scoped_knn(queries.join(small, "store", "left_semi"), items.join(small, "store", "left_semi"), k)
-    large = sizes.where(F.col("_n") > nprobe * cell_size)
-    if large.limit(1).count() == 0:
-        return exact
-    it = items.join(large.select("store"), "store", "left_semi").select(
-        "store", "item", _as_double("vector").alias("vector"))
-    ranked = it.join(large, "store").withColumn("_u", uniform(seed, F.col("item")))
+    it = items.select("store", "item", _as_double("vector").alias("vector"))
+    ranked = it.join(sizes, "store").withColumn("_u", uniform(seed, F.col("item")))
     centres = top_k(ranked, "store", [F.col("_u"), F.col("item")], None, "_r").where(
         F.col("_r") <= F.ceil(F.col("_n") / F.lit(cell_size)))
-    centres = centres.select("store", F.col("item").alias("cell"), "vector")
+    centres = _materialise(centres.select("store", F.col("item").alias("cell"), "vector"))
     # nearest centre per item: top-1 of [x, 1] . [c, -|c|^2/2]
     aug_items = it.select(F.col("item").cast("string").alias("user"), "store",
                           F.concat("vector", F.array(F.lit(1.0))).alias("vector"))
@@ -242,31 +238,29 @@ def scoped_ann(queries: DataFrame, items: DataFrame, k: int, cell_size: int = 10
     assigned = scoped_knn(aug_items, aug_centres, 1).select(
         F.col("user").cast("long").alias("item"), "store", F.col("item").alias("cell"))
     members = _materialise(assigned.join(it, ["store", "item"]).join(
-        centres.select("cell", F.col("vector").alias("c")), "cell"))
+        centres.select("store", "cell", F.col("vector").alias("c")), ["store", "cell"]))
     diff = F.zip_with("vector", "c", lambda a, b: a - b)
     cells = members.groupBy("store", "cell").agg(
         F.max(F.sqrt(_sq_norm(diff))).alias("radius"), F.count(F.lit(1)).alias("members"))
     cells = _materialise(cells.join(centres, ["store", "cell"]))
-    # probe order: upper bound [q, |q|] . [c, r]
-    q = queries.join(large.select("store"), "store", "left_semi").select(
-        "user", "store", _as_double("vector").alias("vector"))
-    aug_q = q.select("user", "store", F.concat("vector", F.array(F.sqrt(_sq_norm(F.col("vector"))))).alias("vector"))
-    aug_cells = cells.select("store", F.col("cell").alias("item"),
-                             F.concat("vector", F.array(F.col("radius"))).alias("vector"))
-    probes = scoped_knn(aug_q, aug_cells, 2 * nprobe + k).select(
-        "user", "store", F.col("item").alias("cell"), F.col("rank").alias("probe"))
-    probes = probes.join(cells.select("cell", "members"), "cell")
+    most = cells.groupBy("store").count().agg(F.max("count")).first()[0] or 1
+
+    q = _materialise(queries.select("user", "store", _as_double("vector").alias("vector")))
+    tried = top_k(q.withColumn("_u", uniform(seed, F.col("user"))), "store", ["_u", "user"], sample, "_r").select(*q.columns)
+    wanted = scoped_knn(tried, it, k).join(members.select("store", "item", "cell"), ["store", "item"])
+    depth = wanted.join(_cell_order(tried, cells, most), ["user", "store", "cell"])
+    enough = _materialise(depth.groupBy("store").agg(F.percentile("probe", F.lit(recall)).alias("p"))
+                          .select("store", F.ceil("p").alias("probes")))
+    deepest = enough.agg(F.max("probes")).first()[0] or 1
+
+    probes = _cell_order(q, cells, min(most, deepest + k)).join(cells.select("store", "cell", "members"), ["store", "cell"])
     w = Window.partitionBy("user", "store").orderBy("probe").rowsBetween(Window.unboundedPreceding, -1)
-    probes = probes.withColumn("_before", F.coalesce(F.sum("members").over(w), F.lit(0)))
-    probes = _materialise(probes.where((F.col("probe") <= nprobe) | (F.col("_before") < k)))
-    # exact search inside each probed cell (scope = cell id), then merge per (user, store)
-    pq = probes.join(q, ["user", "store"]).select(
-        "user", F.col("cell").alias("store"), "vector", F.col("store").alias("_store"))
-    owner = pq.select("user", F.col("store").alias("cell"), "_store").distinct()
-    cell_items = members.select(F.col("cell").alias("store"), "item", "vector")
-    found = scoped_knn(pq.select("user", "store", "vector"), cell_items, k).select(
+    probes = probes.withColumn("_before", F.coalesce(F.sum("members").over(w), F.lit(0))).join(enough, "store")
+    probes = _materialise(probes.where((F.col("probe") <= F.col("probes")) | (F.col("_before") < k)))
+    # exact search inside each probed cell (a cell is named by its centre item), then merge per (user, store)
+    asked = probes.join(q, ["user", "store"]).select("user", F.col("cell").alias("store"), "vector")
+    found = scoped_knn(asked, members.select(F.col("cell").alias("store"), "item", "vector"), k).select(
         "user", F.col("store").alias("cell"), "item", "score")
-    found = found.join(owner, ["user", "cell"]).select("user", F.col("_store").alias("store"), "item", "score")
+    found = found.join(cells.select("cell", "store"), "cell")
     best = top_k(found, ["user", "store"], [F.col("score").desc(), F.col("item").asc()], k)
-    approx = best.select("user", "store", "item", F.col("rank").cast("int").alias("rank"), "score")
-    return exact.unionByName(approx)
+    return best.select("user", "store", "item", F.col("rank").cast("int").alias("rank"), "score")

@@ -49,11 +49,11 @@ def store_scoped_knn(spark: SparkSession, root: str, day=DEFAULT_DAY, version: s
 
 
 def store_scoped_ann(spark: SparkSession, root: str, day=DEFAULT_DAY, version: str = "v1", k: int = 50,
-                     cell_size: int = 1024, nprobe: int = 8) -> DataFrame:
-    """Approximate :func:`store_scoped_knn` for very large stores: an inverted-file search
-    that probes the ``nprobe`` most promising cells of about ``cell_size`` items each."""
+                     cell_size: int = 1024, recall: float = 0.95) -> DataFrame:
+    """Approximate :func:`store_scoped_knn` for very large stores: an inverted-file search over cells
+    of about ``cell_size`` items that probes as many as a measured ``recall`` needs."""
     q = user_store_queries(spark, root, day).join(user_vectors(spark, root, version), "user")
-    return OV.scoped_ann(q, item_vectors(spark, root, version), k, cell_size, nprobe)
+    return OV.scoped_ann(q, item_vectors(spark, root, version), k, cell_size, recall)
 
 
 def user_store_recommendations(spark: SparkSession, root: str, day=DEFAULT_DAY, version: str = "v1",

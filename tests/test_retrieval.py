@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+import pandas as pd
+
 from storepulse.operators import vectors as OV
 
 
@@ -26,10 +29,10 @@ def _random_data(spark, n_items=600, n_users=40, dim=8, seed=3):
             spark.createDataFrame(items, "store bigint, item bigint, vector array<float>"))
 
 
-def test_ann_equals_knn_when_all_cells_probed(spark):
+def test_ann_equals_knn_at_full_recall(spark):
     q, it = _random_data(spark)
     exact = sorted(tuple(r) for r in OV.scoped_knn(q, it, 10).collect())
-    approx = sorted(tuple(r) for r in OV.scoped_ann(q, it, 10, cell_size=100, nprobe=8).collect())
+    approx = sorted(tuple(r) for r in OV.scoped_ann(q, it, 10, cell_size=1000, recall=1.0).collect())
     assert [(a[0], a[1], a[2], a[3]) for a in approx] == [(e[0], e[1], e[2], e[3]) for e in exact]
 
 
@@ -37,7 +40,7 @@ def test_ann_recall_and_full_lists(spark):
     q, it = _random_data(spark)
     k = 10
     exact = {(r.user, r.store, r.item) for r in OV.scoped_knn(q, it, k).collect()}
-    rows = OV.scoped_ann(q, it, k, cell_size=30, nprobe=4).collect()
+    rows = OV.scoped_ann(q, it, k, cell_size=30).collect()
     got = {(r.user, r.store, r.item) for r in rows}
     assert len(got & exact) / len(exact) >= 0.9
     per = {}
@@ -45,3 +48,25 @@ def test_ann_recall_and_full_lists(spark):
         per.setdefault((r.user, r.store), []).append((r.rank, r.score))
     assert all(len(v) == k for v in per.values()) and len(per) == 80
     assert all(all(a[1] >= b[1] for a, b in zip(sorted(v), sorted(v)[1:])) for v in per.values())
+
+
+def test_ann_recall_on_a_large_store(spark):
+    rng = np.random.default_rng(5)
+    frame = lambda n, name: spark.createDataFrame(pd.DataFrame(
+        {name: np.arange(n) if name == "item" else [f"u{i}" for i in range(n)], "store": 1,
+         "vector": rng.normal(size=(n, 32)).tolist()}))
+    items, queries = frame(100_000, "item"), frame(200, "user")
+    exact = {(r.user, r.item) for r in OV.scoped_knn(queries, items, 50).collect()}
+    got = {(r.user, r.item) for r in OV.scoped_ann(queries, items, 50).collect()}
+    assert len(exact) == len(got) == 200 * 50 and len(got & exact) >= 0.9 * len(exact)
+
+
+def test_equal_vectors_tie_to_the_lower_item(spark):
+    rng = np.random.default_rng(6)
+    vector = rng.normal(size=32).tolist()
+    items = spark.createDataFrame([(1, i, vector) for i in range(1500)], "store bigint, item bigint, vector array<float>")
+    queries = spark.createDataFrame([(f"u{i}", 1, rng.normal(size=32).tolist()) for i in range(7)],
+                                    "user string, store bigint, vector array<float>")
+    for block in (8192, 333):
+        rows = OV.scoped_knn(queries, items, 5, item_block=block).collect()
+        assert len(rows) == 35 and all(r.item == r["rank"] - 1 for r in rows)
