@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.calendar import is_weekend, meal_period
-from storepulse.functions.ranking import event_is
+from storepulse.functions.ranking import event_is, non_empty, top_k
 from storepulse.operators import candidates as C
 from storepulse.plans.common import (DEFAULT_DAY, actions, active_stores, catalog_day, catalog_items,
                                      clicks)
@@ -178,3 +178,21 @@ def merged_candidate_documents(spark: SparkSession, root: str, day=DEFAULT_DAY,
     if publish_root:
         sinks.publish_snapshot(docs.select("document"), publish_root, name, day)
     return docs
+
+
+def also_clicked_items(spark: SparkSession, root: str, day=DEFAULT_DAY, k: int = 20, lookback: int = 30) -> DataFrame:
+    """For every item, the k items of its store that most of the same users clicked, scored by shared
+    users over the geometric mean of both items' users. Each pair is counted once and then mirrored."""
+    clicked = (clicks(scan_days(actions(spark, root), day, lookback)).where(non_empty("user") & F.col("item").isNotNull())
+               .select("user", "store", "item").distinct())
+    known = clicked.groupBy("store", "item").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (clicked.withColumnRenamed("item", "a").join(clicked.withColumnRenamed("item", "b"), ["user", "store"])
+             .where("a < b").groupBy("store", "a", "b").agg(F.count(F.lit(1)).alias("users")))
+    scored = (pairs.join(known.select("store", F.col("item").alias("a"), F.col("n").alias("na")), ["store", "a"])
+              .join(known.select("store", F.col("item").alias("b"), F.col("n").alias("nb")), ["store", "b"])
+              .withColumn("score", F.round(F.col("users") / F.sqrt(F.col("na") * F.col("nb")), 6)))
+    ways = F.explode(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("other_item")),
+                             F.struct(F.col("b").alias("item"), F.col("a").alias("other_item"))))
+    both = scored.select("store", "users", "score", ways.alias("way")).select("store", "way.*", "users", "score")
+    return top_k(both, ["store", "item"], [F.desc("score"), F.col("other_item")], k).select(
+        "store", "item", "rank", "other_item", "users", "score")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions import vectors as FV
+from storepulse.functions.ranking import top_k
 from storepulse.operators import cohorts as OC
 from storepulse.operators import vectors as OV
-from storepulse.plans.common import DEFAULT_DAY
+from storepulse.plans.common import DEFAULT_DAY, actions, catalog_items, clicks
 from storepulse.sources import sinks
 from storepulse.sources.tables import as_date, read_table
 
@@ -51,3 +53,20 @@ def cohort_quality(spark: SparkSession, root: str, k: int = 5, version: str = "v
         c = fn(spark, root, k, version).join(users, "user")
         rows.append(OC.cohort_quality(c).select(F.lit(name).alias("method"), "*"))
     return rows[0].unionByName(rows[1])
+
+
+def cosine_planes(bits: int = 20, dim: int = DIM) -> np.ndarray:
+    """Fixed hyperplanes that any system can compute again: cos(n^2) for the n-th component."""
+    return np.cos(np.arange(bits * dim, dtype=np.float64) ** 2).reshape(bits, dim)
+
+
+def cohort_interests(spark: SparkSession, root: str, day=DEFAULT_DAY, k: int = 50, planes=None, top: int = 5) -> DataFrame:
+    """The categories that most members of each cohort clicked in. A pool of under k users is left out,
+    so nothing is released about fewer than k people."""
+    cohorts = (prefix_cohorts(spark, root, k, planes=cosine_planes() if planes is None else planes)
+               .where(F.col("cohort_size") >= k).select("user", "cohort", F.col("cohort_size").alias("members")))
+    clicked = clicks(actions(spark, root)).where(F.col("dt") <= F.lit(as_date(day))).select("user", "item").distinct()
+    seen = clicked.join(catalog_items(spark, root, day).select("item", "cat2"), "item").select("user", "cat2").distinct()
+    counts = cohorts.join(seen, "user").groupBy("cohort", "members", "cat2").agg(F.count(F.lit(1)).alias("clickers"))
+    return top_k(counts, "cohort", [F.desc("clickers"), F.col("cat2")], top).select(
+        "cohort", "rank", "members", "cat2", "clickers", (F.col("clickers") / F.col("members")).alias("share"))

@@ -33,6 +33,15 @@ def comparison_session_metrics(spark: SparkSession, root: str, min_items: int =
         "dt", "comparing_sessions", "sessions", "users", "comparing_users")
 
 
+def priced_ads(spark: SparkSession, root: str, day) -> DataFrame:
+    """The day's ad views and clicks that have a predicted CTR; missing amounts count 0."""
+    return (read_table(spark, root, "ad_log")
+            .where((F.col("dt") == F.lit(as_date(day))) & F.col("act").isin(2, 3) & F.col("pctr").isNotNull())
+            .select("store", "slot", "pctr", "act", "ts", "request", F.coalesce("charge", F.lit(0.0)).alias("charge"),
+                    F.coalesce("orders", F.lit(0)).alias("orders"), F.coalesce("total", F.lit(0.0)).alias("total"),
+                    F.coalesce("fee", F.lit(0.0)).alias("fee")))
+
+
 def ctr_floor_tuning(spark: SparkSession, root: str, day=DEFAULT_DAY, target: float = 300.0,
                      state: str | None = None, out: str | None = None,
                      prefix: str = "ctr_floor_") -> DataFrame:
@@ -45,11 +54,7 @@ def ctr_floor_tuning(spark: SparkSession, root: str, day=DEFAULT_DAY, target: fl
     entries of updated stores starting with ``prefix`` are replaced by this run's
     ``prefix + slot`` floors, other stores are kept, and the result is written to ``out``.
     """
-    rows = (read_table(spark, root, "ad_log")
-            .where((F.col("dt") == F.lit(as_date(day))) & F.col("act").isin(2, 3) & F.col("pctr").isNotNull())
-            .select("store", "slot", "pctr", "act", "ts", "request", F.coalesce("charge", F.lit(0.0)).alias("charge"),
-                    F.coalesce("orders", F.lit(0)).alias("orders"), F.coalesce("total", F.lit(0.0)).alias("total"),
-                    F.coalesce("fee", F.lit(0.0)).alias("fee")))
+    rows = priced_ads(spark, root, day)
     floors = T.ctr_floors(rows, target)
     result = T.replay_floors(rows, floors).select(
         "store", "slot", "floor", "views", "clicks", "charge", "orders", "revenue")

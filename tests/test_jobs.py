@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from storepulse.operators import features as OF
-from storepulse.plans import channels, dumps, retrieval, sampling, text
+from storepulse.plans import catalog, channels, cohorts, dumps, geo, reports, retrieval, sampling, text, traffic
 from storepulse.sources.tables import read_table
 
 
@@ -73,3 +73,41 @@ def test_titles_split_into_known_words(spark, sf001):
     assert all("".join(r.words) == "".join(r.item_name.lower().split()) for r in rows if r.item_name.isascii())
     spans = text.entity_spans(spark, sf001)
     assert {r[0] for r in spans.select("entity").distinct().collect()} == {"PRODUCT", "BRAND", "QUANTITY"}
+
+
+def test_history_extended_by_a_day_equals_one_built_from_all(spark, sf001):
+    rows = read_table(spark, sf001, "shop_catalog")
+    earlier = catalog.item_history(rows.where("dt < '2026-11-30'"))
+    extended = catalog.catalog_history(spark, sf001, stored=earlier)
+    assert sorted(map(str, extended.collect())) == sorted(map(str, catalog.catalog_history(spark, sf001).collect()))
+
+
+def test_audit_sample_takes_what_each_store_has(spark, sf001):
+    rows = catalog.catalog_audit_sample(spark, sf001, n=5).collect()
+    taken = {}
+    for r in rows:
+        taken.setdefault((r.store, r.pool), set()).add(r.item)
+    assert rows and all(len(items) == min(5, pool) for (_, pool), items in taken.items())
+    assert set(rows) != set(catalog.catalog_audit_sample(spark, sf001, n=5, seed=8).collect())
+
+
+def test_backtest_keeps_traffic_above_the_earlier_floor(spark, sf001):
+    floors = {(r.store, r.slot): r.floor for r in traffic.ctr_floor_tuning(spark, sf001, "2026-11-29", 100.0).collect()}
+    views = {}
+    for r in traffic.priced_ads(spark, sf001, "2026-11-30").where("act = 3").collect():
+        views.setdefault((r.store, r.slot), []).append(r.pctr)
+    for r in reports.ctr_floor_backtest(spark, sf001).collect():
+        floor, seen = floors.get((r.store, r.slot)), views.get((r.store, r.slot), [])
+        assert r.floor == floor and r.views == len(seen)
+        assert r.kept_views == sum(floor is None or x >= floor for x in seen)
+
+
+def test_promotion_supply_merges_into_stored_sets(spark, sf001):
+    once = geo.promotion_supply_by_cell(spark, sf001)
+    again = geo.promotion_supply_by_cell(spark, sf001, state=once)
+    assert sorted(map(str, once.collect())) == sorted(map(str, again.collect())) != []
+
+
+def test_no_interest_of_a_small_cohort_is_released(spark, sf001):
+    rows = cohorts.cohort_interests(spark, sf001, k=20).collect()
+    assert rows and all(r.members >= 20 and 0 < r.clickers <= r.members and r["rank"] <= 5 for r in rows)
