@@ -101,7 +101,7 @@ def _block_top_k(k: int):
             least = np.partition(rough, len(items) - kk, axis=1)[:, len(items) - kk] - slack[chunk]
             row, col = np.nonzero(rough >= least[:, None])
             score = (qmat[chunk][row] * imat[col]).sum(axis=1)
-            order = np.lexsort((col, -score, row))
+            order = np.lexsort((-score, row))  # stable, so equal scores stay in item order
             row, col, score = row[order], col[order], score[order]
             first = np.arange(len(row)) - np.searchsorted(row, row) < kk
             out_u.append(users[chunk][row[first]])
@@ -246,7 +246,9 @@ def scoped_ann(queries: DataFrame, items: DataFrame, k: int, cell_size: int = 10
     most = cells.groupBy("store").count().agg(F.max("count")).first()[0] or 1
 
     q = _materialise(queries.select("user", "store", _as_double("vector").alias("vector")))
-    tried = top_k(q.withColumn("_u", uniform(seed, F.col("user"))), "store", ["_u", "user"], sample, "_r").select(*q.columns)
+    split = cells.groupBy("store").count().where("count > 1")  # elsewhere there is one cell to probe
+    tried = top_k(q.join(split, "store", "left_semi").withColumn("_u", uniform(seed, F.col("user"))), "store",
+                  ["_u", "user"], sample, "_r").select(*q.columns)
     wanted = scoped_knn(tried, it, k).join(members.select("store", "item", "cell"), ["store", "item"])
     depth = wanted.join(_cell_order(tried, cells, most), ["user", "store", "cell"])
     enough = _materialise(depth.groupBy("store").agg(F.percentile("probe", F.lit(recall)).alias("p"))
@@ -255,8 +257,8 @@ def scoped_ann(queries: DataFrame, items: DataFrame, k: int, cell_size: int = 10
 
     probes = _cell_order(q, cells, min(most, deepest + k)).join(cells.select("store", "cell", "members"), ["store", "cell"])
     w = Window.partitionBy("user", "store").orderBy("probe").rowsBetween(Window.unboundedPreceding, -1)
-    probes = probes.withColumn("_before", F.coalesce(F.sum("members").over(w), F.lit(0))).join(enough, "store")
-    probes = _materialise(probes.where((F.col("probe") <= F.col("probes")) | (F.col("_before") < k)))
+    probes = probes.withColumn("_before", F.coalesce(F.sum("members").over(w), F.lit(0))).join(enough, "store", "left")
+    probes = _materialise(probes.where((F.col("probe") <= F.coalesce("probes", F.lit(1))) | (F.col("_before") < k)))
     # exact search inside each probed cell (a cell is named by its centre item), then merge per (user, store)
     asked = probes.join(q, ["user", "store"]).select("user", F.col("cell").alias("store"), "vector")
     found = scoped_knn(asked, members.select(F.col("cell").alias("store"), "item", "vector"), k).select(
