@@ -106,7 +106,7 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
                                        F.max(F.struct("typical", F.xxhash64("same"), "same"))["same"].alias("second"))
     stars = (long.join(centres, "list").select("same", F.explode(F.array_distinct(F.array("first", "second"))).alias("centre"))
              .where("same != centre").select(F.least("same", "centre").alias("a"), F.greatest("same", "centre").alias("b")))
-    of = lambda side: classes.select(F.col("same").alias(side), F.col("signature").alias(f"of_{side}"))
+    of = lambda side: classes.select(F.col("same").alias(side), F.col("signature").alias(f"of_{side}"))
     matches = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
     return (pairs.unionByName(stars).distinct().join(of("a"), "a").join(of("b"), "b")
             .where(matches >= MATCHES).select("a", "b"))
@@ -131,7 +131,7 @@ def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key:
             yield sets.filter(pa.array(own.view(np.int64) == part.column("same").to_numpy()))
 
     sets = rows.mapInArrow(run, "same long, set array<long>")
-    of = lambda side: sets.select(F.col("same").alias(side), F.col("set").alias(f"of_{side}"))
+    of = lambda side: sets.select(F.col("same").alias(side), F.col("set").alias(f"of_{side}"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(of("a"), "a").join(of("b"), "b")
             .withColumn("common", common)

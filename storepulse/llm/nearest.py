@@ -99,8 +99,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, key: str
     rows, asking, width = usable.agg(F.count("id"), F.count_if("asks"), F.max(F.size("v"))).first()
     blocks = max(LEAST_BLOCKS, -(-rows // block_rows))
     query_blocks = max(1, -(-asking // block_rows))
-    deal = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    deal = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = usable.where("asks").select("id", "v", deal(query_blocks, 1).alias("q"), every(blocks).alias("b"))
     stored = usable.select("id", "v", every(query_blocks).alias("q"), deal(blocks, 2).alias("b"))
 

@@ -171,7 +171,7 @@ def _stretches(rows: DataFrame, width: int, shards: int) -> DataFrame:
             meet, row, start = (np.concatenate(column) for column in zip(*hot, strict=True))
             _, one, which, times = np.unique(meet, return_index=True, return_inverse=True, return_counts=True)
             settled = times[which] > 1
-            full = lambda n: np.full(n, width)
+            full = lambda n: np.full(n, width)
             yield batch(row[one], start[one], full(len(one)), meet[one])
             yield batch(row[settled], start[settled], full(int(settled.sum())), None)
 
