@@ -10,6 +10,7 @@ from storepulse.functions import vectors as V
 from storepulse.operators.vectors import group_centroids
 
 POOL = "-1"
+POOL_PARTS = 64
 
 
 def gaussian_planes(bits: int, dim: int, seed: int) -> np.ndarray:
@@ -39,10 +40,14 @@ def suppress_small_groups(df: DataFrame, label: str, k: int, out: str = "cohort"
 
 
 def attach_centres(df: DataFrame, cohort: str = "cohort", vector: str = "vector", dim: int = 32) -> DataFrame:
-    """Cohort size and element-wise mean joined back to every member."""
+    """Cohort size and element-wise mean joined back to every member. Most users may be in the pool,
+    so its members are spread over ``POOL_PARTS`` keys and its one centre is repeated under each."""
     cents = group_centroids(df, cohort, vector, dim).select(
         cohort, F.col("members").alias("cohort_size"), F.col("vector_mean").alias("centre"))
-    return df.join(cents, cohort)
+    pooled = F.col(cohort) == POOL
+    parts = F.when(pooled, F.sequence(F.lit(0), F.lit(POOL_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    own = F.when(pooled, F.pmod(F.xxhash64(vector), F.lit(POOL_PARTS)).cast("int")).otherwise(F.lit(0))
+    return df.withColumn("_part", own).join(cents.withColumn("_part", F.explode(parts)), [cohort, "_part"]).drop("_part")
 
 
 def simhash_cohorts(users: DataFrame, k: int, planes, dim: int = 32) -> DataFrame:

@@ -11,13 +11,14 @@ from storepulse.functions.text import json_object
 
 
 def ranking_metrics(ranked: DataFrame, truth: DataFrame, ks: Sequence[int] = (5, 10, 15, 20),
-                    users: str = "inner") -> DataFrame:
+                    users: str = "inner", ideal: str = "retrieved") -> DataFrame:
     """Hit rate, precision, recall and NDCG at each K.
 
     ranked: (user, pos, item) with pos 1-based; truth: distinct (user, item).
     Hit rate and NDCG are per-user means; precision = total distinct hits / total distinct
     items returned; recall = total hits / total relevant. NDCG uses binary gains, a base-2
-    discount and, as ideal, the retrieved hits moved to the top (0 without hits).
+    discount and, as ideal, the retrieved hits moved to the top (0 without hits) or, with
+    ``ideal='relevant'``, all relevant items, at most K, at the top.
     ``users='inner'`` scores users on both sides; ``'truth'`` scores every user with truth,
     an absent list counting as no hits.
     """
@@ -40,9 +41,10 @@ def ranking_metrics(ranked: DataFrame, truth: DataFrame, ks: Sequence[int] = (5,
         ks_df = n_rel.select("user", "relevant", ks_col)
         per_user = ks_df.join(per_user, ["k", "user"], "left").fillna(
             0, subset=["hit", "returned", "hits", "dcg", "n_hit_pos"])
-    ideal = F.aggregate(F.sequence(F.lit(1), F.greatest(F.col("n_hit_pos"), F.lit(1)).cast("int")),
-                        F.lit(0.0), lambda acc, i: acc + F.lit(1.0) / F.log2(i + 1))
-    ndcg = F.when(F.col("n_hit_pos") > 0, F.col("dcg") / ideal).otherwise(F.lit(0.0))
+    on_top = F.least("relevant", "k") if ideal == "relevant" else F.col("n_hit_pos")
+    best = F.aggregate(F.sequence(F.lit(1), F.greatest(on_top, F.lit(1)).cast("int")),
+                       F.lit(0.0), lambda acc, i: acc + F.lit(1.0) / F.log2(i + 1))
+    ndcg = F.when(F.col("n_hit_pos") > 0, F.col("dcg") / best).otherwise(F.lit(0.0))
     return per_user.groupBy("k").agg(
         F.count(F.lit(1)).alias("users"),
         F.avg(F.col("hit").cast("double")).alias("hit_rate"),

@@ -230,6 +230,9 @@ def _bounded_merges(bound: int):
     return run
 
 
+MERGE_BATCH = 100_000
+
+
 def bounded_clusters(edges: DataFrame, bound: int, max_rounds: int | None = None, src: str = "src",
                      dst: str = "dst", weight: str = "weight") -> DataFrame:
     """Size-bounded clustering. Each round every vertex proposes its lightest edge to
@@ -239,8 +242,8 @@ def bounded_clusters(edges: DataFrame, bound: int, max_rounds: int | None = None
     and stops early when nothing merges.
 
     Proposals are grouped into independent sets of clusters (components of the proposal
-    graph); each set is merged in order inside one Pandas batch (sets are hashed into about
-    twice as many batches as there are cores). Every cluster in a set is under the bound, but
+    graph); each set is merged in order inside one Pandas batch (sets are hashed into batches of about
+    ``MERGE_BATCH`` proposals). Every cluster in a set is under the bound, but
     a long chain of small clusters is one set: the largest set must fit in one task. Returns (vertex, cluster, size, rounds) with cluster = smallest vertex id.
     """
     import math
@@ -264,11 +267,12 @@ def bounded_clusters(edges: DataFrame, bound: int, max_rounds: int | None = None
         props = props.join(s1, "cluster").join(s2, "other").where(
             (F.col("size") < bound) & (F.col("other_size") < bound))
         props = _cut(props)
-        if props.limit(1).count() == 0:
+        proposals = props.count()
+        if proposals == 0:
             break
         groups = component_labels(props.select(F.col("cluster").alias("u"), F.col("other").alias("v")))
         g = props.join(groups.select(F.col("v").alias("cluster"), F.col("label").alias("grp")), "cluster")
-        batches = max(edges.sparkSession.sparkContext.defaultParallelism * 2, 1)
+        batches = max(edges.sparkSession.sparkContext.defaultParallelism * 2, proposals // MERGE_BATCH)
         merges = g.select("grp", "cluster", "other", "size", "other_size", "weight", "a", "b",
                           F.pmod(F.xxhash64("grp"), F.lit(batches)).alias("_batch")) \
             .groupBy("_batch").applyInPandas(_bounded_merges(bound), _MERGE_SCHEMA)

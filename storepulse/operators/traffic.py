@@ -75,6 +75,7 @@ def comparison_sessions(views: DataFrame, min_items: int = 2) -> DataFrame:
 
 
 MONEY = "decimal(38,6)"
+PCTR_SLICES = 4096
 
 
 def ctr_floors(rows: DataFrame, target: float, by: Sequence[str] = ("store", "slot"),
@@ -85,21 +86,29 @@ def ctr_floors(rows: DataFrame, target: float, by: Sequence[str] = ("store", "sl
     Rows sorted by pctr ascending (ties by ``order_ties``) are tested at 0-based positions 0, s, 2s, ... with
     s = max(n div 100, 10): the rows from that position on pass when
     1000 x charge >= target x views (with no views, when charge > 0). The floor is the pctr at
-    the first passing position, else the group's largest pctr. The traffic from a position on
-    is the group total minus the running total before it, all over one sorted window. Money is
-    summed as decimals so the threshold test does not depend on summation order.
+    the first passing position, else the group's largest pctr. Money is summed as decimals so the
+    threshold test does not depend on summation order.
+
+    A busy group is never sorted as a whole: rows are ordered within slices of the pctr range, and
+    a slice's position and remaining traffic come from a table with one row per slice.
     """
     by = list(by)
-    w_all = Window.partitionBy(*by)
-    w_asc = Window.partitionBy(*by).orderBy("pctr", *order_ties)
-    w_run = w_asc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    r = rows.select(*by, "pctr", *order_ties,
+    r = rows.select(*by, "pctr", *order_ties, F.floor(F.col("pctr") * PCTR_SLICES).alias("_slice"),
                     (F.col("act") == 3).cast("int").alias("_view"),
                     F.col("charge").cast(MONEY).alias("_charge"))
-    r = (r.withColumn("_pos", F.row_number().over(w_asc) - 1)
-          .withColumn("_views", F.sum("_view").over(w_all) - F.sum("_view").over(w_run) + F.col("_view"))
-          .withColumn("_money", F.sum("_charge").over(w_all) - F.sum("_charge").over(w_run) + F.col("_charge"))
-          .withColumn("_n", F.count(F.lit(1)).over(w_all)))
+    slices = r.groupBy(*by, "_slice").agg(F.count(F.lit(1)).alias("_rows"), F.sum("_view").alias("_v"),
+                                          F.sum("_charge").cast(MONEY).alias("_c"))
+    w_all = Window.partitionBy(*by)
+    w_on = w_all.orderBy("_slice").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    n = F.sum("_rows").over(w_all)
+    slices = slices.select(*by, "_slice", n.alias("_n"), (n - F.sum("_rows").over(w_on)).alias("_before"),
+                           F.sum("_v").over(w_on).alias("_views_on"), F.sum("_c").over(w_on).cast(MONEY).alias("_money_on"))
+    w_asc = Window.partitionBy(*by, "_slice").orderBy("pctr", *order_ties)
+    w_run = w_asc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    r = (r.join(slices, [*by, "_slice"])
+          .withColumn("_pos", F.col("_before") + F.row_number().over(w_asc) - 1)
+          .withColumn("_views", F.col("_views_on") - F.sum("_view").over(w_run) + F.col("_view"))
+          .withColumn("_money", F.col("_money_on") - F.sum("_charge").over(w_run) + F.col("_charge")))
     step = F.greatest(F.floor(F.col("_n") / 100), F.lit(10))
     checked = (F.col("_pos") % step) == 0
     passes = F.when(F.col("_views") > 0, F.col("_money") * 1000 >= F.lit(target).cast(MONEY) * F.col("_views")) \

@@ -4,6 +4,7 @@ embedding preparation for serving."""
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ from storepulse.sources.tables import as_date, read_table, scan_days
 DIM = 32
 
 
-def user_vectors(spark: SparkSession, root: str, version: str = "v1") -> DataFrame:
+def user_vectors(spark: SparkSession, root: str, version: str = "v1", until=None) -> DataFrame:
     """Each user's newest vector of a version (ties: later day, then larger vector), kept only
-    when usable (present and DIM long)."""
+    when usable (present and DIM long). With ``until``, later days are not looked at."""
     uv = read_table(spark, root, "user_vectors").where(F.col("version") == version)
+    if until is not None:
+        uv = uv.where(F.col("dt") <= F.lit(as_date(until)))
     latest = OV.latest_per_key(uv.select("user", "ts", "dt", "vector"), "user", ["ts", "dt"])
     return latest.where(FV.usable("vector", DIM)).select("user", "vector")
 
@@ -108,6 +111,34 @@ def embedding_retrieval_evaluation(spark: SparkSession, root: str, day=DEFAULT_D
     return metrics.join(ent, how="left").select("k", "users", "hit_rate", "precision", "recall", "ndcg", "entropy")
 
 
+def embedding_version_comparison(spark: SparkSession, root: str, day="2026-11-29", versions=("v1", "v2", "v3"),
+                                 ks=(5, 10, 15, 20)) -> DataFrame:
+    """Ranking metrics of every embedding version on the same clicks of the day after ``day``, to decide
+    which version should serve.
+
+    Only users and (store, item) pairs with a usable vector in all versions are compared, so no
+    version gains from covering more. Each (user, store) with such a click is one list."""
+    users = {v: user_vectors(spark, root, v, until=day) for v in versions}
+    items = {v: item_vectors(spark, root, v).dropDuplicates(["store", "item"]) for v in versions}
+    in_all = lambda tables, keys: (reduce(DataFrame.unionByName, [t.select(*keys) for t in tables.values()])
+                                   .groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == len(versions)).drop("n"))
+    compared = in_all(items, ["store", "item"])
+    next_day = F.lit(as_date(day) + _dt.timedelta(days=1))
+    truth = (clicks(actions(spark, root)).where((F.col("dt") == next_day) & non_empty("user"))
+             .select("user", "store", "item").distinct()
+             .join(in_all(users, ["user"]), "user", "left_semi").join(compared, ["store", "item"], "left_semi"))
+    asked = truth.select("user", "store").distinct()
+    pair = F.struct("user", "store").alias("user")
+    out = []
+    for v in versions:
+        found = OV.scoped_knn(asked.join(users[v], "user"), items[v].join(compared, ["store", "item"], "left_semi"), max(ks))
+        metrics = E.ranking_metrics(found.select(pair, F.col("rank").alias("pos"), "item"), truth.select(pair, "item"),
+                                    ks, users="truth", ideal="relevant")
+        out.append(metrics.select(F.lit(v).alias("version"), "k", F.col("users").alias("pairs"), "hit_rate", "precision",
+                                  "recall", "ndcg"))
+    return reduce(DataFrame.unionByName, out)
+
+
 def click_pair_similarity(spark: SparkSession, root: str, version: str = "v1",
                           rejected: bool = False) -> DataFrame:
     """Dot, norms, cosine and L2 distance between each clicking user's vector and the clicked

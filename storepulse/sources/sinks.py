@@ -48,30 +48,39 @@ def write_partitioned(df: DataFrame, target: str, by, fmt: str = "parquet") -> N
 
 
 def publish_snapshot(lines: DataFrame, root: str, name: str, day, keep_days: int = 30,
-                     files: int | None = None) -> DataFrame:
-    """Publish one day's text lines for ``name`` and update its manifest entry.
-
-    Lines land in ``<root>/<yyyyMMdd>/<name>`` (overwritten). The manifest, one partition per
-    exact name under ``<root>/_manifest``, records the live day and the day that falls out of
-    retention (``day - keep_days``); that copy is retired from the manifest and left to the
-    storage's own lifecycle rules rather than deleted by the job. Returns the manifest row.
+                     files: int | None = None, offset_days: int = 1) -> DataFrame:
+    """Publish one day's text lines for ``name`` and list them in the manifest that servers load
+    ``offset_days`` later.
+
+    Lines land in ``<root>/<yyyyMMdd>/<name>`` (overwritten). The manifests under ``<root>/_manifest``
+    have one partition per (index_dt, name), so an entry replaces only the entry of exactly the
+    same name and day. An entry also records the copy that falls out of retention
+    (``day - keep_days``), which is left to the storage's own lifecycle rules rather than deleted by
+    the job. Returns the manifest row.
     """
     spark = lines.sparkSession
     d = as_date(day)
-    path = f"{root.rstrip('/')}/{d.strftime('%Y%m%d')}/{name}"
+    entry_path = f"{d.strftime('%Y%m%d')}/{name}"
+    path = f"{root.rstrip('/')}/{entry_path}"
     body = lines.select(F.col(lines.columns[0]).cast("string").alias("value"))
     if files:
         body = body.coalesce(files)
     body.write.mode("overwrite").text(path)
     retired = d - _dt.timedelta(days=keep_days)
     entry = spark.createDataFrame(
-        [(name, d, path, f"{root.rstrip('/')}/{retired.strftime('%Y%m%d')}/{name}", retired)],
-        "name string, dt date, path string, retired_path string, retired_dt date",
+        [(d + _dt.timedelta(days=offset_days), name, entry_path, f"{retired.strftime('%Y%m%d')}/{name}")],
+        "index_dt date, name string, entry string, retired string",
     )
-    write_partitioned(entry, f"{root.rstrip('/')}/_manifest", "name", fmt="json")
+    write_partitioned(entry, f"{root.rstrip('/')}/_manifest", ["index_dt", "name"], fmt="json")
     return entry
 
 
+def read_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """All manifest entries under a publishing root: (index_dt, name, entry, retired)."""
+    return spark.read.schema("entry string, retired string, index_dt date, name string").json(
+        f"{root.rstrip('/')}/_manifest").select("index_dt", "name", "entry", "retired")
+
+
 def kv_export(df: DataFrame, key: str, value: str, prefix: str, expires_at=None,
               min_rows: int = 0) -> DataFrame:
     """Key-value records: ``prefix + key``, non-empty values, optional expiry.
