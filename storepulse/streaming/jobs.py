@@ -2,148 +2,95 @@
 maintained incrementally from a table read as a stream.
 
 Every job takes a ``target`` table folder and a ``checkpoint`` folder (both default to new
-folders under the session's shared work folder). Re-running a job with the same folders
-resumes from the saved progress: files already consumed are skipped, and a micro-batch
-that was interrupted is replayed into its own batch folder, so no event is lost or
-counted twice. Runs use the available-now trigger: consume what is there, then stop.
-
-State grows with the keys seen (sessions: each active (day, user)'s event times; counts:
-one digest per counted row for exact-repeat removal). By default no watermark expires it,
-so results are exact for rows arriving in any order. With ``allowed_lateness_days`` a
-watermark on the end of each row's day bounds the state: a day's state is dropped once the
-stream has seen events that many days past that day's end, and rows arriving later than that
-are ignored (Spark drops them before the stateful operators). On a cluster the state store
-should be the RocksDB provider, which keeps state on local disk with changelog checkpoints
+folders under the session's shared work folder). The target is a plain table partitioned by day
+with one current set of rows per key. Re-running a job with the same folders resumes from the
+saved progress: files already consumed are skipped, and a micro-batch that was interrupted is
+put in place again, so no event is lost or counted twice. Runs use the available-now trigger:
+consume what is there, then stop.
+
+Results are exact for rows arriving in any order, however late: a late row brings its own day up
+to date. Sessions need no stream state, since the stored sessions are merged with new events. The
+two counts remember one digest per counted row to leave out exact repeats; on a cluster the state
+store should be the RocksDB provider, which keeps them on local disk with changelog checkpoints
 in the checkpoint folder.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from storepulse.functions.ranking import event_is, non_empty
-from storepulse.operators.traffic import MICROS, epoch_micros
+from storepulse.operators.traffic import MICROS, epoch_micros, sessionize
 from storepulse.session import work_dir
-from storepulse.streaming.tables import UpsertSink, row_digest, run_to_end, table_stream
-
-_SESSION_STATE = "ts array<bigint>, items array<bigint>"
-_SESSION_OUT = ("dt date, user string, session int, start_us bigint, end_us bigint, events bigint, "
-                "items bigint")
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def _sessions_of(gap_us: int, expire_ms: int | None = None):
-    """Per (dt, user): merge the new events into the stored event list and re-derive the
-    key's complete session list (a late event can split, extend or merge sessions)."""
-    cols = ["dt", "user", "session", "start_us", "end_us", "events", "items"]
-
-    def run(key, batches, state):
-        dt, user = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        parts_t, parts_i = [], []
-        if state.exists:
-            old_ts, old_items = state.get
-            parts_t.append(np.asarray(old_ts, dtype=np.int64))
-            parts_i.append(np.asarray([-1 if x is None else x for x in old_items], dtype=np.int64))
-        for pdf in batches:
-            parts_t.append(pdf["_us"].to_numpy(dtype=np.int64))
-            parts_i.append(pdf["item"].fillna(-1).to_numpy(dtype=np.int64))
-        t = np.concatenate(parts_t)
-        it = np.concatenate(parts_i)
-        state.update((t.tolist(), [None if x < 0 else x for x in it.tolist()]))
-        if expire_ms is not None:
-            day_end = (pd.Timestamp(dt) + pd.Timedelta(days=1)).value // 1_000_000
-            state.setTimeoutTimestamp(max(day_end + expire_ms, state.getCurrentWatermarkMs() + 1))
-        order = np.argsort(t, kind="stable")
-        t, it = t[order], it[order]
-        starts = np.flatnonzero(np.concatenate([[True], np.diff(t) >= gap_us]))
-        ends = np.append(starts[1:], len(t)) - 1
-        distinct = [len(set(it[a:b + 1].tolist()) - {-1}) for a, b in zip(starts, ends)]
-        yield pd.DataFrame({"dt": [dt] * len(starts), "user": [user] * len(starts),
-                            "session": np.arange(1, len(starts) + 1, dtype=np.int32),
-                            "start_us": t[starts], "end_us": t[ends],
-                            "events": (ends - starts + 1).astype(np.int64),
-                            "items": np.asarray(distinct, dtype=np.int64)}, columns=cols)
-    return run
-
-
-DAY_MS = 86_400_000
-
-
-def _with_day_watermark(df: DataFrame, lateness_days: int | None) -> DataFrame:
-    """Adds ``_day_end`` (the end of the row's day) and, when ``lateness_days`` is set, an
-    event-time watermark on it trailing by that many days."""
-    out = df.withColumn("_day_end", F.date_add(F.col("dt"), 1).cast("timestamp"))
-    if lateness_days is None:
-        return out
-    return out.withWatermark("_day_end", f"{int(lateness_days)} days")
-
-
-def _dedupe(df: DataFrame, lateness_days: int | None) -> DataFrame:
-    """Exact-repeat removal on the row digest: kept forever by default, or only while the
-    row's day is within the watermark."""
-    if lateness_days is None:
-        return df.dropDuplicates(["dt", "_digest"])
-    return df.dropDuplicatesWithinWatermark(["dt", "_digest"])
+from storepulse.streaming.tables import DayTable, row_digest, run_to_end, table_stream
+
+_SESSIONS = ("dt date, user string, session int, start_ts timestamp_ntz, end_ts timestamp_ntz, events bigint, "
+             "items bigint, seen array<bigint>")
+_PROMO_CLICKS = "dt date, store bigint, item bigint, clicks bigint"
+_SLOT_TOTALS = "dt date, store bigint, slot int, views bigint, clicks bigint, charge double"
 
 
 def _folders(spark, target, checkpoint, name):
     return target or work_dir(spark, name), checkpoint or work_dir(spark, name + "_progress")
 
 
+def _keep_up(rows: DataFrame, table: DayTable, checkpoint: str):
+    return (rows.writeStream.outputMode("append").foreachBatch(table)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def _merge_sessions(gap_seconds: int):
+    """Stored sessions and the sessions of new events, joined wherever less than the gap lies between.
+    New events only ever extend or join sessions, so the stored ones need not be taken apart."""
+    def merge(current: DataFrame, events: DataFrame) -> DataFrame:
+        new = sessionize(events, ("dt", "user"), "ts", gap_seconds).groupBy("dt", "user", "session").agg(
+            F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("events"),
+            F.collect_set("item").alias("seen"))
+        parts = current.drop("items").unionByName(new)
+        w = Window.partitionBy("dt", "user").orderBy("start_ts", "end_ts")
+        reached = F.max(epoch_micros("end_ts")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        parts = parts.withColumn("starts", (reached.isNull() | (epoch_micros("start_ts") - reached >= gap_seconds * MICROS)).cast("int"))
+        joined = parts.withColumn("session", F.sum("starts").over(w).cast("int")).groupBy("dt", "user", "session").agg(
+            F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("events").alias("events"),
+            F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"))
+        return joined.withColumn("items", F.size("seen").cast("long"))
+    return merge
+
+
+def _add_up(keys: list[str], sums: list[str]):
+    """Stored totals plus those of new rows."""
+    def merge(current: DataFrame, new: DataFrame) -> DataFrame:
+        return current.unionByName(new).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    return merge
+
+
 def streaming_user_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800, target: str | None = None,
-                            checkpoint: str | None = None, files_per_trigger: int | None = None,
-                            allowed_lateness_days: int | None = None) -> DataFrame:
+                            checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Sessions of each identified user's day (new session at a gap of at least
-    ``gap_seconds``), kept up to date as the behaviour log streams in; late rows re-derive
-    their (day, user)'s sessions, and the new list replaces the old one in the table."""
+    ``gap_seconds``), kept up to date as the behaviour log streams in. The table also holds each
+    session's distinct items (``seen``), from which later events go on counting."""
     target, checkpoint = _folders(spark, target, checkpoint, "stream_sessions")
-    ev = table_stream(spark, root, "user_actions", files_per_trigger).where(non_empty("user"))
-    ev = _with_day_watermark(ev.select("dt", "user", "item", epoch_micros("ts").alias("_us")), allowed_lateness_days)
-    expire = None if allowed_lateness_days is None else int(allowed_lateness_days) * DAY_MS
-    timeout = GroupStateTimeout.NoTimeout if expire is None else GroupStateTimeout.EventTimeTimeout
-    out = ev.groupBy("dt", "user").applyInPandasWithState(
-        _sessions_of(int(gap_seconds) * MICROS, expire), _SESSION_OUT, _SESSION_STATE, "update", timeout)
-    sink = UpsertSink(target, ["dt", "user"])
-    q = (out.writeStream.outputMode("update").foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_to_end(q)
-    table = sink.read(spark)
-    if table is None:
-        table = spark.createDataFrame([], _SESSION_OUT)
-    to_ts = lambda c: F.expr(f"timestampadd(MICROSECOND, {c}, {_EPOCH_NTZ})")
-    return table.select("dt", "user", F.col("session").cast("int"), to_ts("start_us").alias("start_ts"),
-                        to_ts("end_us").alias("end_ts"), "events", "items")
+    events = table_stream(spark, root, "user_actions", files_per_trigger).where(non_empty("user"))
+    table = DayTable(target, checkpoint + "/staged", _SESSIONS, _merge_sessions(int(gap_seconds)))
+    run_to_end(_keep_up(events.select("dt", "user", "ts", "item"), table, checkpoint + "/progress"))
+    return table.read(spark).drop("seen")
 
 
 def streaming_promo_click_counts(spark: SparkSession, root: str, shelf_prefix: str = "promo_",
                                  target: str | None = None, checkpoint: str | None = None,
-                                 files_per_trigger: int | None = None,
-                                 allowed_lateness_days: int | None = None) -> DataFrame:
+                                 files_per_trigger: int | None = None) -> DataFrame:
     """Running count of distinct promotion-shelf clicks per (dt, store, item); exact repeated
     rows count once, and late rows update their own day's count."""
     target, checkpoint = _folders(spark, target, checkpoint, "stream_promo_clicks")
     s = table_stream(spark, root, "user_actions", files_per_trigger)
-    counted = s.where(event_is("event_type", "click") & F.col("item").isNotNull()
-                      & F.col("attributes")["shelf"].startswith(shelf_prefix))
-    counted = _with_day_watermark(counted.select("dt", "store", "item", row_digest(s).alias("_digest")),
-                                  allowed_lateness_days)
-    counted = _dedupe(counted, allowed_lateness_days)
-    totals = counted.groupBy("_day_end", "dt", "store", "item").agg(F.count(F.lit(1)).alias("clicks")).drop("_day_end")
-    sink = UpsertSink(target, ["dt", "store", "item"])
-    q = (totals.writeStream.outputMode("update").foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_to_end(q)
-    table = sink.read(spark)
-    if table is None:
-        return spark.createDataFrame([], "dt date, store bigint, item bigint, clicks bigint")
-    return table.select("dt", "store", "item", "clicks")
+    counted = (s.where(event_is("event_type", "click") & F.col("item").isNotNull()
+                       & F.col("attributes")["shelf"].startswith(shelf_prefix))
+               .select("dt", "store", "item", row_digest(s).alias("digest")).dropDuplicates(["dt", "digest"])
+               .select("dt", "store", "item", F.lit(1).cast("long").alias("clicks")))
+    table = DayTable(target, checkpoint + "/staged", _PROMO_CLICKS, _add_up(["dt", "store", "item"], ["clicks"]))
+    run_to_end(_keep_up(counted, table, checkpoint + "/progress"))
+    return table.read(spark)
 
 
 AD_VIEW, AD_CLICK = 3, 2
@@ -151,34 +98,26 @@ AD_VIEW, AD_CLICK = 3, 2
 
 def streaming_ad_slot_totals(spark: SparkSession, root: str, target: str | None = None,
                              checkpoint: str | None = None, files_per_trigger: int | None = None,
-                             rejected: bool = False, allowed_lateness_days: int | None = None) -> DataFrame:
+                             rejected: bool = False) -> DataFrame:
     """Running views, clicks, click charge and CTR per (dt, store, slot) of the ad log
     stream, exact repeats counted once. Rows with other act codes are set aside in
     ``<target>_rejected`` (``rejected=True`` returns them instead of the totals)."""
     target, checkpoint = _folders(spark, target, checkpoint, "stream_ad_totals")
     s = table_stream(spark, root, "ad_log", files_per_trigger)
-    rows = _dedupe(_with_day_watermark(s.withColumn("_digest", row_digest(s)), allowed_lateness_days),
-                   allowed_lateness_days)
-    known = F.col("act").isin(AD_VIEW, AD_CLICK)
-    totals = rows.where(known).groupBy("_day_end", "dt", "store", "slot").agg(
-        F.sum((F.col("act") == AD_VIEW).cast("long")).alias("views"),
-        F.sum((F.col("act") == AD_CLICK).cast("long")).alias("clicks"),
-        F.sum(F.when(F.col("act") == AD_CLICK, F.col("charge")).otherwise(F.lit(0.0))).alias("charge")) \
-        .drop("_day_end")
-    sink = UpsertSink(target, ["dt", "store", "slot"])
-    q1 = (totals.writeStream.outputMode("update").foreachBatch(sink)
-          .option("checkpointLocation", checkpoint + "/totals").trigger(availableNow=True).start())
+    rows = s.withColumn("digest", row_digest(s)).dropDuplicates(["dt", "digest"])
+    known, click = F.col("act").isin(AD_VIEW, AD_CLICK), F.col("act") == AD_CLICK
+    counted = rows.where(known).select(
+        "dt", "store", "slot", (F.col("act") == AD_VIEW).cast("long").alias("views"), click.cast("long").alias("clicks"),
+        F.when(click, F.coalesce("charge", F.lit(0.0))).otherwise(F.lit(0.0)).alias("charge"))
+    table = DayTable(target, checkpoint + "/staged", _SLOT_TOTALS,
+                     _add_up(["dt", "store", "slot"], ["views", "clicks", "charge"]))
+    totals = _keep_up(counted, table, checkpoint + "/totals")
     bad_path = target.rstrip("/") + "_rejected"
-    q2 = (rows.where(~known | F.col("act").isNull()).drop("_digest", "_day_end").writeStream.outputMode("append")
-          .format("parquet").option("path", bad_path)
-          .option("checkpointLocation", checkpoint + "/rejected").trigger(availableNow=True).start())
-    run_to_end(q1)
-    run_to_end(q2)
+    others = (rows.where(~known | F.col("act").isNull()).drop("digest").writeStream.outputMode("append")
+              .format("parquet").option("path", bad_path)
+              .option("checkpointLocation", checkpoint + "/rejected").trigger(availableNow=True).start())
+    run_to_end(totals)
+    run_to_end(others)
     if rejected:
         return spark.read.schema(s.schema).parquet(bad_path)
-    table = sink.read(spark)
-    if table is None:
-        return spark.createDataFrame([], "dt date, store bigint, slot int, views bigint, clicks bigint, "
-                                         "charge double, ctr double")
-    return table.select("dt", "store", "slot", "views", "clicks", "charge",
-                        F.when(F.col("views") > 0, F.col("clicks") / F.col("views")).alias("ctr"))
+    return table.read(spark).withColumn("ctr", F.when(F.col("views") > 0, F.col("clicks") / F.col("views")))

@@ -1,20 +1,36 @@
-"""Stream sources over the platform's Parquet tables and a key-upsert table sink."""
+"""Stream sources over the platform's Parquet tables and a table that micro-batches keep up to date."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from storepulse.sources.sinks import write_partitioned
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    fs, p = _file_system(spark, path)
+    fs.delete(p, True)
+
+
 def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """The table ``<root>/<name>.parquet`` read as a stream of its files.
 
@@ -44,33 +60,40 @@ def row_digest(df: DataFrame) -> F.Column:
     return F.sha2(F.concat_ws("\u0001", *parts), 256)
 
 
-class UpsertSink:
-    """A ``foreachBatch`` sink that upserts rows by ``group`` columns.
+class DayTable:
+    """A table partitioned by ``dt`` that a stream keeps up to date and that any reader can use as it is.
 
-    Each micro-batch's rows go to their own folder ``batch=<id>``, written in overwrite
-    mode, so a batch replayed after a failure replaces its own earlier attempt and nothing
-    is counted twice. A group's current rows are those of the newest batch that carries the
-    group (see :meth:`read`), so a batch that emits a group replaces all of its earlier
-    rows, including rows that no longer exist (such as sessions merged by a late event).
+    ``merge(current, batch)`` gives the new content of the days that a micro-batch touches. It is
+    written to a staging folder first and then replaces these days in the table. A batch that is
+    repeated after a failure finds its staged days complete and only puts them in place again, so
+    nothing is counted twice. The staged days of the batch before are then no longer needed, and
+    are removed if this run wrote them.
     """
 
-    def __init__(self, target: str, group: Sequence[str]):
-        self.target = target.rstrip("/")
-        self.group = list(group)
+    def __init__(self, path: str, staging: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]):
+        self.path, self.staging = path.rstrip("/"), staging.rstrip("/")
+        self.schema, self.merge = schema, merge
+        self._written: str | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.target}/batch={batch_id}")
+        spark = batch.sparkSession
+        staged = f"{self.staging}/batch={batch_id}"
+        if not _exists(spark, f"{staged}/_SUCCESS"):
+            fresh = not _exists(spark, staged)
+            batch = batch.persist()  # a stateful stream must not be computed twice
+            days = [r.dt for r in batch.select("dt").distinct().collect()]
+            current = self.read(spark).where(F.col("dt").isin(days))
+            self.merge(current, batch).hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(staged)
+            batch.unpersist()
+            if self._written:
+                _remove(spark, self._written)
+            self._written = staged if fresh else None
+        write_partitioned(spark.read.schema(self.schema).parquet(staged), self.path, "dt")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        try:
-            df = spark.read.option("basePath", self.target).parquet(f"{self.target}/batch=*")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
-            raise
-        w = Window.partitionBy(*self.group)
-        latest = df.withColumn("_latest", F.max("batch").over(w))
-        return latest.where(F.col("batch") == F.col("_latest")).drop("batch", "_latest")
+        if not _exists(spark, self.path):
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(self.path).select(*StructType.fromDDL(self.schema).names)
 
 
 def run_to_end(query) -> None:

@@ -63,18 +63,32 @@ def test_promo_counts_and_slot_totals_match_batch(spark):
     assert sorted(tuple(r) for r in clicks) == sorted(tuple(r) for r in acts.groupBy("dt", "store", "item").count().collect())
 
 
-def test_bounded_state_equals_batch_when_lateness_covers_data(spark):
-    """With a watermark trailing by more days than the data spans, no row is late, so the
-    bounded-state mode must give the exact answers too."""
+def test_table_is_plain_and_a_repeated_batch_counts_once(spark):
+    """Every arrival leaves one current row set per key, and a batch that is replayed after a stop
+    between writing the table and saving the progress changes nothing."""
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     root, staged = _split_table(spark, src, "user_actions", 2)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    kw = dict(target=f"{work}/s", checkpoint=f"{work}/c", allowed_lateness_days=60)
+    kw = dict(target=f"{work}/s", checkpoint=f"{work}/c")
     _release(spark, staged, root, "user_actions", 1)
     J.streaming_user_sessions(spark, root, **kw)
     _release(spark, staged, root, "user_actions", 0)
+    J.streaming_user_sessions(spark, root, **kw)
+    for name in ("1", ".1.crc"):
+        os.rename(f"{work}/c/progress/commits/{name}", f"{work}/uncommitted{name}")
     got = J.streaming_user_sessions(spark, root, **kw).collect()
     assert sorted(got) == sorted(traffic.user_sessions(spark, src).collect())
-    counts = J.streaming_promo_click_counts(spark, root, target=f"{work}/p", checkpoint=f"{work}/pc",
-                                            allowed_lateness_days=60).collect()
-    assert sorted(counts) == sorted(J.streaming_promo_click_counts(spark, root).collect())
+    plain = spark.read.parquet(f"{work}/s").select(*got[0].__fields__).collect()
+    assert sorted(plain) == sorted(got)
+
+
+def test_counts_add_up_over_arrivals(spark):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    root, staged = _split_table(spark, src, "user_actions", 2)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    kw = dict(target=f"{work}/p", checkpoint=f"{work}/c")
+    _release(spark, staged, root, "user_actions", 1)
+    J.streaming_promo_click_counts(spark, root, **kw)
+    _release(spark, staged, root, "user_actions", 0)
+    got = J.streaming_promo_click_counts(spark, root, **kw).collect()
+    assert sorted(got) == sorted(J.streaming_promo_click_counts(spark, src).collect())
