@@ -102,10 +102,9 @@ def diversified_items(counts: DataFrame, store_rank: int = 20, per_category: int
     )
 
 
-def top_item_shares(clicks: DataFrame, min_count: int = 2, k: int = 5) -> DataFrame:
+def top_item_shares(counts: DataFrame, min_count: int = 2, k: int = 5) -> DataFrame:
     """Per (store, cat2): the k most clicked items with at least ``min_count`` clicks and each
-    one's share of the kept clicks."""
-    counts = clicks.groupBy("store", "cat2", "item").agg(F.count(F.lit(1)).alias("clicks"))
+    one's share of the kept clicks. ``counts``: one row (store, cat2, item, clicks) per item."""
     kept = top_k(counts.where(F.col("clicks") >= min_count), ["store", "cat2"],
                  [F.col("clicks").desc(), F.col("item").asc()], k)
     total = F.sum("clicks").over(Window.partitionBy("store", "cat2"))

@@ -78,25 +78,23 @@ def store_promo_shelf_items(spark: SparkSession, root: str, day=DEFAULT_DAY, per
     return C.diversified_items(counts, 20, per_category)
 
 
-def _area_clicks(spark, root, day):
-    cat = catalog_items(spark, root, day).select("item", "cat2")
-    acts = actions(spark, root).where(F.col("dt") <= F.lit(as_date(day)))
-    return clicks(acts).where(F.col("item").isNotNull()).join(cat, "item")
-
-
 def area_top_item_shares(spark: SparkSession, root: str, day=DEFAULT_DAY, min_count: int = 2,
                          k: int = 5) -> DataFrame:
     """Per (store, cat2) of stores exposed in the last 11 days: the five most clicked items
     with at least two clicks and their shares of the kept clicks."""
     active = active_stores(spark, root, day, 10)
-    cl = _area_clicks(spark, root, day).join(active, "store", "left_semi")
-    return C.top_item_shares(cl, min_count, k)
+    acts = clicks(actions(spark, root).where(F.col("dt") <= F.lit(as_date(day)))).where(F.col("item").isNotNull())
+    # counted before the joins, so a popular item is one row a store there
+    counts = acts.groupBy("store", "item").agg(F.count(F.lit(1)).alias("clicks")).join(active, "store", "left_semi")
+    return C.top_item_shares(counts.join(catalog_items(spark, root, day).select("item", "cat2"), "item"), min_count, k)
 
 
 def context_top_categories(spark: SparkSession, root: str, day=DEFAULT_DAY, k: int = 4) -> DataFrame:
     """Top categories per store area type, weekend flag and meal period from click history."""
     stores = read_table(spark, root, "store_profile").select("store", "area_type")
-    cl = (_area_clicks(spark, root, day).join(stores, "store")
+    acts = clicks(actions(spark, root).where(F.col("dt") <= F.lit(as_date(day)))).where(F.col("item").isNotNull())
+    cl = (acts.join(stores, "store").select("area_type", "ts", "item").distinct()
+          .join(catalog_items(spark, root, day).select("item", "cat2"), "item")
           .select("area_type", "ts", "cat2", is_weekend("ts").alias("weekend"), meal_period("ts").alias("meal")))
     return C.context_categories(cl, k)
 

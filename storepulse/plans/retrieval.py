@@ -108,7 +108,7 @@ def embedding_retrieval_evaluation(spark: SparkSession, root: str, day=DEFAULT_D
         .alias("pos"))
     metrics = E.ranking_metrics(ranked, truth.select("user", "item"), ks, users="truth")
     ent = E.coverage_entropy(nn)
-    return metrics.join(ent, how="left").select("k", "users", "hit_rate", "precision", "recall", "ndcg", "entropy")
+    return metrics.withColumn("entropy", ent.scalar())
 
 
 def embedding_version_comparison(spark: SparkSession, root: str, day="2026-11-29", versions=("v1", "v2", "v3"),
@@ -164,10 +164,11 @@ def user_item_score_normalisation(spark: SparkSession, root: str) -> DataFrame:
     """Per-user click counts normalised by softmax, max scaling and log scaling."""
     counts = (clicks(actions(spark, root)).where(non_empty("user") & F.col("item").isNotNull())
               .groupBy("user", "item").agg(F.count(F.lit(1)).alias("clicks")))
-    outs = [OV.normalize_scores(counts, "user", "clicks", m).withColumn("method", F.lit(m))
-            for m in ("softmax", "max_scale", "log_max")]
-    out = outs[0].unionByName(outs[1]).unionByName(outs[2])
-    return out.select("user", "item", "method", "clicks", "score")
+    methods = ("softmax", "max_scale", "log_max")
+    for m in methods:
+        counts = OV.normalize_scores(counts, "user", "clicks", m).withColumnRenamed("score", m)
+    scores = F.explode(F.array(*[F.struct(F.lit(m).alias("method"), F.col(m).alias("score")) for m in methods]))
+    return counts.select("user", "item", "clicks", scores.alias("by")).select("user", "item", "by.method", "clicks", "by.score")
 
 
 def latest_user_embedding(spark: SparkSession, root: str, begin="2026-11-01 00:00:00",
