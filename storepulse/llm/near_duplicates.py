@@ -7,18 +7,22 @@ each other's COORDINATES - MATCHES + 1 rarest lists; longer lists are skipped. C
 have their matching coordinates counted, pairs above the threshold are confirmed on the full
 sets, and connected components of the confirmed links give the groups.
 
-Within a long list, all pairs would grow with the square of a group. There, every class is compared
-only with the list's most typical members, those whose coordinates are shared most widely. Copies
-that were edited independently are closer to such a member than to each other.
+Within a long list, rows for all pairs would grow with the square of a group. There, every class is
+first compared with the list's most typical members, those whose coordinates are shared most widely.
+Copies that were edited independently are closer to such a member than to each other, so this settles
+most of a group. Members that are not yet in the largest group of their list are then compared with
+all its members, in blocks of bounded size. Such a block returns only as many links as connect what it
+found alike, and clusters that these form are compared once more on the full sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm import words as w
@@ -29,6 +33,8 @@ SHINGLE_WORDS = 5
 COORDINATES = 48
 MATCHES = 32
 LONG_LIST = 32
+BLOCK_SIGNATURES = 2048
+BLOCK_SHINGLES = 1 << 19
 _FACTORS = np.random.default_rng(23).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -84,19 +90,24 @@ def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
             .mapInArrow(run, f"key {kind}, n_shingles long, same long, signature array<int>"))
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of classes (same, n_shingles, signature) whose signatures match often enough."""
+def rarest_lists(classes: DataFrame) -> DataFrame:
+    """Rows (same, n_shingles, typical, list, n): the lists, each of n classes, in which a class meets
+    every other one whose signature matches often enough."""
     lists = F.transform("signature", lambda value, i: F.shiftleft(i.cast("long"), 32) + value)
     posted = classes.select("same", "n_shingles", F.explode(lists).alias("list"))
     shared = posted.groupBy("list").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rarest = F.array_sort(F.collect_list(F.struct("n", "list")))
     # lists of one class come first in order of rarity, so they use up places of the prefix
     places = F.greatest(F.lit(0), F.size("lists") - (MATCHES - 1))
-    prefix = materialise(
-        posted.join(shared, "list").groupBy("same", "n_shingles").agg(rarest.alias("lists"))
-        .select("same", "n_shingles", F.aggregate("lists", F.lit(0.0), lambda total, x: total + F.log(x["n"])).alias("typical"),
-                F.explode(F.slice("lists", F.lit(1), places)).alias("of"))
-        .select("same", "n_shingles", "typical", "of.list", "of.n"), "near-prefix")
+    return (posted.join(shared, "list").groupBy("same", "n_shingles").agg(rarest.alias("lists"))
+            .select("same", "n_shingles", F.aggregate("lists", F.lit(0.0), lambda total, x: total + F.log(x["n"])).alias("typical"),
+                    F.explode(F.slice("lists", F.lit(1), places)).alias("of"))
+            .select("same", "n_shingles", "typical", "of.list", "of.n"))
+
+
+def candidate_pairs(prefix: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes whose signatures match often enough: all that meet in short lists, and
+    those with a typical member of a long one."""
     short = prefix.where(F.col("n") <= LONG_LIST)
     pairs = (short.alias("x").join(short.alias("y"), "list").where("x.same < y.same")
              .where("least(x.n_shingles, y.n_shingles) >= 0.8 * greatest(x.n_shingles, y.n_shingles)")
@@ -112,13 +123,10 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
             .where(matches >= MATCHES).select("a", "b"))
 
 
-def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str,
-                    percent: int) -> DataFrame:
-    """Pairs whose full sets have 100 * intersection >= percent * union. Sets are made again, and only
-    for classes that are in a pair."""
-    members = (pairs.select(F.explode(F.array("a", "b")).alias("same")).distinct()
-               .join(classes.select("same", "key"), "same").select("key", "same"))
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(members, "key")
+def full_sets(members: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Rows (same, set) for the classes in ``members`` (same), whose sets are made again."""
+    wanted = members.join(classes.select("same", "key"), "same").select("key", "same")
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted, "key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in w.slices(batches):
@@ -130,7 +138,13 @@ def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key:
             sets = pa.RecordBatch.from_arrays([part.column("same"), _lists(shingles.view(np.int64), at)], names=["same", "set"])
             yield sets.filter(pa.array(own.view(np.int64) == part.column("same").to_numpy()))
 
-    sets = rows.mapInArrow(run, "same long, set array<long>")
+    return rows.mapInArrow(run, "same long, set array<long>")
+
+
+def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str,
+                    percent: int) -> DataFrame:
+    """Pairs whose full sets have 100 * intersection >= percent * union."""
+    sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("same")).distinct(), classes, docs, key, text)
     of = lambda side: sets.select(F.col("same").alias(side), F.col("set").alias(f"of_{side}"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(of("a"), "a").join(of("b"), "b")
@@ -139,6 +153,93 @@ def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key:
             .select("a", "b"))
 
 
+def _rows_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a list column one after the other, and where each row's begin."""
+    sizes = column.combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
+    return column.combine_chunks().flatten().to_numpy(), np.cumsum(sizes) - sizes
+
+
+def like_signatures(open_: pa.ChunkedArray, others: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """For each open signature, which of the others match it often enough."""
+    among = _rows_of(others)[0].reshape(-1, COORDINATES)
+    for own in _rows_of(open_)[0].reshape(-1, COORDINATES):
+        yield np.count_nonzero(among == own, axis=1) >= MATCHES
+
+
+def like_sets(percent: int) -> Callable[[pa.ChunkedArray, pa.ChunkedArray], Iterator[np.ndarray]]:
+    """For each open set, with which of the others it has 100 * intersection >= percent * union."""
+    def run(open_: pa.ChunkedArray, others: pa.ChunkedArray) -> Iterator[np.ndarray]:
+        (mine, at), (theirs, heads) = _rows_of(open_), _rows_of(others)
+        values, theirs = np.unique(theirs, return_inverse=True)
+        sizes = np.diff(heads, append=len(theirs))
+        for own in np.split(mine, at[1:]):
+            held = np.zeros(len(values), dtype=np.int32)
+            place = np.minimum(np.searchsorted(values, own), len(values) - 1)
+            held[place[values[place] == own]] = 1
+            common = np.add.reduceat(held[theirs], heads)
+            yield 100 * common >= percent * (len(own) + sizes - common)
+    return run
+
+
+def links_between_groups(members: DataFrame, values: DataFrame, weight: Column, block: int,
+                         alike: Callable[[pa.ChunkedArray, pa.ChunkedArray], Iterator[np.ndarray]]) -> DataFrame:
+    """Links (a, b) that connect all members (of, same, label) of one ``of`` that are alike but differ in
+    label; ``values`` has the (same, value) to compare.
+
+    Members outside the largest label are open and meet all others. Both sides are dealt to blocks of
+    about ``block`` in weight, and a pair of blocks returns at most one link for each of its members."""
+    labels = members.groupBy("of", "label").agg(F.sum(weight).alias("weight"))
+    blocks = (labels.groupBy("of").agg(F.sum("weight").alias("all"), F.max(F.struct("weight", "label")).alias("main"))
+              .where("main.weight < all")
+              .select("of", F.col("main.label").alias("main"), F.ceil(F.col("all") / block).alias("columns"),
+                      F.ceil((F.col("all") - F.col("main.weight")) / block).alias("rows")))
+    place = lambda row, column, is_open: F.struct(row.alias("row"), column.alias("column"), F.lit(is_open).alias("open"))
+    every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    own = lambda n: F.pmod("same", F.col(n))
+    as_open = F.slice(F.transform(every("columns"), lambda i: place(own("rows"), i, True)), F.lit(1),
+                      F.when(F.col("label") != F.col("main"), F.col("columns")).otherwise(0).cast("int"))
+    as_other = F.transform(every("rows"), lambda i: place(i, own("columns"), False))
+    dealt = (members.join(blocks, "of").join(values, "same")
+             .select("of", "same", "label", "value", F.explode(F.concat(as_open, as_other)).alias("at"))
+             .select("of", "same", "label", "value", "at.*"))
+
+    def run(part: pa.Table) -> pa.Table:
+        is_open = part.column("open")
+        mine, theirs = part.filter(is_open), part.filter(pc.invert(is_open))
+        a, b = [], []
+        if mine.num_rows and theirs.num_rows:
+            label, same = theirs.column("label").to_numpy(), theirs.column("same").to_numpy()
+            joined = np.arange(len(same))
+            for own_same, own_label, like in zip(mine.column("same").to_pylist(), mine.column("label").to_pylist(),
+                                                 alike(mine.column("value"), theirs.column("value")), strict=True):
+                at = np.flatnonzero(like & (label != own_label))
+                sets, first = np.unique(joined[at], return_index=True)
+                a += [own_same] * len(first)
+                b += same[at[first]].tolist()
+                if len(sets) > 1:
+                    joined[np.isin(joined, sets)] = sets[0]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return dealt.groupBy("of", "row", "column").applyInArrow(run, "a long, b long")
+
+
+def links_in_long_lists(prefix: DataFrame, links: DataFrame, classes: DataFrame, docs: DataFrame, key: str,
+                        text: str, percent: int) -> DataFrame:
+    """Links between members of long lists that ``links`` leaves in different groups."""
+    labels = component_labels(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    labelled = materialise(classes.join(labels, classes["same"] == labels["v"], "left")
+                           .select("same", "n_shingles", F.coalesce("label", "same").alias("label")), "near-labels")
+    listed = prefix.where(F.col("n") > LONG_LIST).select(F.col("list").alias("of"), "same").join(labelled, "same")
+    near = materialise(links_between_groups(listed, classes.select("same", F.col("signature").alias("value")),
+                                            F.lit(1), BLOCK_SIGNATURES, like_signatures), "near-clusters")
+    if near.isEmpty():
+        return near
+    clusters = component_labels(near.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    members = materialise(clusters.select(F.col("v").alias("same"), F.col("label").alias("of")).join(labelled, "same"), "near-members")
+    sets = full_sets(members.select("same"), classes, docs, key, text).withColumnRenamed("set", "value")
+    return links_between_groups(members, sets, F.col("n_shingles"), BLOCK_SHINGLES, like_sets(percent))
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """One row per document: key, n_shingles, component_id (smallest key of its group) and kept
     (whether it is that smallest one).
@@ -148,8 +249,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sketches = materialise(sketch(docs, key, text), "near-sketches")
     classes = materialise(sketches.where("same is not null").groupBy("same", "n_shingles")
                           .agg(F.min("key").alias("key"), F.first("signature").alias("signature")), "near-classes")
-    pairs = materialise(candidate_pairs(classes), "near-pairs")
-    links = confirmed_links(pairs, classes, docs, key, text, percent)
+    prefix = materialise(rarest_lists(classes), "near-prefix")
+    pairs = materialise(candidate_pairs(prefix, classes), "near-pairs")
+    links = materialise(confirmed_links(pairs, classes, docs, key, text, percent), "near-links")
+    links = links.unionByName(links_in_long_lists(prefix, links, classes, docs, key, text, percent))
     labels = component_labels(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
     named = classes.join(labels, classes["same"] == labels["v"], "left").select(
         "same", "key", F.coalesce("label", "same").alias("label"))

@@ -141,6 +141,20 @@ def test_a_large_group_of_edited_copies_is_one_group(spark):
     assert {r.component_id for r in near_duplicates.near_duplicate_groups(df).collect()} == {0}
 
 
+def test_copies_far_from_the_typical_one_are_linked(spark):
+    rnd = random.Random(4)
+    base = [f"w{rnd.randrange(5000)}" for _ in range(300)]
+    copies = {}
+    for i in range(300):
+        own = list(base)
+        for edit in rnd.sample(range(20), 8):
+            own[5 + 15 * edit] = f"edit{edit}"
+        copies[i] = " ".join(own)
+    df = spark.createDataFrame(list(copies.items()), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(df, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == plain.groups(copies, 85)
+
+
 def test_repeated_passages_go(docs, texts):
     want = dict(zip(texts, plain.without_repeats(texts.values(), 35), strict=True))
     assert any(0 < removed < n for n, removed, _ in want.values())
