@@ -2,10 +2,12 @@
 
 A document's set is its distinct runs of five lower-cased words. Documents with equal sets form a
 class, and one member stands for it. Every class is posted under each (coordinate, value) pair of
-its signature. Two similar sets agree in at least ``MATCHES`` coordinates, so they meet in one of
-each other's COORDINATES - MATCHES + 1 rarest lists; longer lists are skipped. Classes that meet
-have their matching coordinates counted, pairs above the threshold are confirmed on the full
-sets, and connected components of the confirmed links give the groups.
+its signature. In how many coordinates two similar sets agree is a matter of chance: ``matches_needed``
+gives the number that all but a share of ``MISSED`` of the pairs right at the wanted similarity reach,
+and more similar pairs fall below it more rarely still. Pairs that reach it meet in one of each other's
+COORDINATES - matches + 1 rarest lists; longer lists are skipped. Classes that meet have their matching
+coordinates counted, pairs above the threshold are confirmed on the full sets, and connected components
+of the confirmed links give the groups.
 
 Within a long list, rows for all pairs would grow with the square of a group. There, every class is
 first compared with the list's most typical members, those whose coordinates are shared most widely.
@@ -18,6 +20,7 @@ found alike, and clusters that these form are compared once more on the full set
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +34,24 @@ from storepulse.session import materialise
 
 SHINGLE_WORDS = 5
 COORDINATES = 48
-MATCHES = 32
+MISSED = 1e-4
 LONG_LIST = 32
 BLOCK_SIGNATURES = 2048
 BLOCK_SHINGLES = 1 << 19
 _FACTORS = np.random.default_rng(23).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def matches_needed(percent: int) -> int:
+    """The most coordinates, but at least one, that a pair of this similarity fails to share with a
+    chance of no more than ``MISSED``."""
+    alike, fewer = percent / 100, 0.0
+    for n in range(COORDINATES):
+        fewer += comb(COORDINATES, n) * alike ** n * (1 - alike) ** (COORDINATES - n)
+        if fewer > MISSED:
+            return max(n, 1)
+    return COORDINATES
+
+
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts one after the other, and where each text's begin.
 
@@ -90,27 +104,27 @@ def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
             .mapInArrow(run, f"key {kind}, n_shingles long, same long, signature array<int>"))
 
 
-def rarest_lists(classes: DataFrame) -> DataFrame:
+def rarest_lists(classes: DataFrame, matches: int) -> DataFrame:
     """Rows (same, n_shingles, typical, list, n): the lists, each of n classes, in which a class meets
-    every other one whose signature matches often enough."""
+    every other one whose signature has as many ``matches``."""
     lists = F.transform("signature", lambda value, i: F.shiftleft(i.cast("long"), 32) + value)
     posted = classes.select("same", "n_shingles", F.explode(lists).alias("list"))
     shared = posted.groupBy("list").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rarest = F.array_sort(F.collect_list(F.struct("n", "list")))
     # lists of one class come first in order of rarity, so they use up places of the prefix
-    places = F.greatest(F.lit(0), F.size("lists") - (MATCHES - 1))
+    places = F.greatest(F.lit(0), F.size("lists") - (matches - 1))
     return (posted.join(shared, "list").groupBy("same", "n_shingles").agg(rarest.alias("lists"))
             .select("same", "n_shingles", F.aggregate("lists", F.lit(0.0), lambda total, x: total + F.log(x["n"])).alias("typical"),
                     F.explode(F.slice("lists", F.lit(1), places)).alias("of"))
             .select("same", "n_shingles", "typical", "of.list", "of.n"))
 
 
-def candidate_pairs(prefix: DataFrame, classes: DataFrame) -> DataFrame:
+def candidate_pairs(prefix: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of classes whose signatures match often enough: all that meet in short lists, and
     those with a typical member of a long one."""
     short = prefix.where(F.col("n") <= LONG_LIST)
     pairs = (short.alias("x").join(short.alias("y"), "list").where("x.same < y.same")
-             .where("least(x.n_shingles, y.n_shingles) >= 0.8 * greatest(x.n_shingles, y.n_shingles)")
+             .where(f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)")
              .select(F.col("x.same").alias("a"), F.col("y.same").alias("b")))
     long = prefix.where(F.col("n") > LONG_LIST)
     centres = long.groupBy("list").agg(F.max(F.struct("typical", "same"))["same"].alias("first"),
@@ -120,7 +134,7 @@ def candidate_pairs(prefix: DataFrame, classes: DataFrame) -> DataFrame:
     of = lambda side: classes.select(F.col("same").alias(side), F.col("signature").alias(f"of_{side}"))
     matches = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
     return (pairs.unionByName(stars).distinct().join(of("a"), "a").join(of("b"), "b")
-            .where(matches >= MATCHES).select("a", "b"))
+            .where(matches >= matches_needed(percent)).select("a", "b"))
 
 
 def full_sets(members: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -159,11 +173,13 @@ def _rows_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return column.combine_chunks().flatten().to_numpy(), np.cumsum(sizes) - sizes
 
 
-def like_signatures(open_: pa.ChunkedArray, others: pa.ChunkedArray) -> Iterator[np.ndarray]:
-    """For each open signature, which of the others match it often enough."""
-    among = _rows_of(others)[0].reshape(-1, COORDINATES)
-    for own in _rows_of(open_)[0].reshape(-1, COORDINATES):
-        yield np.count_nonzero(among == own, axis=1) >= MATCHES
+def like_signatures(matches: int) -> Callable[[pa.ChunkedArray, pa.ChunkedArray], Iterator[np.ndarray]]:
+    """For each open signature, with which of the others it has as many ``matches``."""
+    def run(open_: pa.ChunkedArray, others: pa.ChunkedArray) -> Iterator[np.ndarray]:
+        among = _rows_of(others)[0].reshape(-1, COORDINATES)
+        for own in _rows_of(open_)[0].reshape(-1, COORDINATES):
+            yield np.count_nonzero(among == own, axis=1) >= matches
+    return run
 
 
 def like_sets(percent: int) -> Callable[[pa.ChunkedArray, pa.ChunkedArray], Iterator[np.ndarray]]:
@@ -231,7 +247,7 @@ def links_in_long_lists(prefix: DataFrame, links: DataFrame, classes: DataFrame,
                            .select("same", "n_shingles", F.coalesce("label", "same").alias("label")), "near-labels")
     listed = prefix.where(F.col("n") > LONG_LIST).select(F.col("list").alias("of"), "same").join(labelled, "same")
     near = materialise(links_between_groups(listed, classes.select("same", F.col("signature").alias("value")),
-                                            F.lit(1), BLOCK_SIGNATURES, like_signatures), "near-clusters")
+                                            F.lit(1), BLOCK_SIGNATURES, like_signatures(matches_needed(percent))), "near-clusters")
     if near.isEmpty():
         return near
     clusters = component_labels(near.select(F.col("a").alias("u"), F.col("b").alias("v")))
@@ -249,8 +265,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sketches = materialise(sketch(docs, key, text), "near-sketches")
     classes = materialise(sketches.where("same is not null").groupBy("same", "n_shingles")
                           .agg(F.min("key").alias("key"), F.first("signature").alias("signature")), "near-classes")
-    prefix = materialise(rarest_lists(classes), "near-prefix")
-    pairs = materialise(candidate_pairs(prefix, classes), "near-pairs")
+    prefix = materialise(rarest_lists(classes, matches_needed(percent)), "near-prefix")
+    pairs = materialise(candidate_pairs(prefix, classes, percent), "near-pairs")
     links = materialise(confirmed_links(pairs, classes, docs, key, text, percent), "near-links")
     links = links.unionByName(links_in_long_lists(prefix, links, classes, docs, key, text, percent))
     labels = component_labels(links.select(F.col("a").alias("u"), F.col("b").alias("v")))

@@ -155,6 +155,17 @@ def test_copies_far_from_the_typical_one_are_linked(spark):
     assert {r.doc_id: r.component_id for r in found} == plain.groups(copies, 85)
 
 
+def test_pairs_right_at_the_limit_are_found(spark):
+    rnd = random.Random(6)
+    rows = []
+    for i in range(0, 1200, 2):
+        first = _prose(rnd, 94, 10 ** 6)
+        rows += [(i, first), (i + 1, " ".join([*first.split(" ")[:84], *_prose(rnd, 10, 10 ** 6).split(" ")]))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(df, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(1200)}
+
+
 def test_repeated_passages_go(docs, texts):
     want = dict(zip(texts, plain.without_repeats(texts.values(), 35), strict=True))
     assert any(0 < removed < n for n, removed, _ in want.values())
