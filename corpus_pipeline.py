@@ -17,7 +17,11 @@ from storepulse.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep documents whose language can be told; those without letters or text go."""
+    """Keep documents whose language can be told; those without letters or text go. Without any labelled
+    document to learn languages from, all others stay."""
+    lettered = docs.where(language.has_letters("text"))
+    if lettered.where(~held_out() & F.col("lang").isNotNull()).isEmpty():
+        return lettered
     return (language.identify_languages(docs, ~held_out()).where(F.col("lang_pred") != language.UNKNOWN)
             .select(*docs.columns))
 

@@ -183,6 +183,11 @@ def predict(network: Network, texts: pa.Array, width: int = 128) -> np.ndarray:
     return out / np.maximum(np.diff(at), 1)[:, None]
 
 
+def has_letters(text: str) -> Column:
+    """Whether a text has a letter of any script; not so for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def training_sample(docs: DataFrame, may_train: Column, text: str = "text", language: str = "lang",
                     per_language: int = 1500, snippet: int = 256, seed: int = 9) -> tuple[list[str], list[str]]:
     """About ``per_language`` snippets of labelled texts for each language, drawn by hash over all rows."""
@@ -208,7 +213,7 @@ def identify_languages(docs: DataFrame, may_train: Column, text: str = "text", l
     score 0."""
     texts, labels = training_sample(docs, may_train, text, language, **sample)
     kept = docs.select(*(c for c in docs.columns if c not in ("lang_pred", "score")))
-    lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    lettered = has_letters(text)
     if not texts:
         return kept.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     network = train(texts, labels)

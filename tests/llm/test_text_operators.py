@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from storepulse.llm import bpe, language, mixing, near_duplicates, packing, passages, quality, sharding
 from storepulse.llm import words as w
 
@@ -166,6 +167,12 @@ def test_pairs_right_at_the_limit_are_found(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(1200)}
 
 
+def test_unlabelled_documents_stay_in_the_pipeline(spark):
+    df = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None)],
+                               "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, df, "").collect()] == [1]
+
+
 def test_repeated_passages_go(docs, texts):
     want = dict(zip(texts, plain.without_repeats(texts.values(), 35), strict=True))
     assert any(0 < removed < n for n, removed, _ in want.values())
