@@ -27,9 +27,10 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of every group of near copies."""
+    """Keep one document of every group of near copies, and all documents without an id."""
     groups = near_duplicates.near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(groups, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    named = docs.join(groups, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    return named.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -173,6 +173,11 @@ def test_unlabelled_documents_stay_in_the_pipeline(spark):
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, df, "").collect()] == [1]
 
 
+def test_documents_without_an_id_stay_in_the_pipeline(spark):
+    df = spark.createDataFrame([(1, "one text"), (2, "one text"), (None, "another text")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.one_of_near_copies(spark, df, "").collect()} == {1, None}
+
+
 def test_repeated_passages_go(docs, texts):
     want = dict(zip(texts, plain.without_repeats(texts.values(), 35), strict=True))
     assert any(0 < removed < n for n, removed, _ in want.values())
