@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import archive, bpe, language, mixing, near_duplicates, nearest, packing, passages, quality, sharding
+from storepulse.llm import (alignment, archive, bpe, language, mixing, near_duplicates, nearest, packing, passages,
+                            quality, resampling, sharding, token_counts)
 from storepulse.sources.tables import read_table
 
 
@@ -79,3 +80,23 @@ def packed_documents(spark: SparkSession, tables: str, ranks: str | None = None)
     """All documents as token ids, packed into rows of 2,048."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return packing.pack_tokens(bpe.encode_texts(docs, path=ranks))
+
+
+def document_token_counts(spark: SparkSession, tables: str, limit: int = 1024, tokenizer: str | None = None) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it is over a model's limit of tokens."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, path=tokenizer)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def aligned_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer lie over each other in every document."""
+    aligned = alignment.align_texts(read_table(spark, tables, "documents"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents most like the benchmark's texts, drawn by importance, with every document's weight."""
+    return resampling.resample(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))

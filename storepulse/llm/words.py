@@ -117,10 +117,10 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
-def scan(column: pa.Array) -> Words:
-    """Find the words of every text of a column."""
+def scan(column: pa.Array, blank: np.ndarray = _BLANK) -> Words:
+    """Find the words of every text of a column; ``blank`` tells for each byte whether it separates words."""
     data, text_at = buffers(column)
-    is_word = ~_BLANK[data]
+    is_word = ~blank[data]
     first = is_word.copy()
     first[1:] &= ~is_word[:-1]
     heads = text_at[:-1][text_at[:-1] < len(data)]
