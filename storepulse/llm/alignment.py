@@ -215,7 +215,7 @@ class Aligner:
                                      children=[values])
 
     def join(self, fragments: pa.Table) -> pa.Table:
-        """One fragment from neighbouring ones of a text."""
+        """One fragment from neighbouring ones of a text; it takes the place of the first."""
         fragments = fragments.sort_by("part")
         links = [pa.Table.from_struct_array(fragments.column("links").combine_chunks().flatten())]
         total, *others = fragments.drop_columns("links").to_pylist()
@@ -231,7 +231,7 @@ class Aligner:
                      "groups": ";".join(x["groups"] for x in pieces if x["groups"]),
                      "suffix": more["suffix"] if more["closed"] else middle["suffix"]}
         together = pa.concat_tables(links).group_by(["a", "b"]).aggregate([("n", "sum")]).rename_columns(["a", "b", "n"]).to_pylist()
-        return pa.Table.from_pylist([total | {"part": total["part"] // FAN_IN, "links": together}], schema=fragments.schema)
+        return pa.Table.from_pylist([total | {"links": together}], schema=fragments.schema)
 
     def _from_open(self, packed: list[int], from_cut: bool) -> tuple[dict, pa.Table]:
         """The fragment that open tokens make, and its links apart."""
@@ -254,7 +254,7 @@ def aligner(a: bytes, b: bytes) -> Aligner:
     return _ALIGNERS[a, b]
 
 
-def byte_ranges(text: str, size: int = RANGE_BYTES) -> Iterator[tuple[str, str]]:
+def byte_ranges(text: str, size: int) -> Iterator[tuple[str, str]]:
     """What each tokenizer gets of every ``size`` characters of a text."""
     cuts = [0, 0]
     for border in range(size, len(text) + size, size):
@@ -266,10 +266,12 @@ def byte_ranges(text: str, size: int = RANGE_BYTES) -> Iterator[tuple[str, str]]
 
 def _cut_texts(texts: DataFrame) -> DataFrame:
     """Rows (row, part, a, b, a_from, b_from) for the ranges of each text."""
+    size = RANGE_BYTES
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in zip(batch.column("row"), batch.column("text"), strict=True):
-                a, b = zip(*byte_ranges(text.as_py()), strict=True)
+                a, b = zip(*byte_ranges(text.as_py(), size), strict=True)
                 begins = ([0, *np.cumsum([len(x.encode()) for x in side])[:-1].tolist()] for side in (a, b))
                 yield pa.RecordBatch.from_arrays(
                     [*map(pa.array, ([row.as_py()] * len(a), range(len(a)), a, b, *begins))],
@@ -309,10 +311,11 @@ def align_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", a: str
     cut = materialise(_cut_texts(long.select("row", "text")), "text-ranges")
     last = cut.agg(F.max("part")).first()[0] or 0
     fragments = cut.repartition("row", "part").mapInArrow(ranges, _FRAGMENT)
-    while last:
-        fragments = (fragments.groupBy("row", F.floor(F.col("part") / FAN_IN).alias("under"))
+    span = 1
+    while span <= last:
+        span *= FAN_IN
+        fragments = (fragments.groupBy("row", F.floor(F.col("part") / span).alias("under"))
                      .applyInArrow(lambda table: aligner(*files.value).join(table), _FRAGMENT))
-        last //= FAN_IN
     joined = long.select("row", "key").join(fragments, "row")
     has = lambda column, without: F.when(F.col("exact"), F.col(column)).otherwise(without).alias(column)
     return (short.unionByName(joined)

@@ -1,6 +1,9 @@
 """Plain-Python versions of the corpus operators, for comparison on small rows."""
 
+import hashlib
+import math
 import re
+import zlib
 from collections import Counter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -69,3 +72,56 @@ def nearest(vectors, queries, k):
         scores = sorted((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)
         out += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:k], 1)]
     return out
+
+
+def aligned(documents, encode):
+    """{key: (A tokens, B tokens, groups, links, links with the highest count of their B id, sum of counts)};
+    ``encode`` gives two lists of (id, bytes), or None for texts without tokens."""
+    found, times = {}, Counter()
+    for key, text in documents:
+        both = encode(text)
+        if both is None:
+            found[key] = ([], [], [], [])
+            continue
+        a, b = both
+        links, groups, i, j, a_end, b_end, first = [], [], 0, 0, len(a[0][1]), len(b[0][1]), (0, 0)
+        while i < len(a):
+            links.append((a[i][0], b[j][0]))
+            step_a, step_b = a_end <= b_end, b_end <= a_end
+            i, j = i + step_a, j + step_b
+            if step_a and step_b:
+                groups.append(([x for x, _ in a[first[0]:i]], [x for x, _ in b[first[1]:j]]))
+                first = i, j
+            a_end += len(a[i][1]) if step_a and i < len(a) else 0
+            b_end += len(b[j][1]) if step_b and j < len(b) else 0
+        times.update(links)
+        found[key] = (a, b, groups, links)
+    highest = Counter()
+    for (_, b), n in times.items():
+        highest[b] = max(highest[b], n)
+    text = lambda groups: ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
+    return {key: (len(a), len(b), len(groups), text(groups), len(links), sum(times[x] == highest[x[1]] for x in links),
+                  sum(times[x] for x in links)) for key, (a, b, groups, links) in found.items()}
+
+
+def resampled(documents, target, percent):
+    """{key: (features, weight, score, rank)} of an importance draw with seed 42."""
+    def features(text):
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        runs = [" ".join(found[i:i + k]) for k in (1, 2, 3) for i in range(len(found) - k + 1)]
+        return len(found), [zlib.crc32(run.encode()) % 10_000 for run in runs]
+
+    of = {key: features(text) for key, text in documents}
+    s, t = Counter(b for _, f in of.values() for b in f), Counter(b for text in target for b in features(text)[1])
+    ratio = (s.total() + 10_000) / (t.total() + 10_000)
+    gain = {b: math.floor(1000 * math.log((t[b] + 1) / (s[b] + 1) * ratio)) for b in s}
+    out = {}
+    for key, (_, f) in of.items():
+        u = (int(hashlib.sha256(f"42:{key}".encode()).hexdigest()[:8], 16) + 0.5) / 2 ** 32
+        weight = sum(gain[b] for b in f)
+        out[key] = [len(f), weight, weight + math.floor(-1000 * math.log(-math.log(u))), None]
+    order = sorted((-out[key][2], key) for key, (n, _) in of.items() if n >= 20)
+    for rank, (_, key) in enumerate(order[:percent * len(order) // 100], 1):
+        out[key][3] = rank
+    return {key: tuple(row) for key, row in out.items()}
