@@ -31,7 +31,8 @@ from storepulse.session import materialise
 ANCHOR_WORDS = 8
 HOT_ANCHOR = 100
 SHARD_ROWS = 20_000
-_PLACE = np.uint64((1 << 26) - 1)
+#: Room for the place of any word: a text has fewer than 2 ** 31 bytes, and a slice of many texts far fewer.
+_PLACE = np.uint64((1 << 31) - 1)
 
 
 def find_anchors(words: w.Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -159,8 +160,8 @@ def _stretches(rows: DataFrame, width: int, shards: int) -> DataFrame:
 
             cold = among("cold")
             at, length, of = first[cold], count[cold] + width - 1, text[cold]
-            ends = np.concatenate(([0], np.cumsum(4 * length))).astype(np.int32)
-            content = gather((hashes >> np.uint64(32)).astype(np.uint32), at, length)
+            ends = np.concatenate(([0], np.cumsum(8 * length))).astype(np.int32)
+            content = gather(hashes, at, length)
             yield batch(row[of], at - words.word_at[of], length, anchors[cold],
                         pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(content)]))
             busy = among("hot")
@@ -198,7 +199,7 @@ def _spans_of_shard(table: pa.Table, width: int) -> pa.Table:
         single = {content: i[0] for content, i in contents.items() if len(i) == 1}
         out += [(row[i], start[i], length[i]) for same in contents.values() if len(same) > 1 for i in same]
         if single:
-            stretch = {content: tuple(np.frombuffer(content, dtype=np.uint32).tolist()) for content in contents}
+            stretch = {content: tuple(np.frombuffer(content, dtype=np.uint64).tolist()) for content in contents}
             automaton = SuffixAutomaton({stretch[content]: len(i) for content, i in contents.items()})
             for content, i in single.items():
                 out += [(row[i], start[i] + at, n) for at, n in automaton.repeated_spans(stretch[content], width)]

@@ -16,8 +16,6 @@ import pyarrow as pa
 SLICE_BYTES = 2 << 20
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _JOIN = np.uint64(0xA0761D6478BD642F)
 
@@ -32,17 +30,7 @@ def _byte_values(lower: bool) -> np.ndarray:
 
 
 _VALUES = {lower: _byte_values(lower) for lower in (False, True)}
-_POWERS: dict[int, np.ndarray] = {}
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept between calls."""
-    have = _POWERS.get(base)
-    if have is None or len(have) < n:
-        steps = np.full(max(n, SLICE_BYTES), base, dtype=np.uint64)
-        steps[0] = 1
-        have = _POWERS[base] = np.multiply.accumulate(steps)
-    return have[:n]
+_FACTORS = np.empty(0, dtype=np.uint64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -52,13 +40,27 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def _factors(n: int) -> np.ndarray:
+    """An odd random factor for each of the first n places of a segment, kept between calls."""
+    global _FACTORS
+    if len(_FACTORS) < n:
+        places = np.arange(1, max(n, 2 * len(_FACTORS), 1 << 12) + 1, dtype=np.uint64)
+        _FACTORS = mix(places * _JOIN) | np.uint64(1)
+    return _FACTORS
+
+
 def segment_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """A hash of the bytes from each start to the next one; bytes of value zero do not count."""
+    """A hash of the bytes from each start to the next one; bytes of value zero do not count.
+
+    It sums each byte's value times the factor of its place. The factors are unrelated to each other, as sums over
+    powers of one base would be equal for some long texts of two letters."""
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
-    terms = values[data]
-    terms *= _powers(_BASE, len(data))
-    return mix(np.add.reduceat(terms, starts) * _powers(_BASE_INVERSE, len(data))[starts])
+    lengths = np.diff(starts, append=len(data))
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
+    terms = _factors(int(lengths.max()))[place]
+    terms *= values[data[starts[0]:]]
+    return mix(np.add.reduceat(terms, starts - starts[0]))
 
 
 @dataclass

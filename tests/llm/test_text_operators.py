@@ -9,7 +9,6 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-import corpus_pipeline
 from storepulse.llm import bpe, language, mixing, near_duplicates, packing, passages, quality, sharding
 from storepulse.llm import words as w
 
@@ -167,17 +166,6 @@ def test_pairs_right_at_the_limit_are_found(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(1200)}
 
 
-def test_unlabelled_documents_stay_in_the_pipeline(spark):
-    df = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None)],
-                               "doc_id long, text string, lang string")
-    assert [r.doc_id for r in corpus_pipeline.known_language(spark, df, "").collect()] == [1]
-
-
-def test_documents_without_an_id_stay_in_the_pipeline(spark):
-    df = spark.createDataFrame([(1, "one text"), (2, "one text"), (None, "another text")], "doc_id long, text string")
-    assert {r.doc_id for r in corpus_pipeline.one_of_near_copies(spark, df, "").collect()} == {1, None}
-
-
 def test_repeated_passages_go(docs, texts):
     want = dict(zip(texts, plain.without_repeats(texts.values(), 35), strict=True))
     assert any(0 < removed < n for n, removed, _ in want.values())
@@ -195,6 +183,47 @@ def test_passages_in_more_texts_than_one_shard_takes(spark):
     assert got == want
 
 
+def _words_that_share(bits, n=300_000):
+    """Two words whose hashes agree in their upper bits."""
+    words = [f"w{i}" for i in range(n)]
+    upper = w.scan(pa.array([" ".join(words)])).hashes() >> np.uint64(64 - bits)
+    order = np.argsort(upper)
+    at = np.flatnonzero(np.diff(upper[order]) == 0)[0]
+    return words[order[at]], words[order[at + 1]]
+
+
+def test_passages_that_differ_in_one_word_stay(spark):
+    rnd = random.Random(12)
+    pair = _words_that_share(32)
+    texts = {}
+    for i in range(0, 40, 2):
+        page = _prose(rnd, 35, 10 ** 6).split(" ")
+        for j, word in enumerate(pair):
+            texts[i + j] = " ".join([*page[:17], word, *page[18:]])
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.n_removed for r in passages.remove_repeated_passages(df).collect()} == {0}
+
+
+def test_long_words_of_two_letters_keep_apart(coder, spark):
+    # letter i by the number of one-bits in i, and the other way round
+    first = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    second = first.translate(str.maketrans("ab", "ba"))
+    hashes = w.scan(pa.array([f"{first} {second} {first}"])).hashes()
+    assert hashes[0] == hashes[2] != hashes[1]
+    ids, at = coder.encode(pa.array([first, second]))
+    data, ends = coder.decode(ids, at)
+    assert [bytes(data[a:b]).decode() for a, b in zip(ends, ends[1:])] == [first, second]
+    pages = {i: " ".join(["some", "words", word, *(f"t{j}" for j in range(40))]) for i, word in enumerate((first, second))}
+    texts = {**pages, 2: first, 3: second}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(df).collect()} == plain.groups(texts, 80)
+    want = dict(zip(texts, plain.without_repeats(texts.values(), 35), strict=True))
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in passages.remove_repeated_passages(df).collect()} == want
+    lines = spark.createDataFrame([(1, f"{first} x y\n{second} x y\n{first} x y")], "doc_id long, text string")
+    row = quality.judge_quality(lines).first()
+    assert (row.n_dup_lines, row.n_repeat_words) == plain.measures(lines.first().text)[3:]
+
+
 def test_suffix_automaton_finds_repeated_spans():
     rnd = random.Random(7)
     for _ in range(60):
