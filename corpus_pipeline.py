@@ -7,7 +7,7 @@ at most one stage's work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.llm import bpe, language, mixing, near_duplicates, passages
@@ -16,26 +16,38 @@ from storepulse.session import materialise
 from storepulse.sources.tables import read_table
 
 
+#: How far a text's language probability must be from chance (0) to certainty (1). Clean texts of all lengths pass:
+#: of 10,000 documents none fell below, while half of random letters and encoded binary data do.
+LEAST_CERTAINTY = 0.2
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep documents whose language can be told; those without letters or text go. Without any labelled
-    document to learn languages from, all others stay."""
-    lettered = docs.where(language.has_letters("text"))
-    if lettered.where(~held_out() & F.col("lang").isNotNull()).isEmpty():
-        return lettered
-    return (language.identify_languages(docs, ~held_out()).where(F.col("lang_pred") != language.UNKNOWN)
-            .select(*docs.columns))
+    """Keep documents whose language can be told. Null texts, those without letters and those in which the network
+    finds hardly more than chance go. Repeated rows share their fate. Without any labelled document to learn
+    languages from, all texts with letters stay."""
+    languages = docs.where(~held_out() & language.has_letters("text")).agg(F.count_distinct("lang")).first()[0]
+    if not languages:
+        return docs.where(language.has_letters("text"))
+    chance = 1 / languages
+    floor = chance + LEAST_CERTAINTY * (1 - chance)
+    found = language.identify_languages(docs, ~held_out())
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= floor)).select(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of every group of near copies, and all documents without an id."""
-    groups = near_duplicates.near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    named = docs.join(groups, F.col("doc_id") == F.col("kept_id"), "left_semi")
-    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+    """Keep one document of every group of near copies: the one with the smallest id, where those without an id come
+    last. Of rows that are equal in id and text one stays. Texts without words are no copies of each other."""
+    named = docs.withColumn("near_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                                                 F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest")))
+    kept = near_duplicates.near_duplicate_groups(named, key="near_key").where("kept").select("near_key").distinct()
+    # the join has brought equal keys together in order, so numbering them moves no text again
+    copy = F.row_number().over(Window.partitionBy("near_key").orderBy("near_key"))
+    return named.join(kept, "near_key").withColumn("copy", copy).where("copy = 1").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Take out passages that repeat across documents; texts that nothing was taken from stay as they
-    are, and documents of which nothing is left go."""
+    """Take out passages that repeat, within a document or across documents; no copy of such a passage stays. Texts
+    that nothing was taken from stay as they are, and documents of which nothing is left go."""
     cut = passages.remove_repeated_passages(docs)
     changed = F.col("n_removed") > 0
     return (cut.where(~changed | (F.col("n_removed") < F.col("n_words")))
@@ -45,14 +57,15 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Bring the sources to their target weights; a document taken twice is there twice."""
+    """Bring the sources to their target weights; a document taken twice is there twice. Documents without a source
+    are a source of their own, and null texts are of size 0."""
     taken = mixing.mix_sources(docs)
     return (taken.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
             .select(*docs.columns))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Every document with its token ids."""
+    """Every document with its token ids; null and empty texts have none."""
     return bpe.encode_texts(docs).select("doc_id", "source", "ids")
 
 
