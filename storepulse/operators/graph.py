@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storepulse.operators.joins import look_up
 from storepulse.session import materialise, work_dir
 
 
@@ -53,19 +54,21 @@ def component_labels(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which settle in
     O(log^2 n) rounds on any graph, with no per-vertex state on the driver. Settled when
     every source has one target and no target is itself a source: then the edges are stars
-    around each component's smallest vertex.
+    around each component's smallest vertex. The edges of a hub never meet in one task: its smallest
+    neighbour is found per part first, and then brought to the parts.
     """
     e = links.select(F.col("u").alias("u"), F.col("v").alias("v")).where(F.col("u") != F.col("v"))
     e = _cut(e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     for _ in range(max_rounds):
         # large star: every vertex links its larger neighbours to its smallest neighbour or itself
         sym = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = sym.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        n = e.count()
+        m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("n"))
+        large = look_up(sym, m, "u", 2 * n).where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
         large = large.where(F.col("u") != F.col("v")).distinct()
         # small star: every vertex links itself and its smaller neighbours to the smallest of them
-        m2 = large.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        small = large.join(m2, "u").select(F.col("v").alias("u"), "m").unionByName(
+        m2 = large.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("n"))
+        small = look_up(large, m2, "u", n).select(F.col("v").alias("u"), "m").unionByName(
             m2.select("u", "m")).where(F.col("u") != F.col("m")).select("u", F.col("m").alias("v")).distinct()
         e = _cut(small)
         sources = e.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
@@ -86,87 +89,82 @@ def connected_components(edges: DataFrame, min_size: int = 1, src: str = "src",
     lab = verts.join(labels.withColumnRenamed("v", "vertex"), "vertex", "left").select(
         "vertex", F.coalesce("label", "vertex").alias("component"))
     sizes = lab.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    out = lab.join(sizes, "component").select("vertex", "component", "size")
+    out = look_up(lab, sizes.withColumn("n", F.col("size")), "component", lab.count()).select("vertex", "component", "size")
     if min_size > 1:
         out = out.where(F.col("size") >= min_size)
     return out
 
 
-def _lightest_exits(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """For every cluster, the first edge in (weight, a, b) order that leaves it: rows
-    (cluster, other, a, b, weight)."""
-    la = labels.select(F.col("vertex").alias("a"), F.col("cluster").alias("ca"))
-    lb = labels.select(F.col("vertex").alias("b"), F.col("cluster").alias("cb"))
-    x = edges.join(la, "a").join(lb, "b").where(F.col("ca") != F.col("cb"))
-    out = x.select(F.col("ca").alias("cluster"), F.col("cb").alias("other"), "a", "b", "weight").unionByName(
-        x.select(F.col("cb").alias("cluster"), F.col("ca").alias("other"), "a", "b", "weight"))
-    best = out.groupBy("cluster").agg(F.min(F.struct("weight", "a", "b", "other")).alias("e"))
-    return best.select("cluster", F.col("e.other").alias("other"), F.col("e.a").alias("a"),
-                       F.col("e.b").alias("b"), F.col("e.weight").alias("weight"))
-
-
 def _jump(p: DataFrame) -> DataFrame:
     up = p.select(F.col("node").alias("parent"), F.col("parent").alias("_gp"))
-    return p.join(up, "parent", "left").select("node", F.coalesce("_gp", "parent").alias("parent"))
+    return p.join(up, "parent", "left").select("node", F.coalesce("_gp", "parent").alias("parent"), "n",
+                                               (F.col("_gp") != F.col("parent")).alias("moved"))
 
 
 def pointer_roots(parent: DataFrame, max_rounds: int = 32, jumps: int = 3) -> DataFrame:
-    """(node, root) for a pointer forest (node, parent) whose only cycles are mutual pairs,
+    """(node, root, n) for a pointer forest (node, parent, n) whose only cycles are mutual pairs,
     as produced when every cluster points at the cluster across its lightest exit under a
     total edge order. The smaller node of each pair becomes a root; pointer jumping then
     halves every path per jump. Each written step applies ``jumps`` jumps (paths shrink
-    2^jumps-fold), then one check looks for a node whose parent is not yet a root."""
-    p = parent.select("node", "parent")
-    back = p.select(F.col("node").alias("parent"), F.col("parent").alias("_pp"))
-    p = _cut(p.join(back, "parent", "left").select(
+    2^jumps-fold), and all is settled once the last of them moves no pointer."""
+    back = parent.select(F.col("node").alias("parent"), F.col("parent").alias("_pp"))
+    p = parent.join(back, "parent", "left").select(
         "node", F.when((F.col("_pp") == F.col("node")) & (F.col("node") < F.col("parent")), F.col("node"))
-        .otherwise(F.col("parent")).alias("parent")))
+        .otherwise(F.col("parent")).alias("parent"), "n")
     for _ in range(max_rounds):
         for _ in range(jumps):
             p = _jump(p)
         p = _cut(p)
-        roots = p.where(F.col("node") == F.col("parent")).select(F.col("node").alias("parent"))
-        if p.join(roots, "parent", "left_anti").limit(1).count() == 0:
-            return p.select("node", F.col("parent").alias("root"))
+        if p.where("moved").isEmpty():
+            return p.select("node", F.col("parent").alias("root"), "n")
     raise NoConvergence(f"pointer jumping did not settle in {max_rounds} steps")
 
 
-def _merge_round(edges: DataFrame, labels: DataFrame, picks_path: str):
-    """One Boruvka round: every cluster takes its lightest exit, written to ``picks_path``
-    (rows cluster, other, a, b, weight); the picked edges merge clusters transitively.
-    Returns (new labels, whether anything merged). New labels are the smallest old label of
-    each merged group (the smallest vertex), written as the round's table."""
-    spark = edges.sparkSession
-    _lightest_exits(edges, labels).write.parquet(picks_path)
-    picks = spark.read.parquet(picks_path)
-    if picks.limit(1).count() == 0:
-        return labels, False
-    roots = pointer_roots(picks.select(F.col("cluster").alias("node"), F.col("other").alias("parent")))
-    smallest = roots.groupBy("root").agg(F.min("node").alias("new"))
-    relabel = roots.join(smallest, "root").select(F.col("node").alias("cluster"), "new")
-    new = labels.join(relabel, "cluster", "left").select("vertex", F.coalesce("new", "cluster").alias("cluster"))
-    return _cut(new), True
+def _contractible(edges: DataFrame) -> DataFrame:
+    """Canonical edges (a, b, weight) between the clusters (u, v), which are single vertices at first."""
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v"), "a", "b", "weight")
+
+
+def _merge_round(edges: DataFrame, total: int, picks_path: str) -> tuple[DataFrame, DataFrame]:
+    """One Boruvka round over at most ``total`` contracted edges (u, v, a, b, weight). Every cluster takes its
+    lightest exit, the first in (weight, a, b) order, written to ``picks_path``; clusters joined by exits become one.
+
+    Returns the contracted edges of the next round and the merges (node, root, n). Of the edges between two clusters
+    only the first is kept, as no other could ever be taken, and edges inside a cluster go. So the table shrinks
+    each round, and clusters without exits are out of it."""
+    exits = edges.select(F.col("u").alias("node"), F.struct("weight", "a", "b", F.col("v").alias("parent")).alias("e")).unionByName(
+        edges.select(F.col("v").alias("node"), F.struct("weight", "a", "b", F.col("u").alias("parent")).alias("e")))
+    picks = exits.groupBy("node").agg(F.min("e").alias("e"), F.count(F.lit(1)).alias("n")).select("node", "e.*", "n")
+    picks.write.parquet(picks_path)
+    merges = pointer_roots(edges.sparkSession.read.schema(picks.schema).parquet(picks_path).select("node", "parent", "n"))
+    for side in ("u", "v"):
+        edges = look_up(edges, merges.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"), "n"), side, total)
+    left = (edges.where("u_root != v_root")
+            .groupBy(F.least("u_root", "v_root").alias("u"), F.greatest("u_root", "v_root").alias("v"))
+            .agg(F.min(F.struct("weight", "a", "b")).alias("e")).select("u", "v", "e.a", "e.b", "e.weight"))
+    return _cut(left), merges
 
 
 def minimum_spanning_forest(edges: DataFrame, max_rounds: int = 64, src: str = "src", dst: str = "dst",
                             weight: str = "weight") -> DataFrame:
     """The unique minimum spanning forest under the total order (weight, a, b): Boruvka
     rounds, each adding every cluster's lightest exit (these never close a cycle under a
-    total order) and contracting the picked edges by pointer jumping. At least halves the
+    total order) and contracting the edge table. At least halves the
     cluster count per round. Each round's picks are written as one folder of the result
     table. Returns (a, b, weight)."""
     spark = edges.sparkSession
-    e = _cut(canonical_edges(edges, src, dst, weight))
-    labels = _cut(vertices(e, "a", "b").select("vertex", F.col("vertex").alias("cluster")))
+    e = _cut(_contractible(canonical_edges(edges, src, dst, weight)))
+    kind = e.schema["a"].dataType.simpleString()
     picks_root = work_dir(spark, "spanning_forest")
-    for r in range(max_rounds):
-        labels, merged = _merge_round(e, labels, f"{picks_root}/round={r}")
-        if not merged:
-            break
-    else:
-        raise NoConvergence(f"spanning forest did not settle in {max_rounds} rounds")
-    picks = spark.read.schema("cluster bigint, other bigint, a bigint, b bigint, weight double, round int") \
-        .parquet(picks_root)
+    total, rounds = e.count(), 0
+    while not e.isEmpty():
+        if rounds == max_rounds:
+            raise NoConvergence(f"spanning forest did not settle in {max_rounds} rounds")
+        e, _ = _merge_round(e, total, f"{picks_root}/round={rounds}")
+        rounds += 1
+    if not rounds:
+        return e.select("a", "b", "weight")
+    picks = spark.read.schema(f"a {kind}, b {kind}, weight double, round int").parquet(picks_root)
     return picks.select("a", "b", "weight").distinct()
 
 
@@ -176,21 +174,21 @@ def affinity_clusters(edges: DataFrame, rounds: int = 3, stop_size: int = 10, sr
     other cluster (its lightest exit). Stops after ``rounds``, when nothing merges, or after
     a round that leaves a cluster above ``stop_size``. Returns (vertex, cluster, size,
     rounds) with cluster = smallest vertex id of the cluster."""
-    e = _cut(canonical_edges(edges, src, dst, weight))
-    verts = vertices(edges, src, dst)
-    labels = _cut(verts.select("vertex", F.col("vertex").alias("cluster")))
-    done = 0
+    e = _cut(_contractible(canonical_edges(edges, src, dst, weight)))
+    labels = _cut(vertices(edges, src, dst).select("vertex", F.col("vertex").alias("cluster")))
+    total, done = e.count(), 0
     picks_root = work_dir(edges.sparkSession, "affinity_picks")
-    for r in range(rounds):
-        labels, merged = _merge_round(e, labels, f"{picks_root}/round={r}")
-        if not merged:
-            break
+    while done < rounds and not e.isEmpty():
+        e, merges = _merge_round(e, total, f"{picks_root}/round={done}")
+        labels = _cut(labels.join(merges.select(F.col("node").alias("cluster"), "root"), "cluster", "left")
+                      .select("vertex", F.coalesce("root", "cluster").alias("cluster")))
         done += 1
         biggest = labels.groupBy("cluster").count().agg(F.max("count")).first()[0]
         if biggest is not None and biggest > stop_size:
             break
-    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "cluster").select("vertex", "cluster", "size", F.lit(done).alias("rounds"))
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.min("vertex").alias("first"))
+    return look_up(labels, sizes.withColumn("size", F.col("n")), "cluster", labels.count()).select(
+        "vertex", F.col("first").alias("cluster"), "size", F.lit(done).alias("rounds"))
 
 
 _MERGE_SCHEMA = T.StructType([T.StructField("cluster", T.LongType()), T.StructField("new", T.LongType())])

@@ -82,9 +82,9 @@ _KNN_SCHEMA = T.StructType([
 
 
 def _block_top_k(k: int):
-    """Kernel for one cogrouped block: for every store present (a block holds one large
-    store's slice or many small stores), score queries against items with one matrix
-    product and keep each query's k best (ties to the lower item)."""
+    """Kernel for the blocks of one task: for every block (a slice of a large store or a whole small
+    one), score queries against items with one matrix product and keep each query's k best (ties to
+    the lower item)."""
     def one_store(store, q: pd.DataFrame, it: pd.DataFrame, out_u, out_s, out_i, out_v):
         it = it.sort_values("item", kind="stable")
         items = it["item"].to_numpy()
@@ -112,11 +112,11 @@ def _block_top_k(k: int):
     def run(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
         out_u, out_s, out_i, out_v = [], [], [], []
         if not q.empty and not it.empty:
-            by_store = dict(tuple(it.groupby("store", sort=False)))
-            for store, qg in q.groupby("store", sort=False):
-                ig = by_store.get(store)
+            by_block = dict(tuple(it.groupby(["store", "qb", "ib"], sort=False)))
+            for block, qg in q.groupby(["store", "qb", "ib"], sort=False):
+                ig = by_block.get(block)
                 if ig is not None:
-                    one_store(int(store), qg, ig, out_u, out_s, out_i, out_v)
+                    one_store(int(block[0]), qg, ig, out_u, out_s, out_i, out_v)
         if not out_u:
             return pd.DataFrame({"user": pd.Series([], dtype=object), "store": pd.Series([], dtype="int64"),
                                  "item": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")})
@@ -125,52 +125,69 @@ def _block_top_k(k: int):
     return run
 
 
+#: Work of one task in products of two vectors, and what handling a row costs in the same unit. Together they
+#: bound the rows of a task.
+TASK_COST = 1 << 26
+ROW_COST = 1000
+COST_SLICES = 256
+
+
+def blocks_by_cost(sizes: DataFrame, query_block: int, item_block: int, least_tasks: int) -> tuple[DataFrame, int]:
+    """Deal the blocks of all stores to tasks of even cost. ``sizes`` has (store, nq, ni), the numbers of queries and items.
+
+    Returns rows (store, qb, ib, n_qb, n_ib, cost, task) and the number of tasks, which grows with the total cost. Blocks
+    are laid end to end on a line of cost that is cut into equal shares, so a task gets at most one block more than
+    its share. ``task`` is a key that Spark's hash partitioning sends to a partition of its own."""
+    n = sizes.select("store", F.ceil(F.col("nq") / query_block).alias("n_qb"), F.ceil(F.col("ni") / item_block).alias("n_ib"),
+                     (F.col("nq") / F.ceil(F.col("nq") / query_block)).alias("q"), (F.col("ni") / F.ceil(F.col("ni") / item_block)).alias("i"))
+    cost = F.ceil(F.col("q") * F.col("i") + ROW_COST * (F.col("q") + F.col("i")))
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    units = materialise(n.withColumn("cost", cost).withColumn("qb", each("n_qb")).withColumn("ib", each("n_ib"))
+                        .select("store", "qb", "ib", "n_qb", "n_ib", "cost",
+                                F.pmod(F.xxhash64("store", "qb", "ib"), F.lit(COST_SLICES)).alias("slice")), "knn-blocks")
+    total = units.agg(F.sum("cost")).first()[0] or 1
+    tasks = max(least_tasks, -(-total // TASK_COST))
+    before = lambda column, window: F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # at most COST_SLICES rows
+    slices = units.groupBy("slice").agg(F.sum("cost").alias("all")).select("slice", before("all", Window.orderBy("slice")).alias("first"))
+    at = F.col("first") + before("cost", Window.partitionBy("slice").orderBy("store", "qb", "ib"))
+    place = (units.join(F.broadcast(slices), "slice")
+             .withColumn("place", F.least(F.floor(at / total * tasks), F.lit(int(tasks) - 1))))
+    # the smallest number that hashes to each partition; so many tries hardly leave one out, and then any key will do
+    tries = units.sparkSession.range(tasks * (20 + int(tasks).bit_length()))
+    keys = tries.groupBy(F.pmod(F.hash("id"), F.lit(tasks)).cast("long").alias("place")).agg(F.min("id").alias("task"))
+    task = F.coalesce("task", -1 - F.col("place")).alias("task")
+    return place.join(keys, "place", "left").select("store", "qb", "ib", "n_qb", "n_ib", "cost", task), int(tasks)
+
+
 def scoped_knn(queries: DataFrame, items: DataFrame, k: int, query_block: int = 2048,
                item_block: int = 8192) -> DataFrame:
     """Exact top-k items by inner product within each query's scope (store).
 
     queries: (user, store, vector); items: (store, item, vector), both of one length.
     A large store's queries and items are cut into blocks sized from the store's own counts,
-    and every (query block, item block) pair is one cogrouped task that scores the block with
-    a NumPy matrix product and keeps k per query, so a hot store spreads over many tasks and no
-    (query, item) pair is ever materialised as a row. Stores that fit one block are packed
-    by hash into shared groups (their number grows with the data), so small stores do not
-    each pay for a Python call. Per-block winners are merged with a grouped top-k; ties go
-    to the lower item.
+    and every (query block, item block) pair is scored with
+    a NumPy matrix product that keeps k per query, so a hot store spreads over many tasks and no
+    (query, item) pair is ever materialised as a row. A store that fits one block is one. Blocks are dealt
+    to tasks by cost, and the number of tasks grows with the work. Per-block winners are merged with a
+    grouped top-k; ties go to the lower item.
     """
     # fresh column identities, so queries and items may derive from the same table
     q = queries.select(*[F.col(c).alias(c) for c in ("user", "store", "vector")])
     it = items.select(*[F.col(c).alias(c) for c in ("store", "item", "vector")])
-    q = q.join(it.select("store").distinct(), "store", "left_semi")
-    it = it.join(q.select("store").distinct(), "store", "left_semi")
-    qn = q.groupBy("store").agg(F.count(F.lit(1)).alias("nq"))
-    inn = it.groupBy("store").agg(F.count(F.lit(1)).alias("ni"))
-    parallel = max(queries.sparkSession.sparkContext.defaultParallelism * 2, 1)
-    sizes = qn.join(inn, "store")
-    single = (F.col("nq") <= query_block) & (F.col("ni") <= item_block)
-    totals = sizes.where(single).agg(F.sum("nq").alias("q"), F.sum("ni").alias("i"))
-    packs = F.greatest(F.lit(parallel), F.ceil(totals.select("q").scalar() / F.lit(query_block)),
-                       F.ceil(totals.select("i").scalar() / F.lit(item_block))).cast("long")
-    blocks = sizes.select(
-        "store",
-        F.when(single, F.lit(1)).otherwise(F.ceil(F.col("nq") / F.lit(query_block))).cast("int").alias("n_qb"),
-        F.when(single, F.lit(1)).otherwise(F.ceil(F.col("ni") / F.lit(item_block))).cast("int").alias("n_ib"),
-        F.when(single, -1 - F.pmod(F.xxhash64("store"), F.coalesce(packs, F.lit(parallel).cast("long"))))
-        .otherwise(F.col("store")).alias("g"))
-    qb = (q.join(blocks, "store")
-          .withColumn("qb", F.pmod(F.xxhash64("user"), F.col("n_qb")).cast("int"))
-          .withColumn("ib", F.explode(F.sequence(F.lit(0), F.col("n_ib") - 1)))
-          .select(*[F.col(c).alias(c) for c in ("g", "qb", "ib", "store", "user", "vector")]))
-    ib = (it.join(blocks, "store")
-          .withColumn("ib", F.pmod(F.xxhash64("item"), F.col("n_ib")).cast("int"))
-          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("n_qb") - 1)))
-          .select(*[F.col(c).alias(c) for c in ("g", "qb", "ib", "store", "item", "vector")]))
+    sizes = (q.groupBy("store").agg(F.count(F.lit(1)).alias("nq"))
+             .join(it.groupBy("store").agg(F.count(F.lit(1)).alias("ni")), "store"))
+    blocks, tasks = blocks_by_cost(sizes, query_block, item_block, 2 * queries.sparkSession.sparkContext.defaultParallelism)
+    counts = blocks.where("qb = 0 and ib = 0").select("store", "n_qb", "n_ib")
+    deal = blocks.select("store", "qb", "ib", "task")
+    qb = (q.join(counts, "store").withColumn("qb", F.pmod(F.xxhash64("user"), F.col("n_qb")))
+          .join(deal, ["store", "qb"]).select("task", "store", "qb", "ib", "user", "vector"))
+    ib = (it.join(counts, "store").withColumn("ib", F.pmod(F.xxhash64("item"), F.col("n_ib")))
+          .join(deal, ["store", "ib"]).select("task", "store", "qb", "ib", "item", "vector"))
     # Blocks are small in bytes but heavy in compute, so adaptive coalescing (which sizes by
     # bytes) would pack many into one task; an explicit partition count keeps them spread.
-    qb = qb.repartition(parallel, "g", "qb", "ib")
-    ib = ib.repartition(parallel, "g", "qb", "ib")
-    partial = (qb.groupBy("g", "qb", "ib")
-               .cogroup(ib.groupBy("g", "qb", "ib"))
+    partial = (qb.repartition(tasks, "task").groupBy("task")
+               .cogroup(ib.repartition(tasks, "task").groupBy("task"))
                .applyInPandas(_block_top_k(k), _KNN_SCHEMA))
     ranked = top_k(partial, ["user", "store"], [F.col("score").desc(), F.col("item").asc()], k)
     return ranked.select("user", "store", "item", F.col("rank").cast("int").alias("rank"), "score")

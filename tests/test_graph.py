@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.operators import graph as G
+from storepulse.operators import joins
+from storepulse.operators.joins import look_up
 from storepulse.sources.tables import read_table
 
 DEMO = [(0, 1, 4), (2, 3, 6), (1, 0, 4), (3, 5, 5), (5, 3, 5), (2, 4, 2), (0, 6, 7), (4, 3, 10),
@@ -106,3 +108,34 @@ def test_components_and_forest_match_python_on_item_edges(spark):
     forest = G.minimum_spanning_forest(edges).agg(F.count(F.lit(1)), F.sum("weight")).first()
     assert forest[0] == count and abs(forest[1] - total) < 1e-9
     assert count == len(parent) - len(set(want_comp.values()))
+
+
+def test_a_star_is_spread_over_tasks(spark):
+    n = 1_000_000
+    star = spark.range(1, n + 1, 1, 8).select(F.lit(n + 7).alias("u"), F.col("id").alias("v"))
+    both = star.unionByName(star.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    met = look_up(both, least, "u", 2 * n).groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("rows"))
+    rows = [r.rows for r in met.collect()]
+    assert sum(rows) == 2 * n and max(rows) <= 2 * sum(rows) / len(rows)
+
+
+def test_hubs_are_labelled_like_other_vertices(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FEW_ROWS", 20)
+    rnd = random.Random(8)
+    edges = [(rnd.choice([5000, 5001]) + 10 * (i % 3), i) for i in range(900)] + [(i, i + 1) for i in range(2000, 2300)]
+    df = spark.createDataFrame([(a, b, float(rnd.randrange(5))) for a, b in edges], "src long, dst long, weight double")
+    want = _components(edges)
+    assert {r.vertex: r.component for r in G.connected_components(df).collect()} == want
+    assert G.minimum_spanning_forest(df).count() == len(want) - len(set(want.values()))
+
+
+def test_contracted_edges_shrink_to_nothing(spark, tmp_root):
+    rnd = random.Random(9)
+    edges = [(rnd.randrange(300), rnd.randrange(300), float(rnd.randrange(40))) for _ in range(2000)]
+    e = G._contractible(G.canonical_edges(spark.createDataFrame(edges, "src long, dst long, weight double")))
+    sizes = [e.count()]
+    while sizes[-1]:
+        e, _ = G._merge_round(e, sizes[0], f"{tmp_root}/{len(sizes)}")
+        sizes.append(e.count())
+    assert len(sizes) > 2 and sizes == sorted(set(sizes), reverse=True)

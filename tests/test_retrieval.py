@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from storepulse.operators import vectors as OV
 
@@ -70,3 +71,20 @@ def test_equal_vectors_tie_to_the_lower_item(spark):
     for block in (8192, 333):
         rows = OV.scoped_knn(queries, items, 5, item_block=block).collect()
         assert len(rows) == 35 and all(r.item == r["rank"] - 1 for r in rows)
+
+
+def test_blocks_fill_tasks_evenly_and_tasks_grow_with_the_work(spark, monkeypatch):
+    monkeypatch.setattr(OV, "TASK_COST", 1 << 22)
+    monkeypatch.setattr(OV, "ROW_COST", 10)
+    rnd = random.Random(3)
+    sizes = [(store, rnd.randrange(1, 400), rnd.randrange(1, 900)) for store in range(400)] + [(1000, 40_000, 9_000)]
+    tasks = []
+    for times in (1, 10):
+        rows = [(store + 2000 * i, nq, ni) for i in range(times) for store, nq, ni in sizes]
+        df = spark.createDataFrame(rows, "store long, nq long, ni long").coalesce(1)
+        blocks, n = OV.blocks_by_cost(df, 1000, 2000, 4)
+        parts = blocks.repartition(n, "task").groupBy(F.spark_partition_id()).agg(F.sum("cost").alias("cost"), F.count_distinct("task").alias("n")).collect()
+        assert max(r.cost for r in parts) <= 2 * sum(r.cost for r in parts) / n and {r.n for r in parts} == {1}
+        assert blocks.count() == sum(-(-nq // 1000) * -(-ni // 2000) for _, nq, ni in rows)
+        tasks.append(n)
+    assert 9 * tasks[0] < tasks[1] < 11 * tasks[0]
