@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-# Maximal runs of Unicode letters (with their combining marks) or digits.
-WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+# Maximal runs of Unicode letters or digits; combining marks and other number signs separate.
+WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
 @pandas_udf(StringType())

@@ -238,6 +238,25 @@ def merge_channels(lists: DataFrame, k: int) -> DataFrame:
                                                  .alias("methods"))).alias("document"))
 
 
+#: The documents of :func:`merge_channels`.
+MERGED_DOCUMENT = "key string, methods array<struct<methodName:string,relatedSkus:array<struct<skuId:long,relatedScore:double>>>>"
+
+
+def document_changes(old: DataFrame, new: DataFrame, schema: str = MERGED_DOCUMENT) -> DataFrame:
+    """What turns the dictionary ``old`` into ``new``, both (key, document) with one row per key: rows (key, change,
+    document) with change ``add``, ``replace`` or, with a null document, ``remove``.
+
+    Documents are JSON of the given schema and compared by value, so the order of fields and the spelling of
+    numbers don't matter; documents that can't be parsed are compared as text."""
+    parsed = lambda side: F.from_json(F.col(side), schema)
+    both = (old.select("key", F.col("document").alias("_old"), F.lit(True).alias("_was"))
+            .join(new.select("key", "document", F.lit(True).alias("_is")), "key", "full"))
+    readable = F.try_parse_json("_old").isNotNull() & F.try_parse_json("document").isNotNull()
+    same = F.when(readable, parsed("_old") == parsed("document")).otherwise(F.col("_old").eqNullSafe(F.col("document")))
+    change = F.when(F.col("_was").isNull(), "add").when(F.col("_is").isNull(), "remove").when(~same, "replace")
+    return both.select("key", change.alias("change"), "document").where("change is not null")
+
+
 def rerank_packed(df: DataFrame, col: str, sep: str | None = None, field_sep: str = ",", k: int = 5,
                   hi: int = 3, lo: int = 4) -> DataFrame:
     """Sort each row's delimited records by ``10000*field[hi] - field[lo]`` (0-based fields)

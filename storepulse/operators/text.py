@@ -116,3 +116,25 @@ def fold_spans(tagged: DataFrame, doc: str | Sequence[str], position: str = "pos
     return spans.select(*doc, "span", "entity", F.array_join(F.transform("_toks", lambda x: x[token]), joiner)
                         .alias("text"), F.col("first").cast("int").alias("first"),
                         F.col("last").cast("int").alias("last"))
+
+
+def tagged_spans(tagged: DataFrame, doc: str | Sequence[str], position: str = "position", token: str = "token",
+                 tag: str = "tag", joiner: str = " ") -> DataFrame:
+    """Fold B-/I- tags, as entity taggers give them, into spans (doc, first_token, last_token, label, entity).
+
+    tagged: one row per token, in any order; ``position`` counts a document's tokens. ``B-X`` starts a span of type X.
+    ``I-X`` continues the span of the token right before it if that has type X, and otherwise starts one, so
+    malformed runs lose no token. All other tags, null and a missing type mean that a token is in no span; such tokens
+    may be left out. ``entity`` is the span's tokens joined by ``joiner``."""
+    doc = [doc] if isinstance(doc, str) else list(doc)
+    named = tagged.select(*doc, F.col(position).cast("int").alias("_at"), F.col(token).alias("_token"),
+                          F.regexp_extract(tag, "^([BI])-(.+)$", 1).alias("_part"), F.regexp_extract(tag, "^([BI])-(.+)$", 2).alias("label"))
+    inside = named.where(F.col("_part") != "")
+    w = Window.partitionBy(*doc).orderBy("_at")
+    follows = (F.lag("_at").over(w) == F.col("_at") - 1) & (F.lag("label").over(w) == F.col("label"))
+    starts = (F.col("_part") == "B") | ~F.coalesce(follows, F.lit(False))
+    first = F.last(F.when(F.col("_starts"), F.col("_at")), ignorenulls=True).over(w)
+    spans = (inside.withColumn("_starts", starts).withColumn("first_token", first).groupBy(*doc, "first_token", "label")
+             .agg(F.max("_at").alias("last_token"), F.array_sort(F.collect_list(F.struct("_at", "_token"))).alias("_tokens")))
+    return spans.select(*doc, "first_token", "last_token", "label",
+                        F.array_join(F.transform("_tokens", lambda x: x["_token"]), joiner).alias("entity"))

@@ -4,8 +4,10 @@ and key-value exports and merges (the key-value store is modelled as a table).""
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.sources.tables import as_date
@@ -81,6 +83,40 @@ def read_manifests(spark: SparkSession, root: str) -> DataFrame:
         f"{root.rstrip('/')}/_manifest").select("index_dt", "name", "entry", "retired")
 
 
+_VERSIONS = "name string, version long, entry string"
+
+
+def current_version(spark: SparkSession, root: str, name: str) -> Row | None:
+    """The version (name, version, entry) of a published dictionary that is in force, if there is any."""
+    try:
+        versions = spark.read.schema(_VERSIONS).json(f"{root.rstrip('/')}/_versions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return versions.where(F.col("name") == name).orderBy(F.desc("version"), F.desc("entry")).first()
+
+
+def publish_version(lines: DataFrame, root: str, name: str) -> Row:
+    """Publish text lines as the next version of ``name`` while servers read the version in force.
+
+    The lines go to a new folder. Only once all are written, one small file with the new entry is added to the
+    folder of versions, which is a single rename. Readers take the latest entry, so they see the old dictionary or
+    the new one as a whole, and whoever has looked up the old entry can read on, as no file is changed. A run that
+    fails before the last step changes nothing for them. One run at a time may publish a name."""
+    spark, now = lines.sparkSession, current_version(lines.sparkSession, root, name)
+    entry = f"{name}/{uuid.uuid4().hex}"
+    lines.select(F.col(lines.columns[0]).cast("string").alias("value")).write.mode("error").text(f"{root.rstrip('/')}/{entry}")
+    row = Row(name=name, version=now.version + 1 if now else 1, entry=entry)
+    spark.createDataFrame([row], _VERSIONS).coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_versions")
+    return row
+
+
+def read_version(spark: SparkSession, root: str, version: Row) -> DataFrame:
+    """The lines (value) of a published version."""
+    return spark.read.text(f"{root.rstrip('/')}/{version.entry}")
+
+
 def kv_export(df: DataFrame, key: str, value: str, prefix: str, expires_at=None,
               min_rows: int = 0) -> DataFrame:
     """Key-value records: ``prefix + key``, non-empty values, optional expiry.

@@ -1,5 +1,7 @@
 """Tokens, dictionary segmentation and entity spans."""
 
+import random
+
 from storepulse.operators import text as OT
 
 
@@ -32,3 +34,37 @@ def test_two_titles_of_one_item_stay_apart(spark):
     dic = spark.createDataFrame([("rice", OT.NOUN), ("vinegar", OT.NOUN), ("kg", OT.UNIT)], "word string, cls string")
     got = sorted((r.item, r.name or "", r.words) for r in OT.segment(titles, "name", "item", dic).collect())
     assert got == [(1, "Kanixrice2kg", ["kanix", "rice", "2", "kg"]), (1, "Kanixvinegar", ["kanix", "vinegar"]), (2, "", [])]
+
+
+def test_only_letters_and_digits_make_tokens(spark):
+    docs = spark.createDataFrame([(1, "áb x̀ Ⅻ ½ ٣٤ 中文")], "id int, t string")
+    # composed letters stay whole; a mark without a composed form and signs such as fractions separate
+    assert [r.token for r in OT.tokenize(docs, "t", ["id"]).orderBy("position").collect()] == ["áb", "x", "XII", "1", "2", "٣٤", "中文"]
+
+
+def _spans(tags):
+    """Plain version: (first, last, label) of each span."""
+    out = []
+    for at, tag in enumerate(tags):
+        part, _, label = (tag or "").partition("-")
+        if part not in ("B", "I") or not label:
+            continue
+        if part == "I" and out and out[-1][1] == at - 1 and out[-1][2] == label:
+            out[-1] = (out[-1][0], at, label)
+        else:
+            out.append((at, at, label))
+    return out
+
+
+def test_tagged_spans_of_whole_and_malformed_runs(spark):
+    rnd = random.Random(4)
+    tagged = {1: ["B-X", "I-X", "B-X"], 2: ["O", "I-X", "I-Y"], 3: [None, "B-", "I", "B-X-Y", "I-X-Y", "S-X", "I-X"]}
+    tagged |= {i: [rnd.choice(["O", "B-X", "I-X", "I-Y", "B-Y", None]) for _ in range(30)] for i in range(4, 40)}
+    rows = [(doc, at, f"t{at}", tag) for doc, tags in tagged.items() for at, tag in enumerate(tags)]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "doc int, position int, token string, tag string")
+    want = {(doc, a, b, label, " ".join(f"t{i}" for i in range(a, b + 1))) for doc, tags in tagged.items() for a, b, label in _spans(tags)}
+    got = OT.tagged_spans(df, "doc").collect()
+    assert set(map(tuple, got)) == want and len(got) == len(want)
+    assert set(map(tuple, OT.tagged_spans(df.where("tag != 'O'"), "doc").collect())) == want
+    assert OT.tagged_spans(df.limit(0), "doc").count() == 0
