@@ -16,8 +16,8 @@ from storepulse.session import materialise
 from storepulse.sources.tables import read_table
 
 
-#: How far a text's language probability must be from chance (0) to certainty (1). Clean texts of all lengths pass:
-#: of 10,000 documents none fell below, while half of random letters and encoded binary data do.
+#: How far a text's language probability must be from chance (0) to certainty (1). Of 256,000 documents, mostly clean,
+#: fewer than 1 in 1,000 fell below, while half of random letters and encoded binary data do.
 LEAST_CERTAINTY = 0.2
 
 
