@@ -122,11 +122,14 @@ def mark_revisits(pages: DataFrame, key: str = "page_id", payload: str = "html",
     """Rows (page, url, payload, digest, refers_to): of equal payloads of at least ``least_bytes``
     the smallest key keeps its payload and the others refer to it."""
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
-    rows = pages.select(F.col(key).alias("page"), F.col("url"), body.alias("payload"), F.sha2(body, 256).alias("digest"))
+    # short payloads, of which many may be equal, match nothing and are spread by page
+    lone = F.concat(F.lit("page "), F.xxhash64(F.col(key), F.col("url")).cast("string"))
+    rows = pages.select(F.col(key).alias("page"), F.col("url"), body.alias("payload"), F.sha2(body, 256).alias("digest"),
+                        F.when(F.octet_length(body) >= least_bytes, F.sha2(body, 256)).otherwise(lone).alias("sought"))
     firsts = (pages.where(F.octet_length(payload) >= least_bytes)
               .groupBy(F.sha2(F.col(payload).cast("binary"), 256).alias("same"))
               .agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    return (rows.join(firsts, rows["digest"] == firsts["same"], "left")
+    return (rows.join(firsts, rows["sought"] == firsts["same"], "left")
             .select("page", "url", "payload", "digest", F.when(F.col("page") > F.col("first"), F.col("first")).alias("refers_to")))
 
 
@@ -151,10 +154,11 @@ def write_packages(records: DataFrame, folder: str, package_bytes: int = 256 <<
                         at += len(packed)
                         row = next(rows, None)
                 package.writestr(INDEX, "\n".join(index))
-            yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": pa.array([len(index)], pa.int64())})
+            yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": pa.array([len(index)], pa.int64()),
+                                              "bytes": pa.array([at], pa.int64())})
 
     return materialise(records.select("page", "url", "payload", "digest", "refers_to")
-                       .mapInArrow(run, "path string, records long"), "archive-manifest")
+                       .mapInArrow(run, "path string, records long, bytes long"), "archive-manifest")
 
 
 def record_ranges(packages: DataFrame, path: str = "path", range_bytes: int = 4 << 20) -> DataFrame:
@@ -179,9 +183,11 @@ def record_ranges(packages: DataFrame, path: str = "path", range_bytes: int = 4
     return packages.select(path).mapInArrow(run, "path string, start long, lengths array<long>")
 
 
-def read_packages(packages: DataFrame, key_type: str = "long") -> DataFrame:
-    """All records: page, payload (null for revisits), payload_bytes, payload_digest, record_type
-    and refers_to. A damaged record fails the job."""
+def read_packages(packages: DataFrame, key_type: str = "long", task_bytes: int = 64 << 20) -> DataFrame:
+    """All records of the packages that write_packages() lists: page, payload (null for revisits), payload_bytes,
+    payload_digest, record_type and refers_to. A damaged record fails the job.
+
+    The number of reading tasks follows the packages' size, about ``task_bytes`` each."""
     names = ("page", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to")
     kinds = (pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.string())
 
@@ -197,7 +203,10 @@ def read_packages(packages: DataFrame, key_type: str = "long") -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
                                                  names=list(names))
 
-    spread = record_ranges(packages).repartition("path", "start")
+    size = packages.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(packages.sparkSession.sparkContext.defaultParallelism, -(-size // task_bytes))
+    # a range is a short row that stands for megabytes, so Spark must not join partitions by their size
+    spread = record_ranges(packages, range_bytes=max(1, min(4 << 20, size // tasks))).repartition(tasks, "path", "start")
     return (spread.mapInArrow(run, "page string, payload binary, payload_bytes long, payload_digest string, "
                                    "record_type string, refers_to string")
             .withColumns({c: F.col(c).cast(key_type) for c in ("page", "refers_to")}))

@@ -13,8 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.session import materialise
+
 CELLS = 32
 LEAST_BLOCKS = 16
+#: Bounds, and components of exact vectors, that a task holds at a time: 16 MB each.
+BOUNDS_AT_ONCE = COMPONENTS_AT_ONCE = 1 << 21
 
 
 def as_integers(vector: str | Column, scale: int = 64) -> Column:
@@ -55,6 +59,18 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     cells, low, width = quantise(vectors)
     half = (width - 1) / 2
     middle = low + cells * width.astype(np.float64) + half
+    at_once = max(1, BOUNDS_AT_ONCE // len(ids))
+    found = []
+    for first in range(0, len(queries), at_once):
+        part = slice(first, first + at_once)
+        row, near, score = _search_cells(queries[part], query_ids[part], vectors, ids, middle, half, k)
+        found.append((first + row, rows[near], score))
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+
+def _search_cells(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, middle: np.ndarray,
+                  half: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The exact k best (query row, vector row, score) by way of the cells' middles and half widths."""
     bounds = queries.astype(np.float64) @ middle.T + (np.abs(queries) @ half)[:, None]
     # beyond 2**52 a float product is rounded, so the bound gets some slack
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
@@ -65,7 +81,8 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     while len(open_):
         read = min(read, len(ids))
         again = []
-        for part in np.array_split(open_, -(-len(open_) * read // 40_000)):
+        parts = min(len(open_), -(-len(open_) * read * vectors.shape[1] // COMPONENTS_AT_ONCE))
+        for part in np.array_split(open_, parts):
             bound = bounds[part]
             near = np.argpartition(-bound, read - 1, axis=1)[:, :read] if read < len(ids) else np.tile(np.arange(len(ids)), (len(part), 1))
             score = np.einsum("qd,qnd->qn", queries[part], vectors[near])
@@ -81,7 +98,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
             again.append(part[~sure])
             row = np.repeat(part, near.shape[1]).reshape(near.shape)
             take = allowed & sure[:, None]
-            found.append((row[take], rows[near[take]], score[take]))
+            found.append((row[take], near[take], score[take]))
         open_, read = np.concatenate(again), read * 4
     return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
@@ -92,10 +109,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, key: str
 
     Returns query_id, rank (from 1), vec_id and score. Rows whose vector is null, empty or holds a
     null or non-finite component, and rows without a key, take no part; shorter vectors count as padded
-    with zeros. A key's own rows never answer it. Every pair of a query block and a vector block is one
-    bounded task."""
+    with zeros. A key never answers itself. Rows that share a key count as one: the one with the largest
+    vector, which asks if any of them does. Every pair of a query block and a vector block is one bounded task."""
     usable = (vectors.select(F.col(key).cast("long").alias("id"), as_integers(vector).alias("v"), is_query.alias("asks"))
-              .where("id is not null and v is not null"))
+              .where("id is not null and v is not null")
+              .groupBy("id").agg(F.max("v").alias("v"), F.max(F.coalesce("asks", F.lit(False))).alias("asks")))
+    usable = materialise(usable, "search-vectors")
     rows, asking, width = usable.agg(F.count("id"), F.count_if("asks"), F.max(F.size("v"))).first()
     blocks = max(LEAST_BLOCKS, -(-rows // block_rows))
     query_blocks = max(1, -(-asking // block_rows))

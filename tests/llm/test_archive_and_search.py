@@ -5,6 +5,7 @@ import io
 import math
 import random
 import struct
+import tracemalloc
 import zipfile
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.llm import archive, nearest
+from storepulse.session import work_dir
 
 from . import plain
 
@@ -75,3 +77,39 @@ def test_nearest_vectors_equal_full_search(spark):
     few = df.where("vec_id in (0, 1, 2)")
     assert nearest.nearest_vectors(few, F.col("vec_id") % 20 == 0, k=5).count() == 2
     assert nearest.nearest_vectors(df.where("vec_id < 0"), F.lit(True)).count() == 0
+
+
+def test_repeated_keys_are_one_vector(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 5.0]), (2, [3.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    got = nearest.nearest_vectors(df, F.col("vec_id") == 0, k=5).collect()
+    assert [tuple(r) for r in sorted(got)] == [(0, 1, 2, 64 * 192), (0, 2, 1, 64 * 128)]
+
+
+def test_a_full_block_stays_within_bounded_memory():
+    rng = np.random.default_rng(5)
+    vectors = np.floor(rng.normal(size=(8192, 64)) * 64).astype(np.int64)
+    ids = np.arange(8192)
+    tracemalloc.start()
+    q, v, score = nearest.search_block(vectors, ids, vectors, ids, 20)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 200 << 20 and len(q) == 20 * 8192
+    for row in (0, 4000, 8191):
+        exact = vectors @ vectors[row]
+        wanted = [i for i in np.lexsort((ids, -exact)) if i != row][:20]
+        mine = q == row
+        assert sorted(zip(-score[mine], v[mine])) == [(-exact[i], i) for i in wanted]
+
+
+def test_reading_tasks_follow_the_size_of_packages(spark):
+    # made-up pages that hardly compress
+    rnd = random.Random(8)
+    rows = [(i, "u", rnd.randbytes(3000).hex()) for i in range(400)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
+    packages = archive.write_packages(archive.mark_revisits(df), work_dir(spark, "archives"))
+    read = archive.read_packages(packages, task_bytes=50_000)
+    size = packages.agg(F.sum("bytes")).first()[0]
+    assert read.rdd.getNumPartitions() >= size / 50_000 > 20
+    per_task = [r[1] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400 and max(per_task) < 100
