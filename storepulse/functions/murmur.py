@@ -6,7 +6,8 @@ match other systems need the standard algorithm.
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,8 +52,45 @@ def murmur3_32(data: bytes, seed: int = 0) -> int:
     return h
 
 
-@F.pandas_udf(T.IntegerType())
-def feature_id(text: pd.Series) -> pd.Series:
+def _scramble(k: np.ndarray) -> np.ndarray:
+    k = k * np.uint32(_C1)
+    return (k << np.uint32(15) | k >> np.uint32(17)) * np.uint32(_C2)
+
+
+def murmur3_32_texts(texts: pa.Array, seed: int = 0) -> np.ndarray:
+    """:func:`murmur3_32` of every text in an Arrow column, all texts at once; nulls hash like empty texts.
+
+    Texts are put in order of length, so those that have an ith word of four bytes come first, and step i mixes the
+    ith words of all of them."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if offsets else np.zeros(1, np.int64)
+    order = np.argsort(ends[:-1] - ends[1:], kind="stable")
+    start, size = ends[:-1][order], np.diff(ends)[order]
+    data = np.frombuffer(data or b"", np.uint8)
+    words = size // 4
+    longer = np.searchsorted(-words, -np.arange(words.max(initial=0)))  # how many texts have an ith word
+    h = np.full(len(size), seed & _MASK, np.uint32)
+    for i, n in enumerate(longer):
+        k = np.zeros(n, np.uint32)
+        for byte in range(4):
+            k |= data[start[:n] + 4 * i + byte].astype(np.uint32) << np.uint32(8 * byte)
+        k = h[:n] ^ _scramble(k)
+        h[:n] = (k << np.uint32(13) | k >> np.uint32(19)) * np.uint32(5) + np.uint32(0xE6546B64)
+    k = np.zeros(len(size), np.uint32)
+    for byte in range(3):
+        has = size % 4 > byte
+        k[has] |= data[start[has] + 4 * words[has] + byte].astype(np.uint32) << np.uint32(8 * byte)
+    h ^= _scramble(k) ^ size.astype(np.uint32)
+    h = (h ^ h >> np.uint32(16)) * np.uint32(0x85EBCA6B)
+    h = (h ^ h >> np.uint32(13)) * np.uint32(0xC2B2AE35)
+    out = np.empty_like(h)
+    out[order] = h ^ h >> np.uint32(16)
+    return out
+
+
+@F.arrow_udf(T.IntegerType())
+def feature_id(text: pa.Array) -> pa.Array:
     """Low 31 bits of MurmurHash3 x86_32 (seed 0) of the UTF-8 text; null stays null."""
-    out = [None if t is None else murmur3_32(t.encode("utf-8")) & 0x7FFFFFFF for t in text]
-    return pd.Series(out, dtype="Int32")
+    ids = (murmur3_32_texts(text) & np.uint32(0x7FFFFFFF)).astype(np.int32)
+    return pa.array(ids, pa.int32(), mask=text.is_null().to_numpy(zero_copy_only=False))

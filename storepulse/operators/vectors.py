@@ -3,9 +3,11 @@ nearest-neighbour search."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -223,50 +225,98 @@ def _cell_order(queries: DataFrame, cells: DataFrame, most: int) -> DataFrame:
     return scoped_knn(asked, bounds, most).select("user", "store", F.col("item").alias("cell"), F.col("rank").alias("probe"))
 
 
-def scoped_ann(queries: DataFrame, items: DataFrame, k: int, cell_size: int = 1024, recall: float = 0.95,
-               sample: int = 64, seed: int = 11) -> DataFrame:
-    """Approximate store-scoped top-k by inner product (an inverted-file index built with
-    DataFrame joins and the blocked kernel of :func:`scoped_knn`).
-
-    1. Each store with n items gets ceil(n / cell_size) cell centres, drawn uniformly from its
-       items by a seeded hash.
-    2. Items join their nearest centre (L2), found as a top-1 inner product of the augmented
-       vectors [x, 1] . [c, -|c|^2 / 2]; each cell records its radius r = max |x - c|.
-    3. A query visits cells in the order of their bounds q . c + |q| r. How many it takes is measured:
-       up to ``sample`` queries of every store are answered exactly, and the store's probe count is the
-       smallest that finds the share ``recall`` of their neighbours. Further cells are added until
-       the probed ones hold at least k items.
-    4. The probed cells are searched exactly (scope = cell) and the per-cell winners merged.
+@dataclass(frozen=True)
+class VectorIndex:
+    """An inverted-file index of the items of many stores. ``members`` has every item with its cell (store, cell, item,
+    vector), and ``cells`` every cell with its centre, radius and number of members. A cell is named by the item
+    that was its centre when it was made."""
+    members: DataFrame
+    cells: DataFrame
+    cell_size: int
 
-    Scores are exact dot products; only the candidate set is approximate. Where vectors do not
-    cluster, the measured probe count grows towards all cells instead of recall falling.
-    """
+    def write(self, folder: str) -> None:
+        """Store the index in a new folder."""
+        self.members.write.parquet(f"{folder}/members")
+        self.cells.withColumn("cell_size", F.lit(self.cell_size)).write.parquet(f"{folder}/cells")
+
+
+def read_index(spark: SparkSession, folder: str) -> VectorIndex:
+    """An index as :meth:`VectorIndex.write` stored it."""
+    cells = spark.read.parquet(f"{folder}/cells")
+    size = cells.agg(F.max("cell_size")).first()[0] or 1024
+    return VectorIndex(spark.read.parquet(f"{folder}/members"), cells.drop("cell_size"), size)
+
+
+def _assign(items: DataFrame, centres: DataFrame) -> DataFrame:
+    """Rows (store, cell, item, vector, distance): items with their nearest centre (L2), found as the top-1 inner product
+    of the augmented vectors [x, 1] . [c, -|c|^2 / 2]."""
+    aug_items = items.select(F.col("item").cast("string").alias("user"), "store",
+                             F.concat("vector", F.array(F.lit(1.0))).alias("vector"))
+    aug_centres = centres.select("store", F.col("cell").alias("item"),
+                                 F.concat("vector", F.array(-_sq_norm(F.col("vector")) / 2)).alias("vector"))
+    nearest = scoped_knn(aug_items, aug_centres, 1).select(F.col("user").cast("long").alias("item"), "store", F.col("item").alias("cell"))
+    away = F.sqrt(_sq_norm(F.zip_with("vector", "c", lambda a, b: a - b)))
+    return _materialise(nearest.join(items, ["store", "item"])
+                        .join(centres.select("store", "cell", F.col("vector").alias("c")), ["store", "cell"])
+                        .select("store", "cell", "item", "vector", away.alias("distance")))
+
+
+def _measured(assigned: DataFrame) -> DataFrame:
+    return assigned.groupBy("store", "cell").agg(F.max("distance").alias("radius"), F.count(F.lit(1)).alias("members"))
+
+
+def build_index(items: DataFrame, cell_size: int = 1024, seed: int = 11) -> VectorIndex:
+    """Index (store, item, vector) rows. A store with n items gets ceil(n / cell_size) cell centres, drawn uniformly from
+    its items by a seeded hash; every item joins the nearest one."""
     sizes = items.groupBy("store").agg(F.count(F.lit(1)).alias("_n"))
     it = items.select("store", "item", _as_double("vector").alias("vector"))
     ranked = it.join(sizes, "store").withColumn("_u", uniform(seed, F.col("item")))
     centres = top_k(ranked, "store", [F.col("_u"), F.col("item")], None, "_r").where(
         F.col("_r") <= F.ceil(F.col("_n") / F.lit(cell_size)))
     centres = _materialise(centres.select("store", F.col("item").alias("cell"), "vector"))
-    # nearest centre per item: top-1 of [x, 1] . [c, -|c|^2/2]
-    aug_items = it.select(F.col("item").cast("string").alias("user"), "store",
-                          F.concat("vector", F.array(F.lit(1.0))).alias("vector"))
-    aug_centres = centres.select("store", F.col("cell").alias("item"),
-                                 F.concat("vector", F.array(-_sq_norm(F.col("vector")) / 2)).alias("vector"))
-    assigned = scoped_knn(aug_items, aug_centres, 1).select(
-        F.col("user").cast("long").alias("item"), "store", F.col("item").alias("cell"))
-    members = _materialise(assigned.join(it, ["store", "item"]).join(
-        centres.select("store", "cell", F.col("vector").alias("c")), ["store", "cell"]))
-    diff = F.zip_with("vector", "c", lambda a, b: a - b)
-    cells = members.groupBy("store", "cell").agg(
-        F.max(F.sqrt(_sq_norm(diff))).alias("radius"), F.count(F.lit(1)).alias("members"))
-    cells = _materialise(cells.join(centres, ["store", "cell"]))
+    assigned = _assign(it, centres)
+    cells = _materialise(_measured(assigned).join(centres, ["store", "cell"]))
+    return VectorIndex(assigned.drop("distance"), cells, cell_size)
+
+
+def extend_index(index: VectorIndex, items: DataFrame, seed: int = 11) -> tuple[VectorIndex, DataFrame]:
+    """The index with those ``items`` that it doesn't hold yet, and the rows (store, item) that were given a cell for it.
+
+    New items join the nearest cell of their store; what is indexed already is neither read again by the search for
+    cells nor moved. Only stores that are new, or hold over twice ``cell_size`` items a cell by now, are indexed
+    afresh. Items that are no longer wanted stay until the index is built anew."""
+    held = index.members.select("store", "item")
+    new = _materialise(items.select("store", "item", _as_double("vector").alias("vector")).join(held, ["store", "item"], "left_anti"))
+    grown = (new.groupBy("store").agg(F.count(F.lit(1)).alias("more"))
+             .join(index.cells.groupBy("store").agg(F.sum("members").alias("n"), F.count(F.lit(1)).alias("n_cells")), "store", "left"))
+    afresh = _materialise(grown.where(F.col("n").isNull() | (F.col("n") + F.col("more") > 2 * index.cell_size * F.col("n_cells"))).select("store"))
+    columns = ["store", "item", "vector"]
+    rebuilt = build_index(new.join(afresh, "store", "left_semi").select(*columns)
+                          .unionByName(index.members.join(afresh, "store", "left_semi").select(*columns)), index.cell_size, seed)
+    added = _assign(new.join(afresh, "store", "left_anti"), index.cells)
+    kept_cells = index.cells.join(afresh, "store", "left_anti")
+    cells = (kept_cells.join(_measured(added).select("store", "cell", F.col("radius").alias("r"), F.col("members").alias("m")), ["store", "cell"], "left")
+             .select("store", "cell", F.greatest("radius", "r").alias("radius"), (F.col("members") + F.coalesce("m", F.lit(0))).alias("members"), "vector"))
+    members = index.members.join(afresh, "store", "left_anti").unionByName(added.drop("distance")).unionByName(rebuilt.members)
+    return (VectorIndex(members, _materialise(cells.unionByName(rebuilt.cells)), index.cell_size),
+            added.select("store", "item").unionByName(rebuilt.members.select("store", "item")))
+
+
+def search_index(index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.95, sample: int = 64, seed: int = 11) -> DataFrame:
+    """Approximate top-k items by inner product within each query's store.
+
+    A query visits cells in the order of the highest score they could hold, q . c + |q| r. How many it takes is
+    measured: up to ``sample`` queries of every store are answered exactly, and the store's probe count is the
+    smallest that finds the share ``recall`` of their neighbours. Further cells are added until the probed ones hold
+    at least k items. These are searched exactly and their winners merged."""
+    members, cells = index.members, index.cells
     most = cells.groupBy("store").count().agg(F.max("count")).first()[0] or 1
 
     q = _materialise(queries.select("user", "store", _as_double("vector").alias("vector")))
     split = cells.groupBy("store").count().where("count > 1")  # elsewhere there is one cell to probe
     tried = top_k(q.join(split, "store", "left_semi").withColumn("_u", uniform(seed, F.col("user"))), "store",
                   ["_u", "user"], sample, "_r").select(*q.columns)
-    wanted = scoped_knn(tried, it, k).join(members.select("store", "item", "cell"), ["store", "item"])
+    wanted = scoped_knn(tried, members.join(tried.select("store").distinct(), "store", "left_semi"), k).join(members.select("store", "item", "cell"), ["store", "item"])
     depth = wanted.join(_cell_order(tried, cells, most), ["user", "store", "cell"])
     enough = _materialise(depth.groupBy("store").agg(F.percentile("probe", F.lit(recall)).alias("p"))
                           .select("store", F.ceil("p").alias("probes")))
@@ -276,10 +326,20 @@ def scoped_ann(queries: DataFrame, items: DataFrame, k: int, cell_size: int = 10
     w = Window.partitionBy("user", "store").orderBy("probe").rowsBetween(Window.unboundedPreceding, -1)
     probes = probes.withColumn("_before", F.coalesce(F.sum("members").over(w), F.lit(0))).join(enough, "store", "left")
     probes = _materialise(probes.where((F.col("probe") <= F.coalesce("probes", F.lit(1))) | (F.col("_before") < k)))
-    # exact search inside each probed cell (a cell is named by its centre item), then merge per (user, store)
-    asked = probes.join(q, ["user", "store"]).select("user", F.col("cell").alias("store"), "vector")
-    found = scoped_knn(asked, members.select(F.col("cell").alias("store"), "item", "vector"), k).select(
-        "user", F.col("store").alias("cell"), "item", "score")
-    found = found.join(cells.select("cell", "store"), "cell")
+    # exact search inside each probed cell, then merge per (user, store)
+    number = F.xxhash64("store", "cell")
+    asked = probes.join(q, ["user", "store"]).select("user", number.alias("store"), "vector")
+    found = scoped_knn(asked, members.select(number.alias("store"), "item", "vector"), k).withColumnRenamed("store", "number")
+    found = found.join(cells.select(number.alias("number"), "store"), "number")
     best = top_k(found, ["user", "store"], [F.col("score").desc(), F.col("item").asc()], k)
     return best.select("user", "store", "item", F.col("rank").cast("int").alias("rank"), "score")
+
+
+def scoped_ann(queries: DataFrame, items: DataFrame, k: int, cell_size: int = 1024, recall: float = 0.95,
+               sample: int = 64, seed: int = 11) -> DataFrame:
+    """Approximate store-scoped top-k by inner product: :func:`build_index` and :func:`search_index` in one go.
+
+    Scores are exact dot products; only the candidate set is approximate. Where vectors do not
+    cluster, the measured probe count grows towards all cells instead of recall falling.
+    """
+    return search_index(build_index(items, cell_size, seed), queries, k, recall, sample, seed)

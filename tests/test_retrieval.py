@@ -1,5 +1,6 @@
 """Exact and approximate store-scoped search."""
 
+import collections
 import random
 
 import numpy as np
@@ -88,3 +89,31 @@ def test_blocks_fill_tasks_evenly_and_tasks_grow_with_the_work(spark, monkeypatc
         assert blocks.count() == sum(-(-nq // 1000) * -(-ni // 2000) for _, nq, ni in rows)
         tasks.append(n)
     assert 9 * tasks[0] < tasks[1] < 11 * tasks[0]
+
+
+def test_a_stored_index_takes_in_only_new_items(spark, tmp_root):
+    q, it = _random_data(spark, n_items=1200)
+    late = (F.col("item") % 10 == 0) & (F.col("item") >= 200)
+    OV.build_index(it.where(~late), cell_size=60).write(f"{tmp_root}/first")
+    first = OV.read_index(spark, f"{tmp_root}/first")
+    # store 3 is new, and its first item has the id of a cell of store 1
+    twin = first.cells.where("store = 1").first().cell
+    more = it.unionByName(it.where((F.col("item") < 40) | (F.col("item") == twin)).withColumn("store", F.lit(3).cast("long")))
+    index, added = OV.extend_index(first, more)
+    assert {tuple(r) for r in added.collect()} == {tuple(r) for r in more.where(late | (F.col("store") == 3)).select("store", "item").collect()}
+    before = {(r.store, r.item): r.cell for r in first.members.collect()}
+    after = {(r.store, r.item): r.cell for r in index.members.collect()}
+    assert len(after) == index.members.count() == more.count() and all(after[key] == cell for key, cell in before.items())
+    assert {(r.store, r.cell): r.members for r in index.cells.collect()} == collections.Counter((s, c) for (s, _), c in after.items())
+    q = q.unionByName(q.where("store = 1").withColumn("store", F.lit(3).cast("long")))
+    exact = {(r.user, r.store, r.item) for r in OV.scoped_knn(q, more, 10).collect()}
+    got = [(r.user, r.store, r.item) for r in OV.search_index(index, q, 10).collect()]
+    assert len(got) == len(set(got)) == len(exact) and len(exact & set(got)) >= 0.9 * len(exact)
+    assert OV.extend_index(index, more)[1].count() == 0
+
+
+def test_a_store_that_outgrows_its_cells_is_indexed_afresh(spark):
+    _, it = _random_data(spark, n_items=1200)
+    small = OV.build_index(it.where("item < 100"), cell_size=50)
+    index, added = OV.extend_index(small, it)
+    assert added.count() == index.members.count() == 1200 and index.cells.count() == 2 * 12
