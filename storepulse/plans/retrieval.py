@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions import vectors as FV
-from storepulse.functions.ranking import non_empty
+from storepulse.functions.ranking import event_is, non_empty
 from storepulse.operators import candidates as C
 from storepulse.operators import evaluation as E
 from storepulse.operators import features as OF
 from storepulse.operators import vectors as OV
+from storepulse.operators.audiences import lookalikes
 from storepulse.plans.common import DEFAULT_DAY, actions, catalog_day, catalog_items, clicks
 from storepulse.sources import sinks
 from storepulse.sources.tables import as_date, read_table, scan_days
@@ -248,3 +249,10 @@ def user_candidate_documents(spark: SparkSession, root: str, day=DEFAULT_DAY, k:
     if publish_root:
         sinks.publish_snapshot(docs.select("document"), publish_root, name, day)
     return docs
+
+
+def store_lookalike_audience(spark: SparkSession, root: str, version: str = "v1", n: int = 100) -> DataFrame:
+    """For every store the n users most like its buyers who haven't ordered there yet, as an audience for its ads."""
+    buyers = (actions(spark, root).where(event_is("event_type", "order") & non_empty("user") & F.col("store").isNotNull())
+              .select("store", "user").distinct())
+    return lookalikes(buyers, user_vectors(spark, root, version), n, DIM)

@@ -28,6 +28,8 @@ from storepulse.streaming.tables import DayTable, row_digest, run_to_end, table_
 _SESSIONS = ("dt date, user string, session int, start_ts timestamp_ntz, end_ts timestamp_ntz, events bigint, "
              "items bigint, seen array<bigint>")
 _PROMO_CLICKS = "dt date, store bigint, item bigint, clicks bigint"
+_AD_TIMES = ("dt date, request string, store bigint, slot int, viewed_at timestamp_ntz, pctr double, "
+             "clicks array<timestamp_ntz>")
 _SLOT_TOTALS = "dt date, store bigint, slot int, views bigint, clicks bigint, charge double"
 
 
@@ -121,3 +123,38 @@ def streaming_ad_slot_totals(spark: SparkSession, root: str, target: str | None
     if rejected:
         return spark.read.schema(s.schema).parquet(bad_path)
     return table.read(spark).withColumn("ctr", F.when(F.col("views") > 0, F.col("clicks") / F.col("views")))
+
+
+def _first_views_and_clicks(current: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored times of each shown ad with those of new rows. Rows that come again change nothing."""
+    return current.unionByName(new).groupBy("dt", "request", "store", "slot").agg(
+        F.min("viewed_at").alias("viewed_at"), F.min("pctr").alias("pctr"),
+        F.array_distinct(F.flatten(F.collect_set("clicks"))).alias("clicks"))
+
+
+def streaming_ctr_samples(spark: SparkSession, root: str, window_seconds: int = 60, complete_until=None,
+                          target: str | None = None, checkpoint: str | None = None,
+                          files_per_trigger: int | None = None) -> DataFrame:
+    """Every ad view (request, store, slot) labelled by whether a click follows within ``window_seconds``, while the ad log
+    streams in.
+
+    The table holds the times of views and clicks by day, and samples are derived from it on reading. So a late row
+    of any age, such as an earlier view, also corrects samples that were handed out before. ``complete_until`` is the
+    time up to which the log has arrived: views without a click wait until their window has passed by then. By
+    default the log has ended and all windows are closed."""
+    target, checkpoint = _folders(spark, target, checkpoint, "stream_ctr_samples")
+    view, click = F.col("act") == AD_VIEW, F.col("act") == AD_CLICK
+    rows = table_stream(spark, root, "ad_log", files_per_trigger).where(view | click).select(
+        "dt", "request", "store", "slot", F.when(view, F.col("ts").cast("timestamp_ntz")).alias("viewed_at"), F.when(view, F.col("pctr")).alias("pctr"),
+        F.when(click, F.array(F.col("ts").cast("timestamp_ntz"))).otherwise(F.array().cast("array<timestamp_ntz>")).alias("clicks"))
+    table = DayTable(target, checkpoint + "/staged", _AD_TIMES, _first_views_and_clicks)
+    run_to_end(_keep_up(rows, table, checkpoint + "/progress"))
+    # a click after midnight is stored with another day than its view
+    shown = _first_views_and_clicks(table.read(spark).withColumn("dt", F.lit(None).cast("date")), spark.createDataFrame([], _AD_TIMES))
+    closes = F.col("viewed_at") + F.make_dt_interval(secs=F.lit(window_seconds))
+    clicked = F.array_min(F.filter("clicks", lambda t: (t >= F.col("viewed_at")) & (t <= closes)))
+    samples = shown.where("viewed_at is not null").select(
+        "request", "store", "slot", "viewed_at", "pctr", clicked.alias("clicked_at"), clicked.isNotNull().cast("int").alias("label"))
+    if complete_until is None:
+        return samples
+    return samples.where((F.col("label") == 1) | (closes < F.lit(str(complete_until)).cast("timestamp_ntz")))
