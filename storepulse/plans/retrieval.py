@@ -17,6 +17,7 @@ from storepulse.operators import features as OF
 from storepulse.operators import vectors as OV
 from storepulse.operators.audiences import lookalikes
 from storepulse.plans.common import DEFAULT_DAY, actions, catalog_day, catalog_items, clicks
+from storepulse.session import materialise
 from storepulse.sources import sinks
 from storepulse.sources.tables import as_date, read_table, scan_days
 
@@ -60,11 +61,22 @@ def store_scoped_ann(spark: SparkSession, root: str, day=DEFAULT_DAY, version: s
     return OV.scoped_ann(q, item_vectors(spark, root, version), k, cell_size, recall)
 
 
-def user_store_recommendations(spark: SparkSession, root: str, day=DEFAULT_DAY, version: str = "v1",
-                               k: int = 50, n_stores: int = 3, target: str | None = None) -> DataFrame:
+def neighbours_of_days(spark: SparkSession, root: str, days, version: str = "v1", k: int = 50) -> DataFrame:
+    """:func:`store_scoped_knn` of several days in one search, as a stored table with every (user, store) of any of them."""
+    pairs = reduce(DataFrame.unionByName, [user_store_queries(spark, root, d) for d in days]).distinct()
+    return materialise(OV.scoped_knn(pairs.join(user_vectors(spark, root, version), "user"), item_vectors(spark, root, version), k), "neighbours")
+
+
+def user_store_recommendations(spark: SparkSession, root: str, day=DEFAULT_DAY, version: str = "v1", k: int = 50,
+                               n_stores: int = 3, target: str | None = None, neighbours: DataFrame | None = None) -> DataFrame:
     """Per user, the best stores by the mean score of their retrieved items, each with its
-    retrieved items. With ``target``, writes partition (dt = day, version)."""
-    out = OV.recommend(store_scoped_knn(spark, root, day, version, k), n_stores)
+    retrieved items. With ``target``, writes partition (dt = day, version). ``neighbours`` of
+    :func:`neighbours_of_days` save the search where several days are done at a time."""
+    if neighbours is None:
+        neighbours = store_scoped_knn(spark, root, day, version, k)
+    else:
+        neighbours = neighbours.join(user_store_queries(spark, root, day), ["user", "store"], "left_semi")
+    out = OV.recommend(neighbours, n_stores)
     if target:
         sinks.write_partition(out, target, {"dt": as_date(day), "version": version})
     return out
@@ -130,9 +142,15 @@ def embedding_version_comparison(spark: SparkSession, root: str, day="2026-11-29
              .join(in_all(users, ["user"]), "user", "left_semi").join(compared, ["store", "item"], "left_semi"))
     asked = truth.select("user", "store").distinct()
     pair = F.struct("user", "store").alias("user")
+    # one search for all versions, each in scopes of its own
+    n = len(versions)
+    scoped = lambda tables: reduce(DataFrame.unionByName, [
+        t.withColumn("store", F.col("store") * n + i) for i, t in enumerate(tables)])
+    lists = materialise(OV.scoped_knn(scoped(asked.join(users[v], "user") for v in versions),
+                                      scoped(items[v].join(compared, ["store", "item"], "left_semi") for v in versions), max(ks)), "versions")
     out = []
-    for v in versions:
-        found = OV.scoped_knn(asked.join(users[v], "user"), items[v].join(compared, ["store", "item"], "left_semi"), max(ks))
+    for i, v in enumerate(versions):
+        found = lists.where(F.pmod("store", F.lit(n)) == i).withColumn("store", F.floor((F.col("store") - i) / n))
         metrics = E.ranking_metrics(found.select(pair, F.col("rank").alias("pos"), "item"), truth.select(pair, "item"),
                                     ks, users="truth", ideal="relevant")
         out.append(metrics.select(F.lit(v).alias("version"), "k", F.col("users").alias("pairs"), "hit_rate", "precision",
@@ -230,12 +248,13 @@ def embedding_ingest(spark: SparkSession, root: str, day="2026-11-28", version:
 
 
 def user_candidate_documents(spark: SparkSession, root: str, day=DEFAULT_DAY, k: int = 20, version: str = "v1",
-                             publish_root: str | None = None, name: str = "user_candidates") -> DataFrame:
+                             publish_root: str | None = None, name: str = "user_candidates",
+                             neighbours: DataFrame | None = None) -> DataFrame:
     """One JSON document per user merging two candidate channels: ``vector`` (the day's
     store recommendations, in store then item rank order) and ``history`` (the user's recent
     click sequence, newest first, score 1.0). Each channel keeps its first k distinct items.
     With ``publish_root`` the documents are published as the day's text snapshot."""
-    recs = user_store_recommendations(spark, root, day, version)
+    recs = user_store_recommendations(spark, root, day, version, neighbours=neighbours)
     vec = recs.select(F.col("user").alias("key"), F.lit("vector").alias("channel"), "item", "score",
                       (F.col("store_rank").cast("long") * F.lit(1 << 32) + F.col("rank")).alias("ord"))
     acts = clicks(actions(spark, root)).where((F.col("dt") <= F.lit(as_date(day))) & non_empty("user"))
