@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +78,11 @@ def normalize_scores(df: DataFrame, by, x: str, method: str) -> DataFrame:
     return df.withColumn("score", score)
 
 
+def matrix(vectors: pa.Array) -> np.ndarray:
+    """The rows of a column of vectors of one length, in double precision."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(vectors), -1)
+
+
 _KNN_SCHEMA = T.StructType([
     T.StructField("user", T.StringType()), T.StructField("store", T.LongType()),
     T.StructField("item", T.LongType()), T.StructField("score", T.DoubleType()),
