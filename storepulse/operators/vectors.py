@@ -6,11 +6,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storepulse.functions import vectors as V
 from storepulse.functions.random import uniform
@@ -83,53 +81,51 @@ def matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
-_KNN_SCHEMA = T.StructType([
-    T.StructField("user", T.StringType()), T.StructField("store", T.LongType()),
-    T.StructField("item", T.LongType()), T.StructField("score", T.DoubleType()),
-])
+_KNN_SCHEMA = "user string, store long, item long, score double"
 
 
 def _block_top_k(k: int):
     """Kernel for the blocks of one task: for every block (a slice of a large store or a whole small
     one), score queries against items with one matrix product and keep each query's k best (ties to
     the lower item)."""
-    def one_store(store, q: pd.DataFrame, it: pd.DataFrame, out_u, out_s, out_i, out_v):
-        it = it.sort_values("item", kind="stable")
-        items = it["item"].to_numpy()
-        imat = np.stack(it["vector"].to_numpy()).astype(np.float64)
-        qmat = np.stack(q["vector"].to_numpy()).astype(np.float64)
-        kk = min(k, len(items))
-        users = q["user"].to_numpy()
+    def products(left: np.ndarray, right: np.ndarray, row: np.ndarray, col: np.ndarray) -> np.ndarray:
+        some = (slice(i, i + 65536) for i in range(0, len(row), 65536))
+        return np.concatenate([(left[row[s]] * right[col[s]]).sum(axis=1) for s in some])
+
+    def one_block(qmat: np.ndarray, imat: np.ndarray):
+        """Yield (row, col, score) of the best items, which are in order of their ids."""
+        n, kk = len(imat), min(k, len(imat))
         # a matrix product may round equal vectors differently by position, so it only finds the
         # candidates; these are scored again in one summation order, and equal vectors tie
         slack = 1e-12 * np.linalg.norm(qmat, axis=1) * np.linalg.norm(imat, axis=1).max()
-        for start in range(0, len(q), 128):
+        for start in range(0, len(qmat), 128):
             chunk = slice(start, start + 128)
             rough = qmat[chunk] @ imat.T
-            least = np.partition(rough, len(items) - kk, axis=1)[:, len(items) - kk] - slack[chunk]
+            least = np.partition(rough, n - kk, axis=1)[:, n - kk] - slack[chunk]
             row, col = np.nonzero(rough >= least[:, None])
-            score = (qmat[chunk][row] * imat[col]).sum(axis=1)
-            order = np.lexsort((-score, row))  # stable, so equal scores stay in item order
-            row, col, score = row[order], col[order], score[order]
-            first = np.arange(len(row)) - np.searchsorted(row, row) < kk
-            out_u.append(users[chunk][row[first]])
-            out_i.append(items[col[first]])
-            out_v.append(score[first])
-            out_s.append(np.full(int(first.sum()), store, dtype=np.int64))
-
-    def run(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
-        out_u, out_s, out_i, out_v = [], [], [], []
-        if not q.empty and not it.empty:
-            by_block = dict(tuple(it.groupby(["store", "qb", "ib"], sort=False)))
-            for block, qg in q.groupby(["store", "qb", "ib"], sort=False):
-                ig = by_block.get(block)
-                if ig is not None:
-                    one_store(int(block[0]), qg, ig, out_u, out_s, out_i, out_v)
-        if not out_u:
-            return pd.DataFrame({"user": pd.Series([], dtype=object), "store": pd.Series([], dtype="int64"),
-                                 "item": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")})
-        return pd.DataFrame({"user": np.concatenate(out_u), "store": np.concatenate(out_s),
-                             "item": np.concatenate(out_i), "score": np.concatenate(out_v)})
+            if len(row):
+                score = products(qmat[chunk], imat, row, col)
+                order = np.lexsort((-score, row))  # stable, so equal scores stay in item order
+                row, col, score = row[order], col[order], score[order]
+                first = np.arange(len(row)) - np.searchsorted(row, row) < kk
+                yield row[first] + start, col[first], score[first]
+
+    def run(q: pa.Table, it: pa.Table) -> pa.Table:
+        at, found, scores = [], [], []
+        if len(q) and len(it):
+            q, it = q.sort_by("block").combine_chunks(), it.sort_by([("block", "ascending"), ("item", "ascending")]).combine_chunks()
+            asked, held = q["block"].to_numpy(), it["block"].to_numpy()
+            qmat, imat = matrix(q["vector"].combine_chunks()), matrix(it["vector"].combine_chunks())
+            both = np.intersect1d(asked, held)
+            ends = (np.searchsorted(blocks, both, side) for blocks in (asked, held) for side in ("left", "right"))
+            for q0, q1, i0, i1 in zip(*ends):
+                for row, col, score in one_block(qmat[q0:q1], imat[i0:i1]):
+                    at.append(row + q0)
+                    found.append(col + i0)
+                    scores.append(score)
+        rows, items = (pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (at, found))
+        score = pa.array(np.concatenate(scores) if scores else [], pa.float64())
+        return pa.table([q["user"].take(rows), q["store"].take(rows), it["item"].take(items), score], names=["user", "store", "item", "score"])
     return run
 
 
@@ -143,7 +139,7 @@ COST_SLICES = 256
 def blocks_by_cost(sizes: DataFrame, query_block: int, item_block: int, least_tasks: int) -> tuple[DataFrame, int]:
     """Deal the blocks of all stores to tasks of even cost. ``sizes`` has (store, nq, ni), the numbers of queries and items.
 
-    Returns rows (store, qb, ib, n_qb, n_ib, cost, task) and the number of tasks, which grows with the total cost. Blocks
+    Returns rows (store, qb, ib, block, n_qb, n_ib, cost, task), where ``block`` is a number of its own for each, and the number of tasks, which grows with the total cost. Blocks
     are laid end to end on a line of cost that is cut into equal shares, so a task gets at most one block more than
     its share. ``task`` is a key that Spark's hash partitioning sends to a partition of its own."""
     n = sizes.select("store", F.ceil(F.col("nq") / query_block).alias("n_qb"), F.ceil(F.col("ni") / item_block).alias("n_ib"),
@@ -151,7 +147,7 @@ def blocks_by_cost(sizes: DataFrame, query_block: int, item_block: int, least_ta
     cost = F.ceil(F.col("q") * F.col("i") + ROW_COST * (F.col("q") + F.col("i")))
     each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     units = materialise(n.withColumn("cost", cost).withColumn("qb", each("n_qb")).withColumn("ib", each("n_ib"))
-                        .select("store", "qb", "ib", "n_qb", "n_ib", "cost",
+                        .select("store", "qb", "ib", F.monotonically_increasing_id().alias("block"), "n_qb", "n_ib", "cost",
                                 F.pmod(F.xxhash64("store", "qb", "ib"), F.lit(COST_SLICES)).alias("slice")), "knn-blocks")
     total = units.agg(F.sum("cost")).first()[0] or 1
     tasks = max(least_tasks, -(-total // TASK_COST))
@@ -165,7 +161,7 @@ def blocks_by_cost(sizes: DataFrame, query_block: int, item_block: int, least_ta
     tries = units.sparkSession.range(tasks * (20 + int(tasks).bit_length()))
     keys = tries.groupBy(F.pmod(F.hash("id"), F.lit(tasks)).cast("long").alias("place")).agg(F.min("id").alias("task"))
     task = F.coalesce("task", -1 - F.col("place")).alias("task")
-    return place.join(keys, "place", "left").select("store", "qb", "ib", "n_qb", "n_ib", "cost", task), int(tasks)
+    return place.join(keys, "place", "left").select("store", "qb", "ib", "block", "n_qb", "n_ib", "cost", task), int(tasks)
 
 
 def scoped_knn(queries: DataFrame, items: DataFrame, k: int, query_block: int = 2048,
@@ -187,16 +183,16 @@ def scoped_knn(queries: DataFrame, items: DataFrame, k: int, query_block: int =
              .join(it.groupBy("store").agg(F.count(F.lit(1)).alias("ni")), "store"))
     blocks, tasks = blocks_by_cost(sizes, query_block, item_block, 2 * queries.sparkSession.sparkContext.defaultParallelism)
     counts = blocks.where("qb = 0 and ib = 0").select("store", "n_qb", "n_ib")
-    deal = blocks.select("store", "qb", "ib", "task")
+    deal = blocks.select("store", "qb", "ib", "block", "task")
     qb = (q.join(counts, "store").withColumn("qb", F.pmod(F.xxhash64("user"), F.col("n_qb")))
-          .join(deal, ["store", "qb"]).select("task", "store", "qb", "ib", "user", "vector"))
+          .join(deal, ["store", "qb"]).select("task", "block", "store", "user", "vector"))
     ib = (it.join(counts, "store").withColumn("ib", F.pmod(F.xxhash64("item"), F.col("n_ib")))
-          .join(deal, ["store", "ib"]).select("task", "store", "qb", "ib", "item", "vector"))
+          .join(deal, ["store", "ib"]).select("task", "block", "item", "vector"))
     # Blocks are small in bytes but heavy in compute, so adaptive coalescing (which sizes by
     # bytes) would pack many into one task; an explicit partition count keeps them spread.
     partial = (qb.repartition(tasks, "task").groupBy("task")
                .cogroup(ib.repartition(tasks, "task").groupBy("task"))
-               .applyInPandas(_block_top_k(k), _KNN_SCHEMA))
+               .applyInArrow(_block_top_k(k), _KNN_SCHEMA))
     ranked = top_k(partial, ["user", "store"], [F.col("score").desc(), F.col("item").asc()], k)
     return ranked.select("user", "store", "item", F.col("rank").cast("int").alias("rank"), "score")
 

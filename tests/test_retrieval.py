@@ -117,3 +117,14 @@ def test_a_store_that_outgrows_its_cells_is_indexed_afresh(spark):
     small = OV.build_index(it.where("item < 100"), cell_size=50)
     index, added = OV.extend_index(small, it)
     assert added.count() == index.members.count() == 1200 and index.cells.count() == 2 * 12
+
+
+def test_many_small_stores_in_a_task(spark):
+    rng = np.random.default_rng(8)
+    items = [(s, 10 * s + i, rng.normal(size=4).tolist()) for s in range(300) for i in range(1 + s % 4)]
+    queries = [(f"u{u}", s, rng.normal(size=4).tolist()) for s in range(300) for u in range(s % 3)]
+    want = {(u, s, i) for u, s, q in queries
+            for _, i in sorted((-float(np.dot(q, v)), i) for t, i, v in items if t == s)[:2]}
+    got = OV.scoped_knn(spark.createDataFrame(queries, "user string, store long, vector array<double>"),
+                        spark.createDataFrame(items, "store long, item long, vector array<double>"), 2).collect()
+    assert len(got) == len(want) and {(r.user, r.store, r.item) for r in got} == want
