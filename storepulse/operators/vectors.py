@@ -129,22 +129,24 @@ def _block_top_k(k: int):
     return run
 
 
-#: Work of one task in products of two vectors, and what handling a row costs in the same unit. Together they
-#: bound the rows of a task.
+#: Work of one task in products of two vectors, and what handling a row and a result cost in the same unit. Together
+#: they bound the rows that a task takes and returns.
 TASK_COST = 1 << 26
 ROW_COST = 1000
+RESULT_COST = 128
 COST_SLICES = 256
 
 
-def blocks_by_cost(sizes: DataFrame, query_block: int, item_block: int, least_tasks: int) -> tuple[DataFrame, int]:
-    """Deal the blocks of all stores to tasks of even cost. ``sizes`` has (store, nq, ni), the numbers of queries and items.
+def blocks_by_cost(sizes: DataFrame, query_block: int, item_block: int, least_tasks: int, k: int = 0) -> tuple[DataFrame, int]:
+    """Deal the blocks of all stores to tasks of even cost. ``sizes`` has (store, nq, ni), the numbers of queries and items,
+    and every query gets up to ``k`` results from a block.
 
     Returns rows (store, qb, ib, block, n_qb, n_ib, cost, task), where ``block`` is a number of its own for each, and the number of tasks, which grows with the total cost. Blocks
     are laid end to end on a line of cost that is cut into equal shares, so a task gets at most one block more than
     its share. ``task`` is a key that Spark's hash partitioning sends to a partition of its own."""
     n = sizes.select("store", F.ceil(F.col("nq") / query_block).alias("n_qb"), F.ceil(F.col("ni") / item_block).alias("n_ib"),
                      (F.col("nq") / F.ceil(F.col("nq") / query_block)).alias("q"), (F.col("ni") / F.ceil(F.col("ni") / item_block)).alias("i"))
-    cost = F.ceil(F.col("q") * F.col("i") + ROW_COST * (F.col("q") + F.col("i")))
+    cost = F.ceil(F.col("q") * F.col("i") + ROW_COST * (F.col("q") + F.col("i")) + RESULT_COST * F.col("q") * F.least("i", F.lit(k)))
     each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     units = materialise(n.withColumn("cost", cost).withColumn("qb", each("n_qb")).withColumn("ib", each("n_ib"))
                         .select("store", "qb", "ib", F.monotonically_increasing_id().alias("block"), "n_qb", "n_ib", "cost",
@@ -181,7 +183,7 @@ def scoped_knn(queries: DataFrame, items: DataFrame, k: int, query_block: int =
     it = items.select(*[F.col(c).alias(c) for c in ("store", "item", "vector")])
     sizes = (q.groupBy("store").agg(F.count(F.lit(1)).alias("nq"))
              .join(it.groupBy("store").agg(F.count(F.lit(1)).alias("ni")), "store"))
-    blocks, tasks = blocks_by_cost(sizes, query_block, item_block, 2 * queries.sparkSession.sparkContext.defaultParallelism)
+    blocks, tasks = blocks_by_cost(sizes, query_block, item_block, 2 * queries.sparkSession.sparkContext.defaultParallelism, k)
     counts = blocks.where("qb = 0 and ib = 0").select("store", "n_qb", "n_ib")
     deal = blocks.select("store", "qb", "ib", "block", "task")
     qb = (q.join(counts, "store").withColumn("qb", F.pmod(F.xxhash64("user"), F.col("n_qb")))

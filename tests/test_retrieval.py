@@ -91,6 +91,15 @@ def test_blocks_fill_tasks_evenly_and_tasks_grow_with_the_work(spark, monkeypatc
     assert 9 * tasks[0] < tasks[1] < 11 * tasks[0]
 
 
+def test_results_of_a_task_are_bounded(spark):
+    # many queries with few items each: next to no products, but 50 results for every query
+    sizes = spark.range(400).select(F.col("id").alias("store"), F.lit(20_000).cast("long").alias("nq"), F.lit(60).cast("long").alias("ni"))
+    blocks, n = OV.blocks_by_cost(sizes, 2048, 8192, 4, k=50)
+    results = blocks.groupBy("task").agg(F.sum(F.lit(50 * 2000)).alias("n")).agg(F.max("n")).first()[0]
+    assert results <= OV.TASK_COST / OV.RESULT_COST + 50 * 2000
+    assert blocks.agg(F.count_distinct("block")).first()[0] == 400 * 10
+
+
 def test_a_stored_index_takes_in_only_new_items(spark, tmp_root):
     q, it = _random_data(spark, n_items=1200)
     late = (F.col("item") % 10 == 0) & (F.col("item") >= 200)
