@@ -199,12 +199,17 @@ def scoped_knn(queries: DataFrame, items: DataFrame, k: int, query_block: int =
     return ranked.select("user", "store", "item", F.col("rank").cast("int").alias("rank"), "score")
 
 
-def recommend(neighbours: DataFrame, n_stores: int = 3) -> DataFrame:
-    """Rank each user's stores by the mean score of their retrieved items and keep n_stores."""
-    means = neighbours.groupBy("user", "store").agg(F.avg("score").alias("mean"))
-    ranked = top_k(means, "user", [F.col("mean").desc(), F.col("store").asc()], n_stores, "store_rank")
-    return (neighbours.join(ranked.select("user", "store", "store_rank"), ["user", "store"])
-            .select("user", F.col("store_rank").cast("int").alias("store_rank"), "store", "item", "rank", "score"))
+def store_lists(neighbours: DataFrame) -> DataFrame:
+    """Retrieved items as one row per user and store: (user, store, mean, found) with the mean score and the items."""
+    return neighbours.groupBy("user", "store").agg(F.avg("score").alias("mean"),
+                                                   F.collect_list(F.struct("item", "rank", "score")).alias("found"))
+
+
+def recommend(lists: DataFrame, n_stores: int = 3) -> DataFrame:
+    """Rank each user's stores by the mean score of their retrieved items and keep n_stores. ``lists`` are
+    :func:`store_lists`, so only those of the kept stores are unpacked."""
+    ranked = top_k(lists, "user", [F.col("mean").desc(), F.col("store").asc()], n_stores, "store_rank")
+    return ranked.select("user", F.col("store_rank").cast("int").alias("store_rank"), "store", F.inline("found"))
 
 
 def _materialise(df: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def user_store_recommendations(spark: SparkSession, root: str, day=DEFAULT_DAY,
         neighbours = store_scoped_knn(spark, root, day, version, k)
     else:
         neighbours = neighbours.join(user_store_queries(spark, root, day), ["user", "store"], "left_semi")
-    out = OV.recommend(neighbours, n_stores)
+    out = OV.recommend(OV.store_lists(neighbours), n_stores)
     if target:
         sinks.write_partition(out, target, {"dt": as_date(day), "version": version})
     return out

@@ -128,6 +128,15 @@ def test_a_store_that_outgrows_its_cells_is_indexed_afresh(spark):
     assert added.count() == index.members.count() == 1200 and index.cells.count() == 2 * 12
 
 
+def test_recommended_stores_keep_their_lists(spark):
+    rows = [("a", 1, 10, 1, 4.0), ("a", 1, 11, 2, 2.0), ("a", 2, 10, 1, 5.0), ("a", 3, 12, 1, 1.0), ("b", 3, 12, 1, 1.0)]
+    lists = OV.store_lists(spark.createDataFrame(rows, "user string, store long, item long, rank int, score double"))
+    assert {(r.user, r.store): (r.mean, len(r.found)) for r in lists.collect()} == {
+        ("a", 1): (3.0, 2), ("a", 2): (5.0, 1), ("a", 3): (1.0, 1), ("b", 3): (1.0, 1)}
+    assert sorted(tuple(r) for r in OV.recommend(lists, 2).collect()) == [
+        ("a", 1, 2, 10, 1, 5.0), ("a", 2, 1, 10, 1, 4.0), ("a", 2, 1, 11, 2, 2.0), ("b", 1, 3, 12, 1, 1.0)]
+
+
 def test_many_small_stores_in_a_task(spark):
     rng = np.random.default_rng(8)
     items = [(s, 10 * s + i, rng.normal(size=4).tolist()) for s in range(300) for i in range(1 + s % 4)]
