@@ -255,15 +255,14 @@ def user_candidate_documents(spark: SparkSession, root: str, day=DEFAULT_DAY, k:
     click sequence, newest first, score 1.0). Each channel keeps its first k distinct items.
     With ``publish_root`` the documents are published as the day's text snapshot."""
     recs = user_store_recommendations(spark, root, day, version, neighbours=neighbours)
-    vec = recs.select(F.col("user").alias("key"), F.lit("vector").alias("channel"), "item", "score",
+    vec = recs.select(F.col("user").alias("key"), "item", "score",
                       (F.col("store_rank").cast("long") * F.lit(1 << 32) + F.col("rank")).alias("ord"))
     acts = clicks(actions(spark, root)).where((F.col("dt") <= F.lit(as_date(day))) & non_empty("user"))
     seq = OF.recent_sequence(acts, catalog_items(spark, root, day))
     hist = seq.select(F.col("user").alias("key"), F.posexplode("items").alias("ord", "item")).select(
-        "key", F.lit("history").alias("channel"), "item", F.lit(1.0).alias("score"), F.col("ord").cast("long"))
-    both = vec.unionByName(hist)
-    first = both.groupBy("key", "channel", "item").agg(F.min(F.struct("ord", "score")).alias("f"))
-    lists = first.select("key", "channel", "item", F.col("f.score").alias("score"), F.col("f.ord").alias("ord"))
+        "key", "item", F.lit(1.0).alias("score"), F.col("ord").cast("long"))
+    lists = (C.first_distinct(vec, k).withColumn("channel", F.lit("vector"))
+             .unionByName(C.first_distinct(hist, k).withColumn("channel", F.lit("history"))))
     docs = C.merge_channels(lists, k)
     if publish_root:
         sinks.publish_snapshot(docs.select("document"), publish_root, name, day)

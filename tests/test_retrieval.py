@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from storepulse.operators import vectors as OV
+from storepulse.operators.candidates import first_distinct
 
 
 def test_knn_fixed_vectors(spark):
@@ -137,6 +138,13 @@ def test_recommended_stores_keep_their_lists(spark):
         ("a", 1, 2, 10, 1, 5.0), ("a", 2, 1, 10, 1, 4.0), ("a", 2, 1, 11, 2, 2.0), ("b", 1, 3, 12, 1, 1.0)]
 
 
+def test_first_distinct_items_of_a_list(spark):
+    rows = [("a", 7, 0.5, 2), ("a", 7, 0.9, 9), ("a", 8, 0.4, 3), ("a", 9, 0.3, 4), ("a", 8, 0.8, 1), ("b", 9, 0.1, 5)]
+    first = first_distinct(spark.createDataFrame(rows, "key string, item long, score double, ord long"), 2)
+    assert sorted(tuple(r) for r in first.select("key", "item", "score", "ord").collect()) == [
+        ("a", 7, 0.5, 2), ("a", 8, 0.8, 1), ("b", 9, 0.1, 5)]
+
+
 def test_many_small_stores_in_a_task(spark):
     rng = np.random.default_rng(8)
     items = [(s, 10 * s + i, rng.normal(size=4).tolist()) for s in range(300) for i in range(1 + s % 4)]
