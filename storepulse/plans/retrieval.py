@@ -62,9 +62,10 @@ def store_scoped_ann(spark: SparkSession, root: str, day=DEFAULT_DAY, version: s
 
 
 def neighbours_of_days(spark: SparkSession, root: str, days, version: str = "v1", k: int = 50) -> DataFrame:
-    """:func:`store_scoped_knn` of several days in one search, as a stored table with every (user, store) of any of them."""
+    """:func:`store_scoped_knn` of several days in one search, as a stored table with the list of every (user, store) of any of them."""
     pairs = reduce(DataFrame.unionByName, [user_store_queries(spark, root, d) for d in days]).distinct()
-    return materialise(OV.scoped_knn(pairs.join(user_vectors(spark, root, version), "user"), item_vectors(spark, root, version), k), "neighbours")
+    found = OV.scoped_knn(pairs.join(user_vectors(spark, root, version), "user"), item_vectors(spark, root, version), k)
+    return materialise(OV.store_lists(found), "neighbours")
 
 
 def user_store_recommendations(spark: SparkSession, root: str, day=DEFAULT_DAY, version: str = "v1", k: int = 50,
@@ -73,10 +74,10 @@ def user_store_recommendations(spark: SparkSession, root: str, day=DEFAULT_DAY,
     retrieved items. With ``target``, writes partition (dt = day, version). ``neighbours`` of
     :func:`neighbours_of_days` save the search where several days are done at a time."""
     if neighbours is None:
-        neighbours = store_scoped_knn(spark, root, day, version, k)
+        neighbours = OV.store_lists(store_scoped_knn(spark, root, day, version, k))
     else:
         neighbours = neighbours.join(user_store_queries(spark, root, day), ["user", "store"], "left_semi")
-    out = OV.recommend(OV.store_lists(neighbours), n_stores)
+    out = OV.recommend(neighbours, n_stores)
     if target:
         sinks.write_partition(out, target, {"dt": as_date(day), "version": version})
     return out
