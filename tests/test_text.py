@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from storepulse.operators import text as OT
 
 
@@ -68,3 +70,22 @@ def test_tagged_spans_of_whole_and_malformed_runs(spark):
     assert set(map(tuple, got)) == want and len(got) == len(want)
     assert set(map(tuple, OT.tagged_spans(df.where("tag != 'O'"), "doc").collect())) == want
     assert OT.tagged_spans(df.limit(0), "doc").count() == 0
+
+
+def test_tagged_spans_deal_tokens_to_small_partitions(spark):
+    """Tokens start in more partitions than other rows, and one long document stays whole where partitions are split."""
+    tokens = spark.range(60_000).select(F.when(F.col("id") < 40_000, 0).otherwise(F.col("id") % 50 + 1).alias("doc"), F.col("id").alias("position"),
+                                        F.lit("word").alias("token"), F.lit("I-X").alias("tag"))
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    old = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        spans = OT.tagged_spans(tokens, "doc")
+        dealt = spans.select(F.spark_partition_id().alias("at")).distinct().count()
+        lengths = spans.where("doc = 0").select("first_token", "last_token", F.length("entity")).collect()
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    assert dealt > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [tuple(row) for row in lengths] == [(0, 39_999, 5 * 40_000 - 1)]
