@@ -138,6 +138,10 @@ def test_recommended_stores_keep_their_lists(spark):
         ("a", 1, 2, 10, 1, 5.0), ("a", 2, 1, 10, 1, 4.0), ("a", 2, 1, 11, 2, 2.0), ("b", 1, 3, 12, 1, 1.0)]
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_first_distinct_items_of_a_list(spark):
     rows = [("a", 7, 0.5, 2), ("a", 7, 0.9, 9), ("a", 8, 0.4, 3), ("a", 9, 0.3, 4), ("a", 8, 0.8, 1), ("b", 9, 0.1, 5)]
     first = first_distinct(spark.createDataFrame(rows, "key string, item long, score double, ord long"), 2)
@@ -145,6 +149,13 @@ def test_first_distinct_items_of_a_list(spark):
         ("a", 7, 0.5, 2), ("a", 8, 0.8, 1), ("b", 9, 0.1, 5)]
 
 
+def test_first_distinct_items_need_no_hash_table(spark):
+    rows = [(None, 7, 0.5, 2), (None, 7, 0.9, 1), ("a", None, 0.4, 3), ("a", None, 0.2, 4), ("a", 8, None, 5), ("a", 8, 0.8, 6), ("a", 9, 0.8, 7)]
+    first = first_distinct(spark.createDataFrame(rows, "key string, item long, score double, ord long"), 2)
+    assert {tuple(r) for r in first.select("key", "item", "score", "ord").collect()} == {(None, 7, 0.9, 1), ("a", None, 0.4, 3), ("a", 8, None, 5)}
+    assert "Aggregate" not in _plan(first.select("key"))
+
+
 def test_many_small_stores_in_a_task(spark):
     rng = np.random.default_rng(8)
     items = [(s, 10 * s + i, rng.normal(size=4).tolist()) for s in range(300) for i in range(1 + s % 4)]
