@@ -200,16 +200,26 @@ def scoped_knn(queries: DataFrame, items: DataFrame, k: int, query_block: int =
 
 
 def store_lists(neighbours: DataFrame) -> DataFrame:
-    """Retrieved items as one row per user and store: (user, store, mean, found) with the mean score and the items."""
-    return neighbours.groupBy("user", "store").agg(F.avg("score").alias("mean"),
-                                                   F.collect_list(F.struct("item", "rank", "score")).alias("found"))
+    """Retrieved items as one row per user and store: (user, store, mean, found, ranks, scores) with the mean score, and
+    the items with their ranks and scores as arrays in one order. These take half the memory of an array of structs.
+
+    The lists grow along the order in which :func:`scoped_knn` has sorted its results, and the last row of each has all
+    of it. Grouping would sort all rows twice more."""
+    w = Window.partitionBy("user", "store").orderBy(F.col("score").desc(), F.col("item").asc())
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lists = neighbours.select("user", "store", F.avg("score").over(so_far).alias("mean"),
+                              F.collect_list(F.struct("item", "rank", "score")).over(so_far).alias("all"),
+                              F.lead(F.lit(True)).over(w).alias("more")).where(F.col("more").isNull())
+    return lists.select("user", "store", "mean", F.col("all.item").alias("found"), F.col("all.rank").alias("ranks"),
+                        F.col("all.score").alias("scores"))
 
 
 def recommend(lists: DataFrame, n_stores: int = 3) -> DataFrame:
     """Rank each user's stores by the mean score of their retrieved items and keep n_stores. ``lists`` are
     :func:`store_lists`, so only those of the kept stores are unpacked."""
     ranked = top_k(lists, "user", [F.col("mean").desc(), F.col("store").asc()], n_stores, "store_rank")
-    return ranked.select("user", F.col("store_rank").cast("int").alias("store_rank"), "store", F.inline("found"))
+    return ranked.select("user", F.col("store_rank").cast("int").alias("store_rank"), "store",
+                         F.inline(F.arrays_zip(F.col("found").alias("item"), F.col("ranks").alias("rank"), F.col("scores").alias("score"))))
 
 
 def _materialise(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from storepulse.functions.ranking import top_k
 from storepulse.operators import vectors as OV
 from storepulse.operators.candidates import first_distinct
 
@@ -142,6 +143,18 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lists_are_built_in_the_order_of_the_search(spark):
+    rows = [("a", 1, 10, 2.0), ("a", 1, 11, 4.0), ("a", 1, 11, 4.0), ("a", 1, 12, 1.0), (None, 1, 10, 1.0), (None, 1, 9, 1.0), ("b", None, 7, None)]
+    found = top_k(spark.createDataFrame(rows, "user string, store long, item long, score double"), ["user", "store"],
+                  [F.col("score").desc(), F.col("item").asc()], 3)
+    lists = OV.store_lists(found)
+    assert {(r.user, r.store): (r.mean, r.found, r.ranks, r.scores) for r in lists.collect()} == {
+        ("a", 1): (10 / 3, [11, 11, 10], [1, 2, 3], [4.0, 4.0, 2.0]), (None, 1): (1.0, [9, 10], [1, 2], [1.0, 1.0]),
+        ("b", None): (None, [7], [1], [None])}
+    plan = _plan(OV.store_lists(found))
+    assert "Aggregate" not in plan and plan.count("Sort [") == _plan(found).count("Sort [")
+
+
 def test_first_distinct_items_of_a_list(spark):
     rows = [("a", 7, 0.5, 2), ("a", 7, 0.9, 9), ("a", 8, 0.4, 3), ("a", 9, 0.3, 4), ("a", 8, 0.8, 1), ("b", 9, 0.1, 5)]
     first = first_distinct(spark.createDataFrame(rows, "key string, item long, score double, ord long"), 2)
